@@ -6,7 +6,8 @@ over the branch's history (closed days count as zero), with a band of two
 weighted standard deviations.  It learns a weekly rhythm per branch, and
 recent weeks weigh most, so it serves as the expected level when spikes and
 silences are reviewed.  Everything is an aggregate over the small
-``branch_day_counts`` table; no rows leave Spark.
+``branch_day_counts`` table; no rows leave Spark.  Sessions without a branch
+id form their own series, as in the daily counts.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import date_text
+from ..operators.joins import join_null_safe
 
 HORIZON_DAYS = 28
 HALF_LIFE_WEEKS = 4.0
@@ -33,7 +35,7 @@ def branch_session_forecast(daily: DataFrame, horizon_days: int = HORIZON_DAYS,
                          F.explode(F.sequence("__first", newest)).alias("__date"))
     counts = daily.select("branch_id", day.alias("__date"),
                           F.col("sessions_on_day").cast("double").alias("__n"))
-    history = (spine.join(counts, ["branch_id", "__date"], "left")
+    history = (join_null_safe(spine, counts, ["branch_id", "__date"], "left")
                .withColumn("__n", F.coalesce("__n", F.lit(0.0))))
     weeks_ago = F.floor(F.datediff(newest, F.col("__date")) / 7)
     weight = F.pow(F.lit(0.5), weeks_ago / F.lit(half_life_weeks))
@@ -49,7 +51,7 @@ def branch_session_forecast(daily: DataFrame, horizon_days: int = HORIZON_DAYS,
                            F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("horizon_days"))
               .withColumn("__date", F.date_add(newest, F.col("horizon_days")))
               .withColumn("weekday", F.dayofweek("__date")))
-    joined = future.join(model, ["branch_id", "weekday"], "inner")
+    joined = join_null_safe(future, model, ["branch_id", "weekday"], "inner")
     return joined.select(
         "branch_id", "branch_name", date_text(F.col("__date")).alias("forecast_date"),
         F.col("horizon_days").cast("int").alias("horizon_days"),
