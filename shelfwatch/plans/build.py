@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +35,18 @@ def nightly_build(spark: SparkSession, inputs: Inputs, store: TableStore) -> Dat
         "monthly_rankings": lambda p: scoring.monthly_rankings_from(
             store.read("gold", "monthly_scores"), inputs.honorees),
     }
+    # Both staging views feed two tables each: parse the raw events once per
+    # view.  A lost cached block is recomputed from the raw files.
+    lazy.checkouts.persist(StorageLevel.MEMORY_AND_DISK)
+    lazy.checkout_events.persist(StorageLevel.MEMORY_AND_DISK)
     results = []
-    for name, layer, partition_by in PUBLISHED_TABLES:
-        published = store.publish(builders[name](lazy), layer, name, partition_by)
-        results.append((name, layer, published.rows))
+    try:
+        for name, layer, partition_by in PUBLISHED_TABLES:
+            published = store.publish(builders[name](lazy), layer, name, partition_by)
+            results.append((name, layer, published.rows))
+    finally:
+        lazy.checkouts.unpersist()
+        lazy.checkout_events.unpersist()
     stored = Pipeline(inputs, store)
     publish_view(stored.sessions, "fact_sessions")
     publish_view(stored.anomalies, "rpt_anomaly_detection")
@@ -148,7 +157,10 @@ def merge_into_fact(spark: SparkSession, new_events: DataFrame, table_dir: str,
                 .join(winner_keys, stored.session_id.eqNullSafe(winner_keys.__key), "left_anti"))
         rewrite = kept.unionByName(winners.filter(in_touched))
     else:
-        rewrite = incoming
+        # First load: nothing is read back, so write straight to the table.
+        (incoming.repartition("partition_dt").write.mode("overwrite")
+         .partitionBy("partition_dt").parquet(fact_path))
+        return touched
     # Stage the new partitions before overwriting the ones they were read from.
     staged = f"{table_dir}/_staged/{uuid.uuid4().hex}"
     rewrite.write.mode("errorifexists").partitionBy("partition_dt").parquet(staged)
