@@ -21,10 +21,3 @@ def completed_years(born: Column, on: Column) -> Column:
 def date_text(value: Column) -> Column:
     """A date as ``yyyy-MM-dd`` text, the form of the ``dt`` partitions."""
     return F.date_format(value, "yyyy-MM-dd")
-
-
-def shift_days(day_text: str, days: int) -> str:
-    """``yyyy-MM-dd`` text moved by ``days`` calendar days (driver-side literal)."""
-    import datetime as _dt
-
-    return (_dt.date.fromisoformat(day_text) + _dt.timedelta(days=days)).isoformat()

@@ -309,6 +309,18 @@ def duplicate_delivery_report(spark, source_dir):
     return analytics.duplicate_delivery_report(_lazy(spark, source_dir).inputs.events)
 
 
+def reader_engagement_tiers(spark, source_dir):
+    return analytics.reader_engagement_tiers(_lazy(spark, source_dir).scores_deduped)
+
+
+def branch_reader_overlap(spark, source_dir):
+    return analytics.branch_reader_overlap(_lazy(spark, source_dir).sessions)
+
+
+def session_length_consistency(spark, source_dir):
+    return analytics.session_length_consistency(_lazy(spark, source_dir).checkouts)
+
+
 def branch_session_forecast(spark, source_dir):
     p = _lazy(spark, source_dir)
     return forecast.branch_session_forecast(p.daily)

@@ -253,3 +253,58 @@ def duplicate_delivery_report(events: DataFrame) -> DataFrame:
             .select(F.col("dt").alias("partition_dt"), "checkout_rows",
                     (F.col("checkout_rows") - F.col("__distinct")).alias("exact_repeats"),
                     F.coalesce("multi_event_sessions", zero).alias("multi_event_sessions")))
+
+
+# Score bands for engagement tiers: (lower bound inclusive, label).
+SCORE_BANDS = [(0.0, "0-25"), (25.0, "25-50"), (50.0, "50-75"), (75.0, "75-100")]
+
+
+def reader_engagement_tiers(scores: DataFrame) -> DataFrame:
+    """Readers per parish and month by score band, with each band's share.
+
+    Built on deduplicated scores, so a reader counts once per parish and
+    month (the best of their rows there); shows how the award pool is spread
+    beyond the winners.
+    """
+    best = (scores.filter(F.col("child_id").isNotNull())
+            .groupBy("parish", "score_month", "child_id")
+            .agg(F.max("total_score").alias("score")))
+    band = F.lit(None).cast("string")
+    for lower, label in SCORE_BANDS:
+        band = F.when(F.col("score") >= lower, F.lit(label)).otherwise(band)
+    counted = (best.withColumn("band", band)
+               .groupBy("parish", "score_month", "band")
+               .agg(F.count(F.lit(1)).alias("readers")))
+    w = Window.partitionBy("parish", "score_month")
+    return counted.withColumn("share", F.col("readers") / F.sum("readers").over(w))
+
+
+def branch_reader_overlap(sessions: DataFrame) -> DataFrame:
+    """Readers active at two or more branches in one month, with the branches.
+
+    Shared families and mis-keyed branch ids show up here.  The branch list
+    of a reader-month is bounded by the number of branches.
+    """
+    return (sessions.filter(F.col("child_id").isNotNull() & F.col("branch_id").isNotNull())
+            .groupBy("child_id", month_start(F.col("partition_dt")).alias("month"))
+            .agg(F.array_sort(F.collect_set("branch_id")).alias("branches"),
+                 F.count(F.lit(1)).alias("sessions"))
+            .withColumn("branch_count", F.size("branches").cast("long"))
+            .filter(F.col("branch_count") >= 2)
+            .select("child_id", "month", "branch_count", "branches", "sessions"))
+
+
+def session_length_consistency(checkouts: DataFrame) -> DataFrame:
+    """Per arrival day, producer and schema version: check-outs whose reported
+    minutes exceed the check-in to check-out span, and zero-length ones.
+
+    Read from the staging rows (every delivery), so a client release that
+    miscounts minutes shows up on the day it ships.
+    """
+    span = (F.unix_micros(F.col("checked_out_at").cast("timestamp"))
+            - F.unix_micros(F.col("checked_in_at").cast("timestamp"))) / 60_000_000.0
+    return (checkouts.groupBy("partition_dt", "source_system", "schema_version")
+            .agg(F.count(F.lit(1)).alias("checkouts"),
+                 count_if(F.col("minutes_read") > span).alias("minutes_exceed_span"),
+                 count_if(span == 0).alias("zero_length"),
+                 F.avg(span).alias("mean_span_minutes")))

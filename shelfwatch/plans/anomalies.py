@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import date_text
 from ..functions.numeric import round_half_up
 from ..functions.text import plain_decimal
-from ..operators.joins import find_missing, lookup_dimension
+from ..operators.joins import find_missing, keep_group_max, lookup_dimension
 from ..operators.windows import trailing_rows
 from .reports import child_day_sessions
 
@@ -166,11 +166,12 @@ def detect_concentration(sessions: DataFrame, daily: DataFrame, min_total: int =
     joined = per_child.join(daily.select("partition_dt", "branch_id", "branch_name", "parish",
                                          "sessions_on_day"),
                             ["partition_dt", "branch_id"], "inner")
-    w = Window.partitionBy("partition_dt", "branch_id")
     ratio = F.col("child_sessions") / F.col("sessions_on_day")
-    kept = (joined.filter((F.col("sessions_on_day") >= min_total) & (ratio >= share))
-                  .withColumn("__max", F.max("child_sessions").over(w))
-                  .filter(F.col("child_sessions") == F.col("__max")))
+    # If any child of a branch-day passes the share, so does its busiest
+    # child, so the group maximum over passing rows is the true maximum.
+    kept = keep_group_max(joined.filter((F.col("sessions_on_day") >= min_total)
+                                        & (ratio >= share)),
+                          ["partition_dt", "branch_id"], "child_sessions")
     pct = round_half_up(ratio * 100, 1)
     notes = F.concat(F.lit("Child "), F.col("child_id"), F.lit(" accounts for "),
                      F.col("child_sessions").cast("string"), F.lit(" of "),

@@ -138,9 +138,21 @@ def merge_into_fact(spark: SparkSession, new_events: DataFrame, table_dir: str,
      .partitionBy("partition_dt").parquet(f"{table_dir}/quarantine"))
     incoming = (session_plans.latest_per_session(staging.stage_checkouts(new_events))
                 .select(*[c.split(" ")[0] for c in FACT_SCHEMA.split(", ")]))
+    # The incoming winners feed three jobs below; keep them for this merge.
+    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _merge_incoming(spark, incoming, table_dir, fact_path, touched)
+    finally:
+        incoming.unpersist()
+
+
+def _merge_incoming(spark: SparkSession, incoming: DataFrame, table_dir: str, fact_path: str,
+                    days: set[str] | None) -> set[str]:
     stored_parts = [n for n in list_names(spark, fact_path) if n.startswith("partition_dt=")]
-    touched = set(touched or ()) | {r[0] for r in incoming.select("partition_dt").distinct()
-                                    .collect()}
+    # Incoming rows carry their arrival day; when the caller names the days
+    # there is nothing to look up.
+    touched = set(days) if days else {r[0] for r in incoming.select("partition_dt")
+                                      .distinct().collect()}
     if stored_parts:
         stored = spark.read.schema(FACT_SCHEMA).parquet(fact_path)
         keys = incoming.select(F.col("session_id").alias("__key"))
