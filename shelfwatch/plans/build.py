@@ -82,11 +82,12 @@ def _applied_days(spark: SparkSession, table_dir: str) -> list[str]:
                   if n.startswith("dt="))
 
 
-# Pending arrival days merged per pass.  A session's stored row is the
+# Most pending arrival days merged per pass.  A session's stored row is the
 # greatest row under the fact order whatever the order rows arrive in, so
 # merging k consecutive days in one pass leaves exactly the table that k
 # one-day merges would; the batch only trades job overhead for rewrite size.
-DAYS_PER_MERGE = 7
+# A nightly run has one pending day; a replay of a month runs as one pass.
+DAYS_PER_MERGE = 31
 
 
 def upsert_fact_sessions(spark: SparkSession, events: DataFrame, table_dir: str,
@@ -159,6 +160,8 @@ def _merge_incoming(spark: SparkSession, incoming: DataFrame, table_dir: str, fa
         matched = stored.join(keys, stored.session_id.eqNullSafe(keys.__key), "left_semi")
         winners = dedupe_latest(matched.unionByName(incoming), "session_id",
                                 session_plans.latest_event_order())
+        # Used by the partition lookup and by the rewrite: compute once.
+        winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
         replaced = matched.join(winners, ["session_id", "partition_dt", "checked_out_at"],
                                 "left_anti")
         # Partitions are arrival days: a bounded list.
@@ -182,6 +185,7 @@ def _merge_incoming(spark: SparkSession, incoming: DataFrame, table_dir: str, fa
         if f"partition_dt={emptied}" in stored_parts:
             (spark.createDataFrame([], FACT_SCHEMA).drop("partition_dt").write
              .mode("overwrite").parquet(f"{fact_path}/partition_dt={emptied}"))
+    winners.unpersist()
     (spark.read.schema(FACT_SCHEMA).parquet(staged).repartition("partition_dt").write
      .mode("overwrite").partitionBy("partition_dt").parquet(fact_path))
     return touched
