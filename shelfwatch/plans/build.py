@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..operators.windows import dedupe_latest
 from ..sources.readers import Inputs
 from ..sources.sinks import TableStore, list_names, publish_view
-from . import books as book_plans, scoring, sessions as session_plans, staging
+from . import books as book_plans, reports, scoring, sessions as session_plans, staging
 from .pipeline import PUBLISHED_TABLES, Pipeline
 
 
@@ -48,8 +48,18 @@ def nightly_build(spark: SparkSession, inputs: Inputs, store: TableStore) -> Dat
         lazy.checkouts.unpersist()
         lazy.checkout_events.unpersist()
     stored = Pipeline(inputs, store)
-    publish_view(stored.sessions, "fact_sessions")
-    publish_view(stored.anomalies, "rpt_anomaly_detection")
+    for name, view in [("fact_sessions", stored.sessions), ("dim_books", stored.books),
+                       ("fact_session_books", stored.bridge),
+                       ("fct_monthly_scores", stored.scores),
+                       ("fct_monthly_rankings", stored.rankings),
+                       ("rpt_branch_daily",
+                        reports.branch_daily_report(stored.sessions, inputs.branches)),
+                       ("rpt_anomaly_detection", stored.anomalies),
+                       ("rpt_bronze_health_daily", reports.bronze_health_daily(inputs.events)),
+                       ("rpt_silver_health_daily",
+                        reports.silver_health_daily(inputs.events, stored.sessions,
+                                                    stored.bridge))]:
+        publish_view(view, name)
     return spark.createDataFrame(results, "table_name string, layer string, row_count bigint")
 
 
@@ -173,7 +183,7 @@ def _merge_incoming(spark: SparkSession, incoming: DataFrame, table_dir: str, fa
         rewrite = kept.unionByName(winners.filter(in_touched))
     else:
         # First load: nothing is read back, so write straight to the table.
-        (incoming.repartition("partition_dt").write.mode("overwrite")
+        (incoming.hint("rebalance", "partition_dt").write.mode("overwrite")
          .partitionBy("partition_dt").parquet(fact_path))
         return touched
     # Stage the new partitions before overwriting the ones they were read from.
@@ -186,7 +196,7 @@ def _merge_incoming(spark: SparkSession, incoming: DataFrame, table_dir: str, fa
             (spark.createDataFrame([], FACT_SCHEMA).drop("partition_dt").write
              .mode("overwrite").parquet(f"{fact_path}/partition_dt={emptied}"))
     winners.unpersist()
-    (spark.read.schema(FACT_SCHEMA).parquet(staged).repartition("partition_dt").write
+    (spark.read.schema(FACT_SCHEMA).parquet(staged).hint("rebalance", "partition_dt").write
      .mode("overwrite").partitionBy("partition_dt").parquet(fact_path))
     return touched
 
@@ -208,7 +218,7 @@ def honoree_backfill(spark: SparkSession, scores: DataFrame, honorees: DataFrame
     rows_dir = f"{work_dir}/bracketed"
     (scoring.bracketed(scores)
      .select("parish", "age_bracket", "score_month", "child_id", "date_of_birth", "total_score")
-     .repartition("score_month").write.mode("errorifexists").partitionBy("score_month")
+     .hint("rebalance", "score_month").write.mode("errorifexists").partitionBy("score_month")
      .parquet(rows_dir))
     rows = spark.read.parquet(rows_dir)
     months = [r[0] for r in rows.select("score_month").distinct().orderBy("score_month").collect()]

@@ -39,7 +39,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text_atomically(spark: SparkSession, path: str, text: str) -> bool:
-    """Create ``path`` holding ``text``; False if it already exists."""
+    """Create ``path`` holding ``text``; False if another writer created it first."""
     jvm = spark.sparkContext._jvm
     fs, target = _fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex}")
@@ -48,7 +48,11 @@ def write_text_atomically(spark: SparkSession, path: str, text: str) -> bool:
     out.close()
     if fs.exists(target):
         return False
-    return bool(fs.rename(tmp, target))
+    if fs.rename(tmp, target):
+        return True
+    if fs.exists(target):
+        return False
+    raise OSError(f"could not create {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -73,11 +77,12 @@ def write_table(df: DataFrame, path: str) -> None:
 def write_partitioned(df: DataFrame, path: str, by: str) -> None:
     """Write a Parquet table partitioned by ``by`` to a new folder.
 
-    Rows are first hash-partitioned on ``by`` so each partition folder gets
-    files from as few tasks as possible; AQE splits a heavy partition value
-    into several tasks, so a hot day still spreads over the cluster.
+    The REBALANCE hint clusters rows by ``by`` so each partition folder gets
+    files from few tasks, while adaptive execution splits a heavy value (a
+    day holding a third of the rows) over several tasks and merges tiny ones,
+    so neither one huge file nor thousands of small ones are written.
     """
-    df.repartition(by).write.mode("errorifexists").partitionBy(by).parquet(path)
+    df.hint("rebalance", by).write.mode("errorifexists").partitionBy(by).parquet(path)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

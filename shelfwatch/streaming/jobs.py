@@ -66,7 +66,7 @@ def _rewrite_days(spark: SparkSession, df: DataFrame, days: set[str], path: str,
     for day in sorted((days - present) & existing):
         (spark.createDataFrame([], schema).drop("partition_dt").write.mode("overwrite")
          .parquet(f"{path}/partition_dt={day}"))
-    df.repartition("partition_dt").write.mode("overwrite").partitionBy("partition_dt").parquet(path)
+    df.hint("rebalance", "partition_dt").write.mode("overwrite").partitionBy("partition_dt").parquet(path)
 
 
 def _run(spark: SparkSession, stream: DataFrame, on_batch, checkpoint: str) -> None:
@@ -176,7 +176,7 @@ def stream_bronze_health(spark: SparkSession, source_dir: str, root: str | None
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        (batch.repartition("partition_dt").write.mode("overwrite").partitionBy("partition_dt")
+        (batch.hint("rebalance", "partition_dt").write.mode("overwrite").partitionBy("partition_dt")
          .parquet(path))
 
     query = (counts.writeStream.outputMode("update").foreachBatch(on_batch)
