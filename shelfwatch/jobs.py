@@ -39,194 +39,238 @@ def _written(spark: SparkSession, df: DataFrame, purpose: str, name: str,
 
 # staging
 def stage_checkouts(spark, source_dir):
+    """Typed check-out rows whose parsed check-out is at or after check-in."""
     return _lazy(spark, source_dir).checkouts
 
 
 def stage_checkout_events(spark, source_dir):
+    """Check-out rows with their books, kept when the check-out text sorts at or after check-in."""
     return _lazy(spark, source_dir).checkout_events
 
 
 def quarantine_invalid_events(spark, source_dir):
+    """Stored table of check-out rows with unparseable values and the first failing field."""
     return _written(spark, _lazy(spark, source_dir).quarantine, "quarantine",
                     "quarantine_invalid_events", "silver")
 
 
 # silver tables
 def fact_sessions(spark, source_dir):
+    """Stored session fact: the winning check-out of each session, partitioned by arrival day."""
     return _stored(spark, source_dir, "fact_sessions").sessions
 
 
 def dim_books(spark, source_dir):
+    """Stored book dimension keyed by the MD5 of the normalised title."""
     return _stored(spark, source_dir, "dim_books").books
 
 
 def fact_session_books(spark, source_dir):
+    """Stored session-book bridge, one row per logged book per kept event."""
     return _stored(spark, source_dir, "fact_session_books").bridge
 
 
 def fact_session_books_deduped(spark, source_dir):
+    """Bridge with one row per session and book, from each session's latest delivery."""
     return _lazy(spark, source_dir).bridge_deduped
 
 
 def title_variants(spark, source_dir):
+    """Book keys whose raw titles were written in more than one way."""
     return books.title_variants(_lazy(spark, source_dir).inputs.events)
 
 
 def genre_conflicts(spark, source_dir):
+    """Books logged under several genres, with the genre the dimension kept."""
     return books.genre_conflicts(_lazy(spark, source_dir).inputs.events)
 
 
 # gold tables
 def monthly_metrics(spark, source_dir):
+    """Visit days, sessions, books, genres and completeness per child, parish, birth date and month."""
     return _lazy(spark, source_dir).metrics
 
 
 def monthly_scores(spark, source_dir):
+    """Stored 0-100 monthly scores from four capped, weighted components."""
     return _stored(spark, source_dir, "monthly_scores").scores
 
 
 def monthly_rankings(spark, source_dir):
+    """Stored rankings within parish, age bracket and month, with cooldown eligibility."""
     return _stored(spark, source_dir, "monthly_rankings").rankings
 
 
 def monthly_metrics_deduped(spark, source_dir):
+    """Monthly metrics counting each session and each book once."""
     return _lazy(spark, source_dir).metrics_deduped
 
 
 def monthly_scores_deduped(spark, source_dir):
+    """Monthly scores from the deduplicated metrics."""
     return _lazy(spark, source_dir).scores_deduped
 
 
 def monthly_rankings_per_month_cooldown(spark, source_dir):
+    """Rankings with one row per child-month and eligibility judged per month."""
     return _lazy(spark, source_dir).rankings_per_month
 
 
 def monthly_rankings_corrected(spark, source_dir):
+    """Stored rankings from deduplicated scores with per-month eligibility."""
     return _written(spark, _lazy(spark, source_dir).rankings_corrected, "rankings_corrected",
                     "monthly_rankings_corrected", "gold", "score_month")
 
 
 def honoree_candidates(spark, source_dir):
+    """Eligible readers holding the top score of their parish, bracket and month."""
     return scoring.honoree_candidates_from(_lazy(spark, source_dir).rankings_per_month)
 
 
 def honoree_backfill(spark, source_dir):
+    """Month-by-month replay of the award cycle, each choice blocking the next three months."""
     p = _lazy(spark, source_dir)
     return build.honoree_backfill(spark, p.scores, p.inputs.honorees,
                                   run_folder(spark, "honoree_backfill"))
 
 
 def score_change_month_over_month(spark, source_dir):
+    """Each reader's best monthly score next to the previous month's."""
     return scoring.score_change_month_over_month(_lazy(spark, source_dir).scores)
 
 
 # daily reports and anomaly signals
 def branch_daily_report(spark, source_dir):
+    """Daily usage per branch, published as a view over the stored session fact."""
     p = _stored(spark, source_dir, "branch_daily_report")
     return publish_view(reports.branch_daily_report(p.sessions, p.inputs.branches),
                         "rpt_branch_daily")
 
 
 def branch_day_counts(spark, source_dir):
+    """Sessions and distinct children per arrival day and branch."""
     return _lazy(spark, source_dir).daily
 
 
 def branch_trailing_baseline(spark, source_dir):
+    """Mean and count of each branch's previous 28 active days."""
     return anomalies.branch_trailing_baseline(_lazy(spark, source_dir).daily)
 
 
 def spike_flags(spark, source_dir):
+    """Branch-days at three times or more the trailing active-day baseline."""
     return anomalies.detect_spikes(_lazy(spark, source_dir).daily)
 
 
 def silence_flags(spark, source_dir):
+    """Recent observed dates on which a recently active branch logged nothing."""
     return anomalies.detect_silence(_lazy(spark, source_dir).daily)
 
 
 def concentration_flags(spark, source_dir):
+    """Branch-days where one child holds half or more of four or more sessions."""
     p = _lazy(spark, source_dir)
     return anomalies.detect_concentration(p.sessions, p.daily)
 
 
 def anomaly_report(spark, source_dir):
+    """Spike, silence and concentration flags in one report, published as a view."""
     p = _stored(spark, source_dir, "anomaly_report")
     return publish_view(p.anomalies, "rpt_anomaly_detection")
 
 
 def spike_flags_calendar_days(spark, source_dir):
+    """Spike flags against a 28-calendar-day baseline with closed days as zero."""
     return anomalies.detect_spikes_calendar_days(_lazy(spark, source_dir).daily)
 
 
 def silence_flags_calendar_dates(spark, source_dir):
+    """Silence flags over every calendar date of the last week."""
     return anomalies.detect_silence_calendar_dates(_lazy(spark, source_dir).daily)
 
 
 def anomaly_report_calendar(spark, source_dir):
+    """The anomaly report with calendar-day baselines and a calendar date spine."""
     p = _stored(spark, source_dir, "anomaly_report_calendar")
     return publish_view(p.anomalies_calendar, "rpt_anomaly_detection_calendar")
 
 
 def child_day_sessions(spark, source_dir):
+    """Sessions per arrival day, branch and child."""
     return reports.child_day_sessions(_lazy(spark, source_dir).sessions)
 
 
 def bronze_health_daily(spark, source_dir):
+    """Raw events per arrival day by type, with missing key fields."""
     return reports.bronze_health_daily(_lazy(spark, source_dir).inputs.events)
 
 
 def silver_health_daily(spark, source_dir):
+    """Raw check-outs per day reconciled with surviving sessions and bridge rows."""
     p = _lazy(spark, source_dir)
     return reports.silver_health_daily(p.inputs.events, p.sessions, p.bridge)
 
 
 def source_version_mix_daily(spark, source_dir):
+    """Events per arrival day, producing system and schema version."""
     return reports.source_version_mix_daily(_lazy(spark, source_dir).inputs.events)
 
 
 def librarian_daily_activity(spark, source_dir):
+    """Sessions, readers, minutes and auto check-outs per librarian and day."""
     return reports.librarian_daily_activity(_lazy(spark, source_dir).sessions)
 
 
 # data quality
 
 def check_not_null_columns(spark, source_dir):
+    """Null counts of every column declared not null."""
     return quality.check_not_null_columns(_lazy(spark, source_dir).tables())
 
 
 def check_unique_sessions(spark, source_dir):
+    """Session ids repeated in the session fact."""
     return quality.check_unique_sessions(_lazy(spark, source_dir).sessions)
 
 
 def check_unique_book_keys(spark, source_dir):
+    """Book keys repeated in the book dimension."""
     return quality.check_unique_book_keys(_lazy(spark, source_dir).books)
 
 
 def check_unique_session_books(spark, source_dir):
+    """Session and book pairs repeated in the bridge."""
     return quality.check_unique_session_books(_lazy(spark, source_dir).bridge)
 
 
 def check_accepted_values(spark, source_dir):
+    """Flag types and age brackets outside their accepted lists."""
     p = _lazy(spark, source_dir)
     return quality.check_accepted_values(p.anomalies, p.rankings)
 
 
 def check_minutes_nonnegative(spark, source_dir):
+    """Sessions with negative minutes read."""
     return quality.check_minutes_nonnegative(_lazy(spark, source_dir).sessions)
 
 
 def check_scores_in_range(spark, source_dir):
+    """Monthly scores outside 0 to 100."""
     return quality.check_scores_in_range(_lazy(spark, source_dir).scores)
 
 
 def check_checkout_after_checkin(spark, source_dir):
+    """Sessions whose check-out precedes check-in."""
     return quality.check_checkout_after_checkin(_lazy(spark, source_dir).sessions)
 
 
 def check_no_blank_titles(spark, source_dir):
+    """Book dimension rows with a blank title."""
     return quality.check_no_blank_titles(_lazy(spark, source_dir).books)
 
 
 def check_single_rank_one(spark, source_dir):
+    """Ranking groups with more than one rank-1 row."""
     return quality.check_single_rank_one(_lazy(spark, source_dir).rankings)
 
 
@@ -239,101 +283,123 @@ def quality_report(spark, source_dir):
 
 
 def source_freshness(spark, source_dir):
+    """Age of the newest arrival day: pass, warn or error."""
     return quality.source_freshness(_lazy(spark, source_dir).inputs.events)
 
 
 # analytics
 def approx_readers_by_parish_month(spark, source_dir):
+    """Estimated distinct readers per branch parish and month."""
     p = _lazy(spark, source_dir)
     return analytics.approx_readers_by_parish_month(p.sessions, p.inputs.branches)
 
 
 def minutes_read_quantiles_by_branch(spark, source_dir):
+    """Approximate median, p90 and p99 of minutes per session by branch."""
     return analytics.minutes_read_quantiles_by_branch(_lazy(spark, source_dir).sessions)
 
 
 def orphan_reference_report(spark, source_dir):
+    """Branch and child ids used by sessions but missing from their lists."""
     p = _lazy(spark, source_dir)
     return analytics.orphan_reference_report(p.sessions, p.inputs.children, p.inputs.branches)
 
 
 def children_registration_conflicts(spark, source_dir):
+    """Children whose registrations disagree on parish or birth date."""
     return analytics.children_registration_conflicts(_lazy(spark, source_dir).inputs.children)
 
 
 def child_multi_parish_months(spark, source_dir):
+    """Child-months split over several metric rows."""
     return analytics.child_multi_parish_months(_lazy(spark, source_dir).metrics)
 
 
 def unmatched_checkins(spark, source_dir):
+    """Sessions with check-ins but no check-out event."""
     return analytics.unmatched_checkins(_lazy(spark, source_dir).inputs.events)
 
 
 def branch_monthly_summary(spark, source_dir):
+    """Monthly branch usage with its anomaly flag counts."""
     p = _lazy(spark, source_dir)
     return analytics.branch_monthly_summary(p.sessions, p.inputs.branches, p.anomalies)
 
 
 def top_titles_by_parish_month(spark, source_dir):
+    """Ten most borrowed titles per parish and month, ties kept."""
     p = _lazy(spark, source_dir)
     return analytics.top_titles_by_parish_month(p.bridge_deduped, p.inputs.branches, p.books)
 
 
 def genre_share_by_branch_month(spark, source_dir):
+    """Books per genre, branch and month with shares."""
     p = _lazy(spark, source_dir)
     return analytics.genre_share_by_branch_month(p.bridge_deduped, p.books)
 
 
 def auto_checkout_rate_by_branch_month(spark, source_dir):
+    """Share of automatically closed sessions per branch and month."""
     return analytics.auto_checkout_rate_by_branch_month(_lazy(spark, source_dir).sessions)
 
 
 def reader_retention_cohorts(spark, source_dir):
+    """Readers per first-session month still active in later months."""
     return analytics.reader_retention_cohorts(_lazy(spark, source_dir).sessions)
 
 
 def child_visit_streaks(spark, source_dir):
+    """Each reader's longest run of consecutive visit days."""
     return analytics.child_visit_streaks(_lazy(spark, source_dir).sessions)
 
 
 def parish_activity_rollup(spark, source_dir):
+    """Sessions, readers and minutes at branch, parish, month and overall levels."""
     p = _lazy(spark, source_dir)
     return analytics.parish_activity_rollup(p.sessions, p.inputs.branches)
 
 
 def late_arrival_report(spark, source_dir):
+    """Per arrival day, events that arrived after their own day and how late."""
     return analytics.late_arrival_report(_lazy(spark, source_dir).inputs.events)
 
 
 def duplicate_delivery_report(spark, source_dir):
+    """Per arrival day, repeated check-out rows and multi-event sessions."""
     return analytics.duplicate_delivery_report(_lazy(spark, source_dir).inputs.events)
 
 
 def reader_engagement_tiers(spark, source_dir):
+    """Readers per parish and month by score band."""
     return analytics.reader_engagement_tiers(_lazy(spark, source_dir).scores_deduped)
 
 
 def branch_reader_overlap(spark, source_dir):
+    """Readers active at two or more branches in a month."""
     return analytics.branch_reader_overlap(_lazy(spark, source_dir).sessions)
 
 
 def session_length_consistency(spark, source_dir):
+    """Check-outs whose minutes exceed their span, per day, producer and version."""
     return analytics.session_length_consistency(_lazy(spark, source_dir).checkouts)
 
 
 def branch_session_forecast(spark, source_dir):
+    """Per-branch daily session forecast for the next four weeks."""
     p = _lazy(spark, source_dir)
     return forecast.branch_session_forecast(p.daily)
 
 
 # builds
 def nightly_build(spark, source_dir):
+    """Build and publish the five silver and gold tables; one row per table."""
     apply_job_settings(spark)
     store = TableStore(spark, run_folder(spark, "nightly_build"))
     return build.nightly_build(spark, read_inputs(spark, source_dir), store)
 
 
 def upsert_fact_sessions(spark, source_dir):
+    """Merge arrival days into a stored session fact in order; returns the fact."""
     apply_job_settings(spark)
     return build.upsert_fact_sessions(spark, read_inputs(spark, source_dir).events,
                                       run_folder(spark, "upsert_fact_sessions"))
@@ -341,16 +407,20 @@ def upsert_fact_sessions(spark, source_dir):
 
 # streams
 def stream_fact_sessions(spark, source_dir):
+    """Session fact maintained from the raw event stream."""
     return stream_jobs.stream_fact_sessions(spark, source_dir)
 
 
 def stream_branch_daily(spark, source_dir):
+    """Branch daily usage maintained from the raw event stream."""
     return stream_jobs.stream_branch_daily(spark, source_dir)
 
 
 def stream_bronze_health(spark, source_dir):
+    """Raw-layer daily health maintained from the raw event stream."""
     return stream_jobs.stream_bronze_health(spark, source_dir)
 
 
 def stream_concentration_flags(spark, source_dir):
+    """Concentration flags maintained from the raw event stream."""
     return stream_jobs.stream_concentration_flags(spark, source_dir)

@@ -14,6 +14,8 @@ All tables and checkpoints live below the cluster's shared folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from ..plans import anomalies, build, reports, sessions as session_plans
 from ..session import apply_job_settings, run_folder
 from ..sources.readers import read_inputs
 from ..sources.schemas import RAW_EVENTS
+from ..sources.sinks import is_folder, list_names
 
 FLAG_SCHEMA = ("partition_dt string, branch_id string, branch_name string, parish string, "
                "sessions_on_day bigint, top_child_id string, top_child_sessions bigint, "
@@ -37,8 +40,6 @@ def raw_event_stream(spark: SparkSession, source_dir: str, files_per_batch: int
     The table may be a folder of files (any layout) or a single file; a
     single file is streamed from its folder through a file-name filter.
     """
-    from ..sources.sinks import is_folder
-
     path = f"{source_dir.rstrip('/')}/bronze_checkouts_raw.parquet"
     reader = (spark.readStream.schema(RAW_EVENTS)
               .option("maxFilesPerTrigger", files_per_batch))
@@ -59,8 +60,6 @@ def _rewrite_days(spark: SparkSession, df: DataFrame, days: set[str], path: str,
                   schema: str) -> None:
     """Replace the given day partitions of a derived table with ``df``'s rows;
     a day with no rows is overwritten empty (which withdraws its rows)."""
-    from ..sources.sinks import list_names
-
     present = {r[0] for r in df.select("partition_dt").distinct().collect()}
     existing = {n.split("=", 1)[1] for n in list_names(spark, path) if n.startswith("partition_dt=")}
     for day in sorted((days - present) & existing):
@@ -79,15 +78,18 @@ def _run(spark: SparkSession, stream: DataFrame, on_batch, checkpoint: str) -> N
 def maintain_fact(spark: SparkSession, source_dir: str, root: str, after_merge=None) -> None:
     """Run the stream until all available raw rows are merged into the fact."""
     apply_job_settings(spark)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         touched = build.merge_into_fact(batch.sparkSession, batch, root, _fact_path(root))
         if after_merge is not None and touched:
             after_merge(batch.sparkSession, touched)
 
-    _run(spark, raw_event_stream(spark, source_dir), on_batch, f"{root}/_checkpoint")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        _run(spark, raw_event_stream(spark, source_dir), on_batch, f"{root}/_checkpoint")
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
 def stream_fact_sessions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -133,13 +135,14 @@ def stream_concentration_flags(spark: SparkSession, source_dir: str,
         fact = _read_fact(session, root).filter(F.col("partition_dt").isin(sorted(days)))
         daily = anomalies.branch_day_counts(fact, branches)
         current = anomalies.detect_concentration(fact, daily).select(*cols)
-        staged = f"{root}/_staged_flags/{abs(hash(tuple(sorted(days))))}-{id(days)}"
-        current.write.mode("overwrite").parquet(staged)
+        # Stage the new flags: the old ones are read from the path rewritten below.
+        staged = f"{root}/_staged_flags/{uuid.uuid4().hex}"
+        current.write.mode("errorifexists").parquet(staged)
         current = session.read.schema(FLAG_SCHEMA).parquet(staged)
-        try:
+        if list_names(session, path):
             before = (session.read.schema(FLAG_SCHEMA).parquet(path)
                       .filter(F.col("partition_dt").isin(sorted(days))))
-        except Exception:
+        else:
             before = session.createDataFrame([], FLAG_SCHEMA)
         key = ["partition_dt", "branch_id", "top_child_id"]
         added = current.join(before, [current[k].eqNullSafe(before[k]) for k in key]
@@ -174,15 +177,17 @@ def stream_bronze_health(spark: SparkSession, source_dir: str, root: str | None
     counts = reports.bronze_health_counts(raw_event_stream(spark, source_dir))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         (batch.hint("rebalance", "partition_dt").write.mode("overwrite").partitionBy("partition_dt")
          .parquet(path))
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(on_batch)
-             .option("checkpointLocation", f"{root}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        query = (counts.writeStream.outputMode("update").foreachBatch(on_batch)
+                 .option("checkpointLocation", f"{root}/_checkpoint")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     schema = ", ".join(f"{c} bigint" for c in HEALTH_COLUMNS[1:]) + ", partition_dt string"
     return spark.read.schema(schema).parquet(path).select(*HEALTH_COLUMNS)
