@@ -5,6 +5,7 @@ import datetime as dt
 import math
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import event, events_df, honorees_df
@@ -72,8 +73,9 @@ def test_honoree_backfill_matches_brute_force(spark):
     assert got == _brute_force_backfill(bracketed, awards)
 
 
-def test_reader_estimates_within_five_percent_and_exact_below_100(spark, data_dir):
-    source = f"{data_dir}/sf0.1"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_reader_estimates_within_five_percent_and_exact_below_100(spark, data_dir, scale):
+    source = f"{data_dir}/{scale}"
     approx = jobs.approx_readers_by_parish_month(spark, source)
     inputs = read_inputs(spark, source)
     fact = sessions.fact_sessions(inputs.events)
@@ -92,8 +94,9 @@ def test_reader_estimates_within_five_percent_and_exact_below_100(spark, data_di
             assert abs(r.approx_readers - r.n) <= 0.05 * r.n
 
 
-def test_quantiles_within_rank_tolerance(spark, data_dir):
-    source = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_quantiles_within_rank_tolerance(spark, data_dir, scale):
+    source = f"{data_dir}/{scale}"
     fact = sessions.fact_sessions(read_inputs(spark, source).events)
     values = {}
     for r in fact.filter(F.col("minutes_read").isNotNull()).select("branch_id",
