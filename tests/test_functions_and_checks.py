@@ -43,7 +43,7 @@ def test_checks_find_planted_defects_and_pass_clean_input(spark):
     assert checks.check_unique_combination(df.select("k"), ["k"]).count() == 2
     assert checks.check_range(df, "n", lo=0).count() == 1
     assert checks.check_range(df, "s", lo=0, hi=100).count() == 1
-    clean = df.filter(F.col("k").isNotNull() & (F.col("n") > 0)).limit(1)
+    clean = df.filter((F.col("k") == "a") & (F.col("n") == 1))
     assert checks.check_unique(clean, "k").count() == 0
     assert checks.check_range(clean, "n", lo=0).count() == 0
     flags = spark.createDataFrame([("SPIKE",), ("spike",), (None,), ("spike",)], "f string")
