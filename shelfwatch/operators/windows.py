@@ -30,7 +30,38 @@ def trailing_rows(df: DataFrame, key: str, order: str, value: str, rows: int = 2
 
 
 def rank_within_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
-                      name: str = "rank") -> DataFrame:
-    """1.. within each group under ``order``, as a bigint."""
-    w = Window.partitionBy(*groups).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w).cast("long"))
+                      name: str = "rank", slices: int | None = None) -> DataFrame:
+    """1.. within each group under ``order`` (``row_number``), as a bigint.
+
+    A plain window sorts each group in one task, so a group holding a third
+    of all rows would run on one executor.  Here the rows are first
+    range-partitioned on (group, order): a hot group spreads over several
+    slices, each slice holding a contiguous run of the group's order.  Rows
+    are numbered inside each (slice, group), the result is checkpointed so
+    both uses below see the same slices, and each slice's offset within its
+    group comes from a small table of slice sizes.  With a total ``order``
+    the ranks equal those of the plain window.
+    """
+    spark = df.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
+    ranged = df.repartitionByRange(n, *keys).withColumn("__slice", F.spark_partition_id())
+    in_slice = Window.partitionBy("__slice", *groups)
+    local = (ranged.withColumn("__pos", F.row_number().over(in_slice.orderBy(*order)))
+                   .withColumn("__slice_rows", F.count(F.lit(1)).over(in_slice))
+                   .checkpoint())
+    earlier = (Window.partitionBy(*groups).orderBy("__slice")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (local.select(*groups, "__slice", "__slice_rows").distinct()
+               .withColumn("__offset", F.coalesce(F.sum("__slice_rows").over(earlier), F.lit(0)))
+               .drop("__slice_rows"))
+    keyed = [*groups, "__slice"]
+    right = offsets.select(*[F.col(k).alias(f"__o_{k}") for k in keyed], "__offset")
+    cond = None
+    for k in keyed:
+        c = F.col(k).eqNullSafe(F.col(f"__o_{k}"))
+        cond = c if cond is None else cond & c
+    joined = local.join(right, cond, "inner")
+    return (joined.withColumn(name, (F.col("__offset") + F.col("__pos")).cast("long"))
+                  .drop("__slice", "__pos", "__slice_rows", "__offset",
+                        *[f"__o_{k}" for k in keyed]))

@@ -121,3 +121,20 @@ def test_candidates_keep_ties_and_skip_ineligible(spark):
     ranked = scoring.monthly_rankings_per_month_from(scores, honorees)
     top = sorted(r.child_id for r in scoring.honoree_candidates_from(ranked).collect())
     assert top == ["B", "C"]
+
+
+def test_distributed_rank_equals_window_rank_on_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from shelfwatch.operators.windows import rank_within_group
+
+    # Made-up scores: one parish holds most rows, with ties and NULL parishes.
+    rows = [(f"c{i:04d}", "hot" if i % 10 else ("cold" if i % 20 else None),
+             float(i % 37)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "child_id string, parish string, total_score double")
+    order = [F.col("total_score").desc(), F.col("child_id").asc()]
+    got = rank_within_group(df, ["parish"], order, "r", slices=7)
+    expected = df.withColumn("r", F.row_number().over(
+        Window.partitionBy("parish").orderBy(*order)).cast("long"))
+    assert got.count() == 2000
+    assert got.select(*expected.columns).exceptAll(expected).count() == 0
