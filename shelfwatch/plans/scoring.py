@@ -9,13 +9,13 @@ programme describes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import completed_years, month_start
 from ..functions.numeric import round_half_up, safe_ratio
 from ..functions.parsing import parse_date_strict
-from ..operators.joins import enrich_with_fallback
+from ..operators.joins import enrich_with_fallback, sized_broadcast
 from ..operators.windows import dedupe_latest, rank_within_group
 from .sessions import latest_event_order
 
@@ -79,7 +79,15 @@ def _book_stats_per_session(bridge: DataFrame, books: DataFrame) -> DataFrame:
 def period_activity(visits: DataFrame, book_stats: DataFrame) -> DataFrame:
     """Group staged visits (already carrying parish, birth date and month) with
     their sessions' book statistics into monthly metrics."""
-    joined = visits.join(book_stats, "session_id", "left")
+    # A NULL session id never matches; those rows skip the join instead of
+    # all landing in one shuffle partition.
+    no_session = visits.filter(F.col("session_id").isNull())
+    for c in book_stats.columns:
+        if c != "session_id":
+            no_session = no_session.withColumn(c, F.lit(None).cast(book_stats.schema[c].dataType))
+    joined = (visits.filter(F.col("session_id").isNotNull())
+              .join(book_stats, "session_id", "left")
+              .unionByName(no_session))
     has_books = F.col("__books").isNotNull()
     metrics = joined.groupBy(*METRIC_KEYS).agg(
         F.count_distinct("__visit_date").alias("visit_days"),
@@ -223,12 +231,22 @@ def monthly_rankings_per_month_from(scores: DataFrame, honorees: DataFrame) -> D
 
 
 def honoree_candidates_from(rankings: DataFrame) -> DataFrame:
-    """Eligible readers holding the top eligible score of their group (ties
-    all kept), via a windowed maximum over each group's eligible rows."""
+    """Eligible readers holding the top eligible score of their group, ties
+    all kept.
+
+    The group maxima are an aggregate (combined map-side, so a hot group
+    costs nothing extra) with one row per parish, bracket and month, joined
+    back through a size-checked broadcast with NULL-safe keys.
+    """
     eligible = rankings.filter(F.col("repeat_eligible"))
-    top = F.max("total_score").over(Window.partitionBy(*RANK_GROUP))
-    return (eligible.withColumn("__top", top)
-                    .filter(F.col("total_score") == F.col("__top"))
+    top = (eligible.groupBy(*RANK_GROUP).agg(F.max("total_score").alias("__top"))
+           .select(*[F.col(c).alias(f"__g_{c}") for c in RANK_GROUP], "__top"))
+    cond = None
+    for c in RANK_GROUP:
+        part = F.col(c).eqNullSafe(F.col(f"__g_{c}"))
+        cond = part if cond is None else cond & part
+    return (eligible.join(sized_broadcast(top), cond & (F.col("total_score") == F.col("__top")),
+                          "inner")
                     .select("parish", "age_bracket", "score_month", "child_id", "date_of_birth",
                             "total_score"))
 
