@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 
 def dedupe_latest(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first under ``order``.
@@ -43,6 +45,7 @@ def rank_within_group(df: DataFrame, groups: Sequence[str], order: Sequence[Colu
     the ranks equal those of the plain window.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
     ranged = df.repartitionByRange(n, *keys).withColumn("__slice", F.spark_partition_id())

@@ -17,6 +17,7 @@ from ..functions.numeric import round_half_up
 from ..functions.text import plain_decimal
 from ..operators.joins import find_missing, keep_group_max, lookup_dimension
 from ..operators.windows import trailing_rows
+from ..session import ensure_checkpoint_dir
 from .reports import child_day_sessions
 
 DEFAULT_AS_OF = "2026-01-01 06:00:00"
@@ -216,6 +217,7 @@ def anomaly_report(sessions: DataFrame, branches: DataFrame, as_of: str = DEFAUL
     once (a reliable checkpoint in the cluster's checkpoint folder), so the
     session fact is scanned once however large it is.
     """
+    ensure_checkpoint_dir(sessions.sparkSession)
     daily = branch_day_counts(sessions, branches).checkpoint()
     if calendar:
         spikes = detect_spikes_calendar_days(daily)

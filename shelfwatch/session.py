@@ -56,7 +56,15 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared folder if nothing has yet
+    (the setting may have been given after the context started)."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(spark)}/lineage")
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
-    spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/lineage")
+    ensure_checkpoint_dir(spark)
     return f"{shared_dir(spark)}/shelfwatch/{purpose}/{uuid.uuid4().hex}"
