@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark import StorageLevel
@@ -14,6 +15,8 @@ from ..sources.sinks import TableStore, list_names, publish_view
 from . import books as book_plans, reports, scoring, sessions as session_plans, staging
 from .pipeline import PUBLISHED_TABLES, Pipeline
 
+LOG = logging.getLogger(__name__)
+
 
 def nightly_build(spark: SparkSession, inputs: Inputs, store: TableStore) -> DataFrame:
     """Build and publish the five silver and gold tables in dependency order.
@@ -75,7 +78,10 @@ def rebuild_after_stop(spark: SparkSession, inputs: Inputs, store: TableStore) -
     points to; they are detected and left unpublished, and the fresh run
     commits complete versions of all five tables.
     """
-    stale_versions(store)
+    for name, versions in stale_versions(store).items():
+        if versions:
+            LOG.warning("%s: ignoring %d unpublished version(s) from a stopped run: %s",
+                        name, len(versions), ", ".join(versions))
     return nightly_build(spark, inputs, store)
 
 
