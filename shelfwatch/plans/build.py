@@ -122,6 +122,7 @@ def upsert_fact_sessions(spark: SparkSession, events: DataFrame, table_dir: str,
     """
     fact_path = f"{table_dir}/fact"
     done = set(_applied_days(spark, table_dir))
+    # Arrival days: one per calendar day, a bounded list for the driver.
     days = [r[0] for r in events.select("dt").distinct().orderBy("dt").collect()]
     pending = [d for d in days if d not in done and (not done or d > max(done))]
     previous_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -227,6 +228,7 @@ def honoree_backfill(spark: SparkSession, scores: DataFrame, honorees: DataFrame
      .hint("rebalance", "score_month").write.mode("errorifexists").partitionBy("score_month")
      .parquet(rows_dir))
     rows = spark.read.parquet(rows_dir)
+    # Score months: one per calendar month, a bounded list for the driver.
     months = [r[0] for r in rows.select("score_month").distinct().orderBy("score_month").collect()]
     awards_dir = f"{work_dir}/awards"
     scoring.award_history(honorees).write.mode("errorifexists").parquet(f"{awards_dir}/seed")

@@ -60,6 +60,7 @@ def _rewrite_days(spark: SparkSession, df: DataFrame, days: set[str], path: str,
                   schema: str) -> None:
     """Replace the given day partitions of a derived table with ``df``'s rows;
     a day with no rows is overwritten empty (which withdraws its rows)."""
+    # Day partitions of one batch: a bounded list.
     present = {r[0] for r in df.select("partition_dt").distinct().collect()}
     existing = {n.split("=", 1)[1] for n in list_names(spark, path) if n.startswith("partition_dt=")}
     for day in sorted((days - present) & existing):
