@@ -91,3 +91,29 @@ def test_null_and_empty_books_give_no_bridge_rows(spark):
     raw = events_df(spark, [event(event_id="a", session_id="a", books=None),
                             event(event_id="b", session_id="b", books=[])])
     assert books.fact_session_books(raw).count() == 0
+
+
+def test_time_text_variants(spark):
+    rows = [event(event_id="a", checked_in_at="2024-03-01T10:00:00.1Z",
+                  checked_out_at="2024-03-01T10:00:00.123456+00:00"),
+            event(event_id="b", checked_in_at="2024-02-30T10:00:00Z"),
+            event(event_id="c", checked_in_at="2024-03-01T10:00:00"),
+            event(event_id="d", checked_in_at="2024-03-01T24:00:00Z")]
+    raw = events_df(spark, rows)
+    kept = {r.event_id: (str(r.checked_in_at), str(r.checked_out_at))
+            for r in staging.stage_checkouts(raw).collect()}
+    assert kept == {"a": ("2024-03-01 10:00:00.100000", "2024-03-01 10:00:00.123000")}
+    reasons = {r.event_id: r.reason for r in staging.quarantine_invalid_events(raw).collect()}
+    assert reasons == {"b": "checked_in_at", "c": "checked_in_at", "d": "checked_in_at"}
+
+
+def test_flag_text_in_any_case_and_null_flag_rules(spark):
+    rows = [event(event_id="a", session_id="a", auto_checkout="True"),
+            event(event_id="b", session_id="b", auto_checkout="FALSE"),
+            event(event_id="c", session_id="c", auto_checkout=None)]
+    raw = events_df(spark, rows)
+    fact = {r.session_id: r.is_auto_checkout for r in sessions.fact_sessions(raw).collect()}
+    assert fact == {"a": True, "b": False, "c": None}
+    staged = {r.event_id: r.is_auto_checkout
+              for r in staging.stage_checkout_events(raw).collect()}
+    assert staged == {"a": True, "b": False, "c": False}
