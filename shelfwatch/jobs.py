@@ -134,6 +134,14 @@ def honoree_backfill(spark, source_dir):
                                   run_folder(spark, "honoree_backfill"))
 
 
+def honoree_backfill_vs_history(spark, source_dir):
+    """The award replay's choices next to the recorded awards of each group and month."""
+    p = _lazy(spark, source_dir)
+    chosen = build.honoree_backfill(spark, p.scores, p.inputs.honorees,
+                                    run_folder(spark, "honoree_backfill_vs_history"))
+    return scoring.backfill_against_history(chosen, p.scores, p.inputs.honorees)
+
+
 def score_change_month_over_month(spark, source_dir):
     """Each reader's best monthly score next to the previous month's."""
     return scoring.score_change_month_over_month(_lazy(spark, source_dir).scores)

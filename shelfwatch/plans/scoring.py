@@ -262,3 +262,37 @@ def score_change_month_over_month(scores: DataFrame) -> DataFrame:
     joined = best.join(previous, ["child_id", "score_month"], "left")
     return joined.select("child_id", "score_month", "total_score", "previous_score",
                          (F.col("total_score") - F.col("previous_score")).alias("change"))
+
+
+def backfill_against_history(chosen: DataFrame, scores: DataFrame,
+                             honorees: DataFrame) -> DataFrame:
+    """The award replay's choice for each parish, bracket and month next to
+    the awards actually recorded for that group and month.
+
+    A recorded award counts for a group when the awarded child has a
+    bracketed score row in that group in the award's month.  ``agrees`` is
+    true when the replay chose one of the recorded readers.  Groups with a
+    recorded award but no replay choice appear too, with a NULL choice.
+    """
+    rows = bracketed(scores).select("parish", "age_bracket", "score_month", "child_id")
+    awards = (award_history(honorees).filter(F.col("award_month").isNotNull())
+              .select("child_id", F.trunc("award_month", "month").alias("score_month"))
+              .distinct())
+    recorded = (rows.join(awards, ["child_id", "score_month"], "inner")
+                .groupBy(*RANK_GROUP)
+                .agg(F.array_sort(F.collect_set("child_id")).alias("recorded_child_ids")))
+    picks = chosen.select(*RANK_GROUP, F.col("child_id").alias("replay_child_id"),
+                          F.col("total_score").alias("replay_score"))
+    right = recorded.select(*[F.col(c).alias(f"__r_{c}") for c in RANK_GROUP],
+                            "recorded_child_ids")
+    cond = None
+    for c in RANK_GROUP:
+        part = F.col(c).eqNullSafe(F.col(f"__r_{c}"))
+        cond = part if cond is None else cond & part
+    joined = picks.join(right, cond, "full")
+    keys = [F.coalesce(F.col(c), F.col(f"__r_{c}")).alias(c) for c in RANK_GROUP]
+    recorded_ids = F.coalesce("recorded_child_ids", F.array().cast("array<string>"))
+    return joined.select(*keys, "replay_child_id", "replay_score",
+                         recorded_ids.alias("recorded_child_ids"),
+                         F.coalesce(F.array_contains(recorded_ids, F.col("replay_child_id")),
+                                    F.lit(False)).alias("agrees"))

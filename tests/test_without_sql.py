@@ -185,3 +185,22 @@ def test_upsert_moves_a_replaced_session_out_of_an_emptied_day(spark):
     out = build.upsert_fact_sessions(spark, raw, _folder(spark, "upsert_small"), days_per_merge=1)
     got = sorted((r.session_id, r.partition_dt) for r in out.collect())
     assert got == [("s1", "2024-03-03"), ("s2", "2024-03-02")]
+
+
+def test_backfill_against_history(spark):
+    march, april = dt.date(2024, 3, 1), dt.date(2024, 4, 1)
+    rows = [(c, p, "2014-01-01", 1, 1, 1, 1, 1.0, 0.0, 0.0, 0.0, 0.0, s, m)
+            for c, p, s, m in [("A", "P", 90.0, march), ("B", "P", 80.0, march),
+                               ("A", "P", 70.0, april), ("B", "P", 60.0, april),
+                               ("C", "Q", 50.0, april)]]
+    scores = spark.createDataFrame(rows, SCORES_SCHEMA)
+    # Made-up approvals: B in March (mid-month), C in April.
+    honorees = honorees_df(spark, [("B", "2024-03-15"), ("C", "2024-04-01")])
+    chosen = build.honoree_backfill(spark, scores, honorees, _folder(spark, "vs_history"))
+    out = {(r.parish, r.score_month.month): (r.replay_child_id, tuple(r.recorded_child_ids),
+                                             r.agrees)
+           for r in scoring.backfill_against_history(chosen, scores, honorees).collect()}
+    # March: replay picks A (B's mid-March award only blocks from May), recorded B.
+    # April: A again (its March choice blocks it from April), so B; C agrees in Q.
+    assert out == {("P", 3): ("A", ("B",), False), ("P", 4): ("B", (), False),
+                   ("Q", 4): ("C", ("C",), True)}
