@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import date_text
 from ..functions.numeric import round_half_up
 from ..functions.text import plain_decimal
-from ..operators.joins import find_missing, keep_group_max, lookup_dimension
+from ..operators.joins import find_missing, keep_group_max, lookup_dimension, sized_broadcast
 from ..operators.windows import trailing_rows
 from ..session import ensure_checkpoint_dir
 from .reports import child_day_sessions
@@ -143,7 +143,7 @@ def detect_silence(daily: DataFrame, as_of: str = DEFAULT_AS_OF, active_days: in
                           F.explode(spine).alias("__date"))
                   .withColumn("partition_dt", date_text(F.col("__date")))
                   .drop("__date")
-                  .join(F.broadcast(observed), "partition_dt", "left_semi"))
+                  .join(sized_broadcast(observed), "partition_dt", "left_semi"))
     return _silence_rows(candidates, daily)
 
 
