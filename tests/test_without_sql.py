@@ -204,3 +204,16 @@ def test_backfill_against_history(spark):
     # April: A again (its March choice blocks it from April), so B; C agrees in Q.
     assert out == {("P", 3): ("A", ("B",), False), ("P", 4): ("B", (), False),
                    ("Q", 4): ("C", ("C",), True)}
+
+
+def test_backfill_audit_is_consistent_on_real_tables(spark, data_dir):
+    source = f"{data_dir}/sf0.01"
+    audit = jobs.honoree_backfill_vs_history(spark, source).collect()
+    replay = {(r.parish, r.age_bracket, r.score_month): r.child_id
+              for r in jobs.honoree_backfill(spark, source).collect()}
+    awarded = {r.child_id for r in read_inputs(spark, source).honorees.collect()}
+    assert {(r.parish, r.age_bracket, r.score_month): r.replay_child_id
+            for r in audit if r.replay_child_id is not None} == replay
+    for r in audit:
+        assert r.agrees == (r.replay_child_id in r.recorded_child_ids)
+        assert set(r.recorded_child_ids) <= awarded
