@@ -9,7 +9,8 @@ The grouped prefix join finds them in steps, each a Spark job over all documents
    shingle meet in a block. Blocks with equal members are merged; pairs of groups whose
    sizes differ too much drop out.
 4. The groups left are expanded into their members. A histogram of each set gives a
-   lower bound on the difference of two sets; members with no possible partner drop out.
+   lower bound on the difference of two sets; members with no possible partner drop out,
+   and blocks that are now alike are merged once more.
 5. The others' whole texts are read again and their sets compared exactly.
 
 Links are joined into connected components. A block larger than CHUNK members is dealt
@@ -257,23 +258,25 @@ def near_copy_groups(documents: DataFrame, words: int = 5, percent: int = 80, id
     spark = documents.sparkSession
     texts = documents.select(documents[id_column].cast("long").alias("id"), documents[text_column].cast("string").alias("text"))
     profiles = stored(profiles_of(texts, words, percent), "profiles")
-    classes = profiles.filter("size > 0").groupBy("size", "key_a", "key_b").agg(F.min("id").alias("class_id"))
-    heads = profiles.join(classes, ["size", "key_a", "key_b"]).filter("id = class_id").dropDuplicates(["id", "key_a", "key_b"])
-    grouped = heads.groupBy("size", "prefix_key").agg(F.min("id").alias("group"), F.count(F.lit(1)).alias("members"))
-    members = heads.join(grouped, ["size", "prefix_key"])
+    keys = ["size", "key_a", "key_b"]
+    classes = profiles.filter("size > 0").groupBy(*keys).agg(F.min("id").alias("class_id"), F.max("prefix_key").alias("prefix_key"))
+    grouped = classes.groupBy("size", "prefix_key").agg(F.min("class_id").alias("group"), F.count(F.lit(1)).alias("members"))
+    heads = classes.join(grouped, ["size", "prefix_key"]).select(F.col("class_id").alias("id"), *keys, "group", "members")
+    members = profiles.join(heads, ["id", *keys])
 
     tokens = members.filter("id = group").select("group", "members", "size", F.explode("prefix").alias("token"))
-    whole = F.sum("members")
+    shared = tokens.groupBy("token").agg(F.sum("members").alias("rows")).filter("rows > 1")
+    met = tokens.join(shared, "token")
     blocks = (
-        tokens.groupBy("token")
-        .agg(whole.alias("rows"), F.count(F.lit(1)).alias("groups"), F.sum(F.shiftright(F.xxhash64("group"), 20)).alias("mark"), F.min("size").alias("least"), F.max("size").alias("most"))
-        .filter(f"rows > 1 and not (rows = 2 and groups = 2 and 100 * least < {percent} * most)")
+        met.groupBy("token", "rows")
+        .agg(F.count(F.lit(1)).alias("groups"), F.sum(F.shiftright(F.xxhash64("group"), 20)).alias("mark"), F.min("size").alias("least"), F.max("size").alias("most"))
+        .filter(f"not (rows = 2 and groups = 2 and 100 * least < {percent} * most)")
         .groupBy("rows", "groups", "mark").agg(F.min("token").alias("token"))
     )
     chunks = F.ceil(F.col("rows") / CHUNK).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")
     dealt = (
-        tokens.join(blocks.select("token", chunks.alias("chunks")), "token").select("token", "chunks", "group")
+        met.select("token", "group").join(blocks.select("token", chunks.alias("chunks")), "token")
         .join(members.select("group", "id", "size", "histogram"), "group")
         .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .select(
@@ -281,8 +284,10 @@ def near_copy_groups(documents: DataFrame, words: int = 5, percent: int = 80, id
             F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("side"), "id", "size", "histogram",
         )
     )
-    kept = dealt.repartition("block").sortWithinPartitions("block").mapInArrow(possible_partners(percent), "id long, block long, side int")
-    places = kept.groupBy("id").agg(F.collect_set(F.struct("block", "side")).alias("places"))
+    possible = dealt.repartition("block").sortWithinPartitions("block").mapInArrow(possible_partners(percent), "id long, block long, side int")
+    kept = stored(possible, "possible-copies")
+    alike = kept.groupBy("block").agg(F.count(F.lit(1)).alias("n"), F.sum(F.shiftright(F.xxhash64("id", "side"), 20)).alias("mark"))
+    places = kept.join(alike.groupBy("n", "mark").agg(F.min("block").alias("block")), "block").groupBy("id").agg(F.collect_set(F.struct("block", "side")).alias("places"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
