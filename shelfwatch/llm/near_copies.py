@@ -9,13 +9,13 @@ The grouped prefix join finds them in steps, each a Spark job over all documents
    shingle meet in a block. Blocks with equal members are merged; pairs of groups whose
    sizes differ too much drop out.
 4. The groups left are expanded into their members. A histogram of each set gives a
-   lower bound on the difference of two sets; members with no possible partner drop out,
-   and blocks that are now alike are merged once more.
-5. The others' whole texts are read again and their sets compared exactly.
+   lower bound on the difference of two sets. Members that could be similar by it form
+   clusters; the others drop out.
+5. The clusters' whole texts are read again and their sets compared exactly.
 
-Links are joined into connected components. A block larger than CHUNK members is dealt
-out over pairs of chunks, so no task holds more than two chunks, and a task returns at
-most one link for each member rather than all pairs. The order of shingles comes from
+Links are joined into connected components. A block or cluster larger than CHUNK
+members is dealt out over pairs of chunks, so no task holds more than two chunks at a
+time, and a task returns at most one link for each member rather than all pairs. The order of shingles comes from
 a count sketch of fixed size over the whole corpus; it decides how much work there is,
 never the result.
 """
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import run_folder
@@ -156,28 +156,36 @@ def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def possible_partners(percent: int):
-    """Keep the rows of a block that the sizes and histograms allow a partner."""
+def possible_links(percent: int):
+    """Links that sizes and histograms allow, as one link from each row to a lower row it is connected with."""
 
-    def filter_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_blocks(batches):
-            block, size, side = (table.column(n).to_numpy() for n in ("block", "size", "side"))
+            ids, block, size, side = (table.column(n).to_numpy() for n in ("id", "block", "size", "side"))
             bins = np.frombuffer(b"".join(table.column("histogram").to_pylist()), "<u2").reshape(-1, BINS).astype(np.int32)
-            kept, ahead = np.zeros(len(block), bool), 1
+            pairs, ahead = [np.zeros((2, 0), np.int64)], 1
             while ahead < len(block):
                 a = np.flatnonzero(block[ahead:] == block[:-ahead])
                 if not len(a):
                     break
+                a = a[may_meet(side[a], side[a + ahead])]
                 b = a + ahead
-                a, b = (x[may_meet(side[a], side[b])] for x in (a, b))
                 # |A union B| >= (|A| + |B| + least difference) / 2, and the rest is shared
                 total, apart = size[a] + size[b], np.abs(bins[a] - bins[b]).sum(axis=1)
                 near = 100 * (total - apart) >= percent * (total + apart)
-                kept[a[near]] = kept[b[near]] = True
+                pairs.append(np.stack([a[near], b[near]]))
                 ahead += 1
-            yield from table.select(["id", "block", "side"]).filter(pa.array(kept)).combine_chunks().to_batches()
+            a, b = np.concatenate(pairs, axis=1)
+            root, before = np.arange(len(ids)), None
+            while before is None or (root != before).any():
+                before, least = root.copy(), np.minimum(root[a], root[b])
+                np.minimum.at(root, a, least)
+                np.minimum.at(root, b, least)
+                root = root[root]
+            moved = root != np.arange(len(ids))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])], ["a", "b"])
 
-    return filter_rows
+    return connect
 
 
 def may_meet(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -239,6 +247,22 @@ def lowest_connected(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
         root = new
 
 
+def in_chunks(key: str) -> list[Column]:
+    """``block`` and ``side`` of a row whose ``key`` has ``rows`` rows: its chunk meets each other chunk once."""
+    chunks = F.ceil(F.col("rows") / CHUNK).cast("int")
+    own = F.pmod(F.xxhash64("id"), chunks).cast("int")
+    met = F.explode(F.transform(F.sequence(F.lit(0), chunks - 1), lambda other: F.struct(
+        F.xxhash64(F.col(key), F.least(own, other), F.greatest(own, other)).alias("block"),
+        F.when(own == other, 2).when(own < other, 0).otherwise(1).alias("side"),
+    )))
+    return [met.alias("place")]
+
+
+def sorted_blocks(rows: DataFrame) -> DataFrame:
+    placed = rows.select("place.block", "place.side", *[c for c in rows.columns if c != "place"])
+    return placed.repartition("block").sortWithinPartitions("block")
+
+
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a table to the shared folder and read it back."""
     path = run_folder(frame.sparkSession, purpose)
@@ -273,34 +297,25 @@ def near_copy_groups(documents: DataFrame, words: int = 5, percent: int = 80, id
         .filter(f"not (rows = 2 and groups = 2 and 100 * least < {percent} * most)")
         .groupBy("rows", "groups", "mark").agg(F.min("token").alias("token"))
     )
-    chunks = F.ceil(F.col("rows") / CHUNK).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")
     dealt = (
-        met.select("token", "group").join(blocks.select("token", chunks.alias("chunks")), "token")
+        met.select("token", "group").join(blocks.select("token", "rows"), "token")
         .join(members.select("group", "id", "size", "histogram"), "group")
-        .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .select(
-            F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other")).alias("block"),
-            F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("side"), "id", "size", "histogram",
-        )
+        .select(*in_chunks("token"), "id", "size", "histogram")
     )
-    possible = dealt.repartition("block").sortWithinPartitions("block").mapInArrow(possible_partners(percent), "id long, block long, side int")
-    kept = stored(possible, "possible-copies")
-    alike = kept.groupBy("block").agg(F.count(F.lit(1)).alias("n"), F.sum(F.shiftright(F.xxhash64("id", "side"), 20)).alias("mark"))
-    places = kept.join(alike.groupBy("n", "mark").agg(F.min("block").alias("block")), "block").groupBy("id").agg(F.collect_set(F.struct("block", "side")).alias("places"))
+    possible = connected_groups(sorted_blocks(dealt).mapInArrow(possible_links(percent), "a long, b long"))
+    sizes = possible.groupBy("root").agg(F.count(F.lit(1)).alias("rows"))
+    places = possible.withColumnRenamed("node", "id").join(sizes, "root").select("id", "root", "rows")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in ta.sliced(batch, "text"):
                 hashes, rows = sets_of(part.column("text"), words)
                 at = np.searchsorted(rows, np.arange(len(part) + 1))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("places"), pa.array([hashes[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())], ["id", "places", "shingles"]
-                )
+                own = pa.array([hashes[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("root"), part.column("rows"), own], ["id", "root", "rows", "shingles"])
 
-    sets = texts.join(places, "id").select("id", "places", "text").mapInArrow(read, "id long, places array<struct<block: long, side: int>>, shingles binary")
-    placed = sets.select("id", F.explode("places").alias("place"), "shingles").select("id", "place.block", "place.side", "shingles")
-    links = placed.repartition("block").sortWithinPartitions("block").mapInArrow(exact_links(percent), "a long, b long")
+    sets = texts.join(places, "id").mapInArrow(read, "id long, root long, rows long, shingles binary").select(*in_chunks("root"), "id", "shingles")
+    links = sorted_blocks(sets).mapInArrow(exact_links(percent), "a long, b long")
     roots = connected_groups(links)
     found = profiles.select("id", "size", "key_a", "key_b").join(classes, ["size", "key_a", "key_b"], "left").join(roots, F.col("class_id") == F.col("node"), "left")
     return found.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("root", "class_id", "id").alias("component_id"))
