@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import inner_products, language_id, line_quality, near_copies, nearest_vectors, packing, token_counts, toxicity
+from . import inner_products, language_id, line_quality, near_copies, nearest_vectors, packing, repeated_lines, source_mixing, token_counts, toxicity
 from .shipping import ship_library
 
 
@@ -80,3 +80,20 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 def highest_embedding_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twenty highest quantised inner products of every twentieth vector, exactly."""
     return inner_products.highest_products(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, up to one word."""
+    return repeated_lines.drop_repeated_lines(_table(spark, source_dir, "documents"))
+
+
+def source_levels(documents: DataFrame) -> list[Column]:
+    """Collection, language and source of each document. Sources are numbered; five in a row form a collection."""
+    number = F.regexp_extract(F.coalesce(documents["source"], F.lit("")), r"(\d{1,9})$", 1)
+    return [F.when(number != "", F.floor(F.try_to_number(number, F.lit("999999999")) / 5)), documents["lang"], documents["source"]]
+
+
+def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents chosen, and how often, when large sources are toned down and small ones repeated."""
+    documents = _table(spark, source_dir, "documents")
+    return source_mixing.mix_sources(documents, source_levels(documents), temper=0.7).drop("text")
