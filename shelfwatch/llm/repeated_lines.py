@@ -29,6 +29,10 @@ from . import text_arrays as ta
 from .near_copies import stored
 
 
+#: What a key stands for: a line with a gap, a whole line, or a line closed up over its gap.
+REPLACED, WHOLE, LEFT_OUT = 0, 1, 2
+
+
 def word_sums(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Prefix sums of position-weighted word hashes, with the powers to shift them."""
     power, inverse = ta.powers(len(hashes) + 2)
@@ -74,39 +78,45 @@ def describe_lines(least_words: int):
                     halves.append(_hash(2, size, _whole(sums, inverse, b - (size - middle), b)))
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(0, 4 * len(a) + 1, 4, dtype=np.int32)), pa.array(np.stack(halves, axis=1).ravel().view(np.int64)))
                 line = _hash(n, _whole(sums, inverse, a, b)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(row)), pa.array(number), pa.array(line), lists], ["id", "number", "line", "halves"])
+                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(row)), pa.array(number), pa.array(line), pa.array(n), lists], ["id", "number", "line", "words", "halves"])
 
     return describe
 
 
 def deletion_keys(least_words: int):
-    """Keys of the whole line and of the line without each of its words, for the numbered lines."""
+    """Keys of the lines in ``numbers`` without each of their words. Those also in
+    ``added`` may differ from another line by an added word and give further keys."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in ta.sliced(batch, "text"):
+            for part in ta.sliced(batch.select(["id", "text", "numbers", "added"]).filter(batch.column("numbers").is_valid()), "text"):
                 words, row, number, a, b = lines_in(part.column("text"), least_words)
-                wanted = part.column("numbers")
-                asked = np.repeat(np.arange(len(part)), np.diff(wanted.offsets.to_numpy())) << 32 | wanted.flatten().to_numpy()
-                kept = np.isin(row << 32 | number, asked)
-                row, number, a, b = row[kept], number[kept], a[kept], b[kept]
+                line = row << 32 | number
+                kept = np.isin(line, _listed(part.column("numbers")))
+                line, row, number, a, b = line[kept], row[kept], number[kept], a[kept], b[kept]
                 sums, power, inverse = word_sums(ta.span_hashes(words.data, words.starts, words.ends, lower=True))
                 n = b - a
                 owner = np.repeat(np.arange(len(a)), n)
                 gap = np.arange(int(n.sum())) - np.repeat(np.cumsum(n) - n, n)
                 start, end = a[owner], b[owner]
                 rest = _whole(sums, inverse, start, start + gap) + _whole(sums, inverse, start + gap + 1, end) * power[gap]
-                keys = [_hash(3, n, _whole(sums, inverse, a, b)), _hash(3, n[owner] - 1, rest), _hash(4, n[owner], gap, rest)]
-                owners = np.concatenate([np.arange(len(a)), owner, owner])
-                whole = np.arange(len(owners)) < len(a)
+                added = np.isin(line, _listed(part.column("added")))
+                lines, remains = np.flatnonzero(added), np.flatnonzero(added[owner])
+                keys = [_hash(4, n[owner], gap, rest), _hash(3, n[lines], _whole(sums, inverse, a[lines], b[lines])), _hash(3, n[owner[remains]] - 1, rest[remains])]
+                owners = np.concatenate([owner, lines, owner[remains]])
+                kind = np.repeat(np.array([REPLACED, WHOLE, LEFT_OUT], np.int32), [len(owner), len(lines), len(remains)])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(pa.array(row[owners])), pa.array(number[owners]), pa.array(np.concatenate(keys).view(np.int64)), pa.array(whole), pa.array(np.arange(len(owners)) >= len(a) + len(owner))],
-                    ["id", "number", "key", "whole", "replaced"],
+                    [part.column("id").take(pa.array(row[owners])), pa.array(number[owners]), pa.array(np.concatenate(keys).view(np.int64)), pa.array(kind)], ["id", "number", "key", "kind"]
                 )
 
     return emit
 
 
+def _listed(numbers: pa.Array) -> np.ndarray:
+    """Row and line number of each number listed."""
+    return np.repeat(np.arange(len(numbers)), np.diff(numbers.offsets.to_numpy())) << 32 | numbers.flatten().to_numpy()
+
+
 def drop_numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
@@ -129,31 +139,28 @@ def drop_repeated_lines(documents: DataFrame, least_words: int = 8, id_column: s
     column named ``removed_lines`` is replaced.
     """
     texts = documents.select(documents[id_column].cast("long").alias("id"), documents[text_column].cast("string").alias("text")).filter("text is not null")
-    lines = stored(texts.mapInArrow(describe_lines(least_words), "id long, number long, line long, halves array<long>"), "lines")
+    lines = stored(texts.mapInArrow(describe_lines(least_words), "id long, number long, line long, words long, halves array<long>"), "lines")
     place = F.struct("id", "number")
     distinct = lines.groupBy("line").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("uses"))
     heads = lines.join(distinct.select("line", "first.*"), ["line", "id", "number"])
-    halves = heads.select("id", "number", F.explode("halves").alias("half"))
-    met = halves.join(halves.groupBy("half").count().filter("count > 1"), "half")
-    asked = met.groupBy("id").agg(F.collect_set("number").alias("numbers"))
-
-    keys = texts.join(asked, "id").mapInArrow(deletion_keys(least_words), "id long, number long, key long, whole boolean, replaced boolean")
-    earliest = keys.groupBy("key").agg(
-        F.min(place).alias("first"), F.min(F.when(F.col("whole"), place)).alias("shorter"), F.count(F.lit(1)).alias("n")
-    ).filter("n > 1")
-    # remains without a whole line among them prove nothing, unless the gap is at one place
-    near = (
-        keys.join(earliest, "key")
-        .filter(F.when(F.col("replaced"), F.col("first") < place).when(F.col("whole"), F.col("first") < place).otherwise(F.col("shorter") < place))
-        .select("id", "number").distinct()
-    )
+    halves = heads.select("id", "number", "words", F.explode("halves").alias("half"))
+    alike = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n"), (F.min("words") < F.max("words")).alias("added")).filter("n > 1")
+    met = halves.join(alike, "half")
+    asked = met.groupBy("id").agg(F.collect_set("number").alias("numbers"), F.collect_set(F.when(F.col("added"), F.col("number"))).alias("added"))
+
+    others = [c for c in documents.columns if c not in (text_column, "removed_lines")]
+    # both joins below read these same columns, so Spark shuffles the texts once
+    rows = documents.select(F.struct(*others).alias("row"), documents[id_column].cast("long").alias("id"), documents[text_column].cast("string").alias("text"))
+    keys = rows.join(asked, "id", "left").mapInArrow(deletion_keys(least_words), "id long, number long, key long, kind int")
+    earliest = keys.groupBy("key").agg(F.min(place).alias("first"), F.min(F.when(F.col("kind") == WHOLE, place)).alias("shorter"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    # a line closed up over its gap proves something only against a whole line
+    lower = F.when(F.col("kind") == LEFT_OUT, F.col("shorter")).otherwise(F.col("first"))
+    near = keys.join(earliest, "key").filter(lower < place).select("id", "number").distinct()
     near_lines = heads.join(near, ["id", "number"]).select("line", F.lit(True).alias("near"))
     gone = (
         lines.select("id", "number", "line").join(distinct.filter("uses > 1").select("line", "first"), "line", "left").join(near_lines, "line", "left")
         .filter(F.col("near") | (F.col("first") < place)).groupBy("id").agg(F.collect_set("number").alias("numbers"))
     )
-    others = [c for c in documents.columns if c not in (text_column, "removed_lines")]
-    rows = documents.select(F.struct(*others).alias("row"), documents[id_column].cast("long").alias("id"), documents[text_column].cast("string").alias("text"))
     marked = rows.join(gone, "id", "left")
     cleaned = marked.mapInArrow(drop_numbered, marked.schema)
     columns = [F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in documents.columns if c != "removed_lines"]
