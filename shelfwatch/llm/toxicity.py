@@ -176,7 +176,7 @@ def evidence(weights: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     return np.stack([worst, np.log1p(clear), np.ones(count)], axis=1)
 
 
-def train_toxicity(texts: DataFrame, labels: DataFrame, id_column: str = "doc_id", toxic_rows: int = 1500, clean_rows: int = 4500) -> ToxicityModel:
+def train_toxicity(texts: DataFrame, labels: DataFrame, id_column: str = "doc_id", toxic_rows: int = 1000, clean_rows: int = 2500) -> ToxicityModel:
     """Learn from rows of (id, ``text``) and (id, ``label``; 1 is toxic).
 
     The character model counts every text. Of the labelled documents, at most
