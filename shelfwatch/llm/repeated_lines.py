@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import text_arrays as ta
-from .near_copies import stored
 
 
 #: What a key stands for: a line with a gap, a whole line, or a line closed up over its gap.
@@ -139,10 +138,11 @@ def drop_repeated_lines(documents: DataFrame, least_words: int = 8, id_column: s
     column named ``removed_lines`` is replaced.
     """
     texts = documents.select(documents[id_column].cast("long").alias("id"), documents[text_column].cast("string").alias("text")).filter("text is not null")
-    lines = stored(texts.mapInArrow(describe_lines(least_words), "id long, number long, line long, words long, halves array<long>"), "lines")
+    lines = texts.mapInArrow(describe_lines(least_words), "id long, number long, line long, words long, halves array<long>")
     place = F.struct("id", "number")
-    distinct = lines.groupBy("line").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("uses"))
-    heads = lines.join(distinct.select("line", "first.*"), ["line", "id", "number"])
+    # words and halves follow from the line, so any row's will do
+    distinct = lines.groupBy("line").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("uses"), F.first("words").alias("words"), F.first("halves").alias("halves"))
+    heads = distinct.select("line", "first.*", "words", "halves")
     halves = heads.select("id", "number", "words", F.explode("halves").alias("half"))
     alike = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n"), (F.min("words") < F.max("words")).alias("added")).filter("n > 1")
     met = halves.join(alike, "half")
