@@ -29,14 +29,20 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("source_dir", nargs="?")
     parser.add_argument("output_dir", nargs="?")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--store-dir", help="folder where the job keeps its own tables between runs")
+    parser.add_argument("--as-of", help="run time that reports judge by, as yyyy-mm-dd hh:mm:ss")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(job_names()))
         return
     if args.job not in job_names() or not (args.source_dir and args.output_dir):
         parser.error("give a job from --list, a source folder and an output folder")
+    job = getattr(jobs, args.job)
+    options = {k: v for k, v in (("store_dir", args.store_dir), ("as_of", args.as_of)) if v}
+    if not options.keys() <= inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} does not take {' and '.join(options)}")
     spark = build_session()
-    result = getattr(jobs, args.job)(spark, args.source_dir)
+    result = job(spark, args.source_dir, **options)
     result.write.mode("errorifexists").parquet(args.output_dir)
 
 

@@ -8,13 +8,14 @@ value never aborts the job; the staging step sets such rows aside.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns end in \z: a dollar sign would also match before a final newline.
 # ISO-8601 instant as producers write it: date, 'T', time, optional fraction,
 # then 'Z' or a +HH:MM / -HH:MM offset.
-ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 # Whole number with an optional leading minus; nothing else.
-INT_PATTERN = r"^-?[0-9]+$"
+INT_PATTERN = r"^-?[0-9]+\z"
 # Calendar date.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_iso_wallclock(raw: Column) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import analytics, anomalies, books, build, forecast, quality, reports, scoring
+from .plans.anomalies import DEFAULT_AS_OF
 from .plans.pipeline import Pipeline
 from .session import apply_job_settings, run_folder
 from .sources.readers import read_inputs
@@ -399,36 +400,40 @@ def branch_session_forecast(spark, source_dir):
 
 
 # builds
-def nightly_build(spark, source_dir):
-    """Build and publish the five silver and gold tables; one row per table."""
+def nightly_build(spark, source_dir, store_dir=None, as_of=DEFAULT_AS_OF):
+    """Build and publish the five silver and gold tables; one row per table.
+
+    ``store_dir`` keeps the tables in one place, where the next run replaces them;
+    ``as_of`` is the run time that the anomaly report judges by."""
     apply_job_settings(spark)
-    store = TableStore(spark, run_folder(spark, "nightly_build"))
-    return build.nightly_build(spark, read_inputs(spark, source_dir), store)
+    store = TableStore(spark, store_dir or run_folder(spark, "nightly_build"))
+    return build.nightly_build(spark, read_inputs(spark, source_dir), store, as_of)
 
 
-def upsert_fact_sessions(spark, source_dir):
-    """Merge arrival days into a stored session fact in order; returns the fact."""
+def upsert_fact_sessions(spark, source_dir, store_dir=None):
+    """Merge arrival days into a stored session fact in order; returns the fact.
+    With the same ``store_dir`` the next run applies only the days not applied yet."""
     apply_job_settings(spark)
     return build.upsert_fact_sessions(spark, read_inputs(spark, source_dir).events,
-                                      run_folder(spark, "upsert_fact_sessions"))
+                                      store_dir or run_folder(spark, "upsert_fact_sessions"))
 
 
-# streams
-def stream_fact_sessions(spark, source_dir):
+# streams; with the same ``store_dir`` the next run goes on from the checkpoint
+def stream_fact_sessions(spark, source_dir, store_dir=None):
     """Session fact maintained from the raw event stream."""
-    return stream_jobs.stream_fact_sessions(spark, source_dir)
+    return stream_jobs.stream_fact_sessions(spark, source_dir, store_dir)
 
 
-def stream_branch_daily(spark, source_dir):
+def stream_branch_daily(spark, source_dir, store_dir=None):
     """Branch daily usage maintained from the raw event stream."""
-    return stream_jobs.stream_branch_daily(spark, source_dir)
+    return stream_jobs.stream_branch_daily(spark, source_dir, store_dir)
 
 
-def stream_bronze_health(spark, source_dir):
+def stream_bronze_health(spark, source_dir, store_dir=None):
     """Raw-layer daily health maintained from the raw event stream."""
-    return stream_jobs.stream_bronze_health(spark, source_dir)
+    return stream_jobs.stream_bronze_health(spark, source_dir, store_dir)
 
 
-def stream_concentration_flags(spark, source_dir):
+def stream_concentration_flags(spark, source_dir, store_dir=None):
     """Concentration flags maintained from the raw event stream."""
-    return stream_jobs.stream_concentration_flags(spark, source_dir)
+    return stream_jobs.stream_concentration_flags(spark, source_dir, store_dir)

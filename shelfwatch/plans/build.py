@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.windows import dedupe_latest
 from ..sources.readers import Inputs
-from ..sources.sinks import TableStore, list_names, publish_view
-from . import books as book_plans, reports, scoring, sessions as session_plans, staging
+from ..sources.day_tables import DayTable
+from ..sources.sinks import TableStore, publish_view
+from . import anomalies, books as book_plans, reports, scoring, sessions as session_plans, staging
 from .pipeline import PUBLISHED_TABLES, Pipeline
 
 LOG = logging.getLogger(__name__)
 
 
-def nightly_build(spark: SparkSession, inputs: Inputs, store: TableStore) -> DataFrame:
+def nightly_build(spark: SparkSession, inputs: Inputs, store: TableStore,
+                  as_of: str = anomalies.DEFAULT_AS_OF) -> DataFrame:
     """Build and publish the five silver and gold tables in dependency order.
 
     Every table is written as a new version and committed only when complete,
@@ -50,7 +51,7 @@ def nightly_build(spark: SparkSession, inputs: Inputs, store: TableStore) -> Dat
     finally:
         lazy.checkouts.unpersist()
         lazy.checkout_events.unpersist()
-    stored = Pipeline(inputs, store)
+    stored = Pipeline(inputs, store, as_of)
     for name, view in [("fact_sessions", stored.sessions), ("dim_books", stored.books),
                        ("fact_session_books", stored.bridge),
                        ("fct_monthly_scores", stored.scores),
@@ -91,120 +92,82 @@ FACT_SCHEMA = ("session_id string, child_id string, branch_id string, librarian_
                "checked_in_at timestamp_ntz, checked_out_at timestamp_ntz, minutes_read int, "
                "is_auto_checkout boolean, client_id string, source_system string, "
                "schema_version string, event_id string, partition_dt string")
+FACT_COLUMNS = [c.split(" ")[0] for c in FACT_SCHEMA.split(", ")]
 
 
-def _applied_days(spark: SparkSession, table_dir: str) -> list[str]:
-    return sorted(n.split("=", 1)[1] for n in list_names(spark, f"{table_dir}/_applied")
-                  if n.startswith("dt="))
+def fact_table(spark: SparkSession, table_dir: str) -> DayTable:
+    return DayTable(spark, f"{table_dir}/fact", FACT_SCHEMA)
 
 
-# Most pending arrival days merged per pass.  A session's stored row is the
-# greatest row under the fact order whatever the order rows arrive in, so
-# merging k consecutive days in one pass leaves exactly the table that k
-# one-day merges would; the batch only trades job overhead for rewrite size.
-# A nightly run has one pending day; a replay of a month runs as one pass.
-DAYS_PER_MERGE = 31
-
-
-def upsert_fact_sessions(spark: SparkSession, events: DataFrame, table_dir: str,
-                         days_per_merge: int = DAYS_PER_MERGE) -> DataFrame:
+def upsert_fact_sessions(spark: SparkSession, events: DataFrame, table_dir: str) -> DataFrame:
     """Merge arrival days' check-outs into a stored session fact by session id.
 
-    Days are applied in ascending order after the last one recorded under
-    ``_applied``.  For each pass the incoming winners per session are
-    compared with the stored rows of the same sessions; only partitions
-    holding a replaced session, plus the incoming days, are rewritten
-    (dynamic partition overwrite), and a partition whose every session moved
-    is overwritten empty.  Days are recorded only after their writes, so a
-    stop followed by a rerun reapplies them, which is idempotent.
-    Unparseable rows go to the ``quarantine`` table, partitioned by arrival
-    day.
+    Every day not yet applied is applied by itself, in ascending order, also one that
+    lands after later days.  The pending days are parsed once, into each day's winning
+    rows.  A merge and the record that its day is applied are one commit, so a stopped
+    run resumes after the last day it finished.  Unparseable rows go to the
+    ``quarantine`` table of their arrival day.
     """
-    fact_path = f"{table_dir}/fact"
-    done = set(_applied_days(spark, table_dir))
+    fact = fact_table(spark, table_dir)
+    applied = set(fact.notes().get("applied_days", []))
     # Arrival days: one per calendar day, a bounded list for the driver.
     days = [r[0] for r in events.select("dt").distinct().orderBy("dt").collect()]
-    pending = [d for d in days if d not in done and (not done or d > max(done))]
-    previous_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        for i in range(0, len(pending), max(1, days_per_merge)):
-            batch = pending[i:i + max(1, days_per_merge)]
-            _apply_days(spark, events.filter(F.col("dt").isin(batch)), batch, table_dir,
-                        fact_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous_mode)
-    return (spark.read.schema(FACT_SCHEMA).parquet(fact_path)
-            .select(*session_plans.FACT_SESSION_COLUMNS))
+    pending = [d for d in days if d not in applied]
+    if pending:
+        new_events = events.filter(F.col("dt").isin(pending))
+        rejected = staging.quarantine_invalid_events(new_events)
+        DayTable(spark, f"{table_dir}/quarantine", rejected.schema.simpleString()[7:-1]).replace(rejected, pending)
+        winners = dedupe_latest(staging.stage_checkouts(new_events), ["partition_dt", "session_id"],
+                                session_plans.latest_event_order())
+        arrivals = DayTable(spark, f"{table_dir}/arrivals", FACT_SCHEMA)
+        arrivals.replace(winners.select(*FACT_COLUMNS), pending)
+        held = held_days(fact.read(), arrivals.read(pending))
+    for day in pending:
+        applied.add(day)
+        merge_days(fact, arrivals.read([day]), {day} | held.get(day, set()),
+                   applied_days=sorted(applied))
+    return fact.read().select(*session_plans.FACT_SESSION_COLUMNS)
 
 
-def _apply_days(spark: SparkSession, new_events: DataFrame, days: list[str], table_dir: str,
-                fact_path: str) -> None:
-    merge_into_fact(spark, new_events, table_dir, fact_path, set(days))
-    (spark.createDataFrame([(d, d) for d in days], "applied_day string, dt string").write
-     .mode("append").partitionBy("dt").parquet(f"{table_dir}/_applied"))
+def merge_into_fact(fact: DayTable, incoming: DataFrame, days: set[str], **notes) -> list[str]:
+    """Merge session rows that arrived on ``days``; returns the days rewritten.
+
+    Only the session ids of the stored fact are read to find the days that hold a
+    session of the incoming rows.
+    """
+    stored = fact.read().select("session_id", "partition_dt")
+    keys = incoming.select(F.col("session_id").alias("__key"))
+    held = stored.join(keys, stored.session_id.eqNullSafe(keys.__key), "left_semi")
+    # Partitions are arrival days: a bounded list.
+    return merge_days(fact, incoming, days | {r[0] for r in held.select("partition_dt").distinct().collect()}, **notes)
 
 
-def merge_into_fact(spark: SparkSession, new_events: DataFrame, table_dir: str,
-                    fact_path: str, touched: set[str] | None = None) -> set[str]:
-    """Merge raw events into the stored fact; returns the rewritten partitions.
+def held_days(stored: DataFrame, arrivals: DataFrame) -> dict[str, set[str]]:
+    """For each arriving day, the days that will hold sessions of it when its turn comes.
 
-    Idempotent: merging the same events again rewrites equal partitions.
-    The caller runs it with dynamic partition overwrite enabled.
+    A session is held by the day of its best row so far, in the order stored rows
+    first, then the arriving days one after another.
     """
-    (staging.quarantine_invalid_events(new_events).write.mode("overwrite")
-     .partitionBy("partition_dt").parquet(f"{table_dir}/quarantine"))
-    incoming = (session_plans.latest_per_session(staging.stage_checkouts(new_events))
-                .select(*[c.split(" ")[0] for c in FACT_SCHEMA.split(", ")]))
-    # The incoming winners feed three jobs below; keep them for this merge.
-    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _merge_incoming(spark, incoming, table_dir, fact_path, touched)
-    finally:
-        incoming.unpersist()
-
-
-def _merge_incoming(spark: SparkSession, incoming: DataFrame, table_dir: str, fact_path: str,
-                    days: set[str] | None) -> set[str]:
-    stored_parts = [n for n in list_names(spark, fact_path) if n.startswith("partition_dt=")]
-    # Incoming rows carry their arrival day; when the caller names the days
-    # there is nothing to look up.
-    touched = set(days) if days else {r[0] for r in incoming.select("partition_dt")
-                                      .distinct().collect()}
-    if stored_parts:
-        stored = spark.read.schema(FACT_SCHEMA).parquet(fact_path)
-        keys = incoming.select(F.col("session_id").alias("__key"))
-        matched = stored.join(keys, stored.session_id.eqNullSafe(keys.__key), "left_semi")
-        winners = dedupe_latest(matched.unionByName(incoming), "session_id",
-                                session_plans.latest_event_order())
-        # Used by the partition lookup and by the rewrite: compute once.
-        winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
-        replaced = matched.join(winners, ["session_id", "partition_dt", "checked_out_at"],
-                                "left_anti")
-        # Partitions are arrival days: a bounded list.
-        touched |= {r[0] for r in replaced.select("partition_dt").distinct().collect()}
-        in_touched = F.col("partition_dt").isin(sorted(touched))
-        winner_keys = winners.select(F.col("session_id").alias("__key"))
-        kept = (stored.filter(in_touched)
-                .join(winner_keys, stored.session_id.eqNullSafe(winner_keys.__key), "left_anti"))
-        rewrite = kept.unionByName(winners.filter(in_touched))
-    else:
-        # First load: nothing is read back, so write straight to the table.
-        (incoming.hint("rebalance", "partition_dt").write.mode("overwrite")
-         .partitionBy("partition_dt").parquet(fact_path))
-        return touched
-    # Stage the new partitions before overwriting the ones they were read from.
-    staged = f"{table_dir}/_staged/{uuid.uuid4().hex}"
-    rewrite.write.mode("errorifexists").partitionBy("partition_dt").parquet(staged)
-    present = {n.split("=", 1)[1] for n in list_names(spark, staged)
-               if n.startswith("partition_dt=")}
-    for emptied in sorted(touched - present):
-        if f"partition_dt={emptied}" in stored_parts:
-            (spark.createDataFrame([], FACT_SCHEMA).drop("partition_dt").write
-             .mode("overwrite").parquet(f"{fact_path}/partition_dt={emptied}"))
-    winners.unpersist()
-    (spark.read.schema(FACT_SCHEMA).parquet(staged).hint("rebalance", "partition_dt").write
-     .mode("overwrite").partitionBy("partition_dt").parquet(fact_path))
+    columns = ["session_id", "checked_out_at", "event_id", "partition_dt"]
+    rows = (stored.select(*columns, F.lit(False).alias("arrives"))
+            .unionByName(arrivals.select(*columns, F.lit(True).alias("arrives"))))
+    so_far = (Window.partitionBy("session_id").orderBy("arrives", "partition_dt")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    best = F.max(F.struct("checked_out_at", "event_id", "partition_dt")).over(so_far)
+    pairs = rows.withColumn("held", best["partition_dt"]).filter("arrives and held is not null")
+    held: dict[str, set[str]] = {}
+    # Pairs of arrival days a few weeks apart at most: a bounded list.
+    for day, other in pairs.select("partition_dt", "held").distinct().collect():
+        held.setdefault(day, set()).add(other)
+    return held
+
+
+def merge_days(fact: DayTable, incoming: DataFrame, days: set[str], **notes) -> list[str]:
+    """Rewrite the days that the incoming rows arrived on or replace rows of."""
+    touched = sorted(days)
+    merged = dedupe_latest(fact.read(touched).unionByName(incoming), "session_id",
+                           [*session_plans.latest_event_order(), F.col("partition_dt").desc()])
+    fact.replace(merged, touched, touched=touched, **notes)
     return touched
 
 

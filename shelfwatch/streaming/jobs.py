@@ -14,16 +14,15 @@ All tables and checkpoints live below the cluster's shared folder.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans import anomalies, build, reports, sessions as session_plans
+from ..plans import anomalies, build, reports, sessions as session_plans, staging
 from ..session import apply_job_settings, run_folder
+from ..sources.day_tables import DayTable
 from ..sources.readers import read_inputs
 from ..sources.schemas import RAW_EVENTS
-from ..sources.sinks import is_folder, list_names
+from ..sources.sinks import is_folder
 
 FLAG_SCHEMA = ("partition_dt string, branch_id string, branch_name string, parish string, "
                "sessions_on_day bigint, top_child_id string, top_child_sessions bigint, "
@@ -37,38 +36,17 @@ DAILY_SCHEMA = ("branch_name string, parish string, county string, total_session
 def raw_event_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The raw event table as a stream of files, in any order.
 
-    The table may be a folder of files (any layout) or a single file; a
-    single file is streamed from its folder through a file-name filter.
+    The table may be a folder of files, flat or in ``dt=`` folders, or a single file;
+    a single file is streamed from its folder through a file-name filter.
     """
     path = f"{source_dir.rstrip('/')}/bronze_checkouts_raw.parquet"
     reader = (spark.readStream.schema(RAW_EVENTS)
               .option("maxFilesPerTrigger", files_per_batch))
     if is_folder(spark, path):
-        return reader.option("recursiveFileLookup", True).parquet(path)
+        return reader.parquet(path)
     return reader.option("pathGlobFilter", "bronze_checkouts_raw.parquet").parquet(source_dir)
 
 
-def _fact_path(root: str) -> str:
-    return f"{root}/fact"
-
-
-def _read_fact(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(build.FACT_SCHEMA).parquet(_fact_path(root))
-
-
-def _rewrite_days(spark: SparkSession, df: DataFrame, days: set[str], path: str,
-                  schema: str) -> None:
-    """Replace the given day partitions of a derived table with ``df``'s rows;
-    a day with no rows is overwritten empty (which withdraws its rows)."""
-    # Day partitions of one batch: a bounded list.
-    present = {r[0] for r in df.select("partition_dt").distinct().collect()}
-    existing = {n.split("=", 1)[1] for n in list_names(spark, path) if n.startswith("partition_dt=")}
-    for day in sorted((days - present) & existing):
-        (spark.createDataFrame([], schema).drop("partition_dt").write.mode("overwrite")
-         .parquet(f"{path}/partition_dt={day}"))
-    df.hint("rebalance", "partition_dt").write.mode("overwrite").partitionBy("partition_dt").parquet(path)
-
-
 def _run(spark: SparkSession, stream: DataFrame, on_batch, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", checkpoint)
@@ -77,27 +55,41 @@ def _run(spark: SparkSession, stream: DataFrame, on_batch, checkpoint: str) -> N
 
 
 def maintain_fact(spark: SparkSession, source_dir: str, root: str, after_merge=None) -> None:
-    """Run the stream until all available raw rows are merged into the fact."""
+    """Run the stream until all available raw rows are merged into the fact.
+
+    The merge, its batch number and the days it rewrote are one commit.  A batch that
+    is replayed after a stop is not merged again, but ``after_merge(days, batch_id)``
+    runs for the same days as before.
+    """
     apply_job_settings(spark)
+    fact = build.fact_table(spark, root)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = build.merge_into_fact(batch.sparkSession, batch, root, _fact_path(root))
-        if after_merge is not None and touched:
-            after_merge(batch.sparkSession, touched)
-
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        _run(spark, raw_event_stream(spark, source_dir), on_batch, f"{root}/_checkpoint")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        notes = fact.notes()
+        if notes.get("batch", -1) >= batch_id:
+            touched = notes["touched"]
+        else:
+            (staging.quarantine_invalid_events(batch).write.mode("overwrite")
+             .parquet(f"{root}/quarantine/batch={batch_id}"))
+            incoming = (session_plans.latest_per_session(staging.stage_checkouts(batch))
+                        .select(*build.FACT_COLUMNS).persist())
+            try:
+                # Arrival days of one batch: a bounded list.
+                days = {r[0] for r in incoming.select("partition_dt").distinct().collect()}
+                touched = build.merge_into_fact(fact, incoming, days, batch=batch_id)
+            finally:
+                incoming.unpersist()
+        if after_merge is not None:
+            after_merge(touched, batch_id)
+
+    _run(spark, raw_event_stream(spark, source_dir), on_batch, f"{root}/_checkpoint")
 
 
 def stream_fact_sessions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The session fact maintained from the raw event stream."""
     root = root or run_folder(spark, "stream_fact_sessions")
     maintain_fact(spark, source_dir, root)
-    return _read_fact(spark, root).select(*session_plans.FACT_SESSION_COLUMNS)
+    return build.fact_table(spark, root).read().select(*session_plans.FACT_SESSION_COLUMNS)
 
 
 def stream_branch_daily(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -105,58 +97,48 @@ def stream_branch_daily(spark: SparkSession, source_dir: str, root: str | None =
     from the merged fact, so a replaced session moves to its new day."""
     root = root or run_folder(spark, "stream_branch_daily")
     branches = read_inputs(spark, source_dir).branches
-    path = f"{root}/branch_daily"
+    table = DayTable(spark, f"{root}/branch_daily", DAILY_SCHEMA)
 
-    def refresh(session: SparkSession, days: set[str]) -> None:
-        fact = _read_fact(session, root).filter(F.col("partition_dt").isin(sorted(days)))
+    def refresh(days: list[str], batch_id: int) -> None:
+        fact = build.fact_table(spark, root).read(days)
         daily = reports.branch_daily_report(fact, branches)
-        _rewrite_days(session, daily.select(*[c.split(" ")[0] for c in DAILY_SCHEMA.split(", ")]),
-                      days, path, DAILY_SCHEMA)
+        table.replace(daily.select(*[c.split(" ")[0] for c in DAILY_SCHEMA.split(", ")]), days)
 
     maintain_fact(spark, source_dir, root, refresh)
-    return (spark.read.schema(DAILY_SCHEMA).parquet(path)
-            .select("partition_dt", "branch_name", "parish", "county", "total_sessions",
-                    "total_minutes_read", "avg_minutes_per_session", "unique_readers",
-                    "auto_checkout_sessions"))
+    return table.read().select("partition_dt", "branch_name", "parish", "county", "total_sessions",
+                               "total_minutes_read", "avg_minutes_per_session", "unique_readers",
+                               "auto_checkout_sessions")
 
 
 def stream_concentration_flags(spark: SparkSession, source_dir: str,
                                root: str | None = None) -> DataFrame:
     """Concentration flags kept current from the stream.  For every touched
-    day the flags are recomputed; the differences are appended to a change
-    log as ``added`` or ``withdrawn`` rows, and the current flags replace
-    that day's partition."""
+    day the flags are recomputed; the differences go to the batch's part of a change
+    log as ``added`` or ``withdrawn`` rows, and the current flags replace that day's.
+    A replayed batch whose flags are already in place changes nothing."""
     root = root or run_folder(spark, "stream_concentration_flags")
     branches = read_inputs(spark, source_dir).branches
-    path = f"{root}/concentration_flags"
-    changes = f"{root}/concentration_changes"
+    table = DayTable(spark, f"{root}/concentration_flags", FLAG_SCHEMA)
     cols = [c.split(" ")[0] for c in FLAG_SCHEMA.split(", ")]
+    key = [*cols[:2], "top_child_id", "top_child_sessions"]
+
+    def missing_in(rows: DataFrame, others: DataFrame, change: str) -> DataFrame:
+        same = [rows[k].eqNullSafe(others[k]) for k in key]
+        return rows.join(others, same, "left_anti").withColumn("change", F.lit(change))
 
-    def refresh(session: SparkSession, days: set[str]) -> None:
-        fact = _read_fact(session, root).filter(F.col("partition_dt").isin(sorted(days)))
+    def refresh(days: list[str], batch_id: int) -> None:
+        if table.notes().get("batch", -1) >= batch_id:
+            return
+        fact = build.fact_table(spark, root).read(days)
         daily = anomalies.branch_day_counts(fact, branches)
         current = anomalies.detect_concentration(fact, daily).select(*cols)
-        # Stage the new flags: the old ones are read from the path rewritten below.
-        staged = f"{root}/_staged_flags/{uuid.uuid4().hex}"
-        current.write.mode("errorifexists").parquet(staged)
-        current = session.read.schema(FLAG_SCHEMA).parquet(staged)
-        if list_names(session, path):
-            before = (session.read.schema(FLAG_SCHEMA).parquet(path)
-                      .filter(F.col("partition_dt").isin(sorted(days))))
-        else:
-            before = session.createDataFrame([], FLAG_SCHEMA)
-        key = ["partition_dt", "branch_id", "top_child_id"]
-        added = current.join(before, [current[k].eqNullSafe(before[k]) for k in key]
-                             + [current["top_child_sessions"] == before["top_child_sessions"]],
-                             "left_anti").withColumn("change", F.lit("added"))
-        withdrawn = before.join(current, [before[k].eqNullSafe(current[k]) for k in key]
-                                + [before["top_child_sessions"] == current["top_child_sessions"]],
-                                "left_anti").withColumn("change", F.lit("withdrawn"))
-        added.unionByName(withdrawn).write.mode("append").parquet(changes)
-        _rewrite_days(session, current, days, path, FLAG_SCHEMA)
+        before = table.read(days)
+        (missing_in(current, before, "added").unionByName(missing_in(before, current, "withdrawn"))
+         .write.mode("overwrite").parquet(f"{root}/concentration_changes/batch={batch_id}"))
+        table.replace(current, days, batch=batch_id)
 
     maintain_fact(spark, source_dir, root, refresh)
-    return spark.read.schema(FLAG_SCHEMA).parquet(path).select(*cols)
+    return table.read().select(*cols)
 
 
 HEALTH_COLUMNS = ["partition_dt", "raw_events", "raw_checkout_events", "raw_checkin_events",
@@ -174,21 +156,18 @@ def stream_bronze_health(spark: SparkSession, source_dir: str, root: str | None
     """
     apply_job_settings(spark)
     root = root or run_folder(spark, "stream_bronze_health")
-    path = f"{root}/bronze_health"
+    schema = ", ".join(f"{c} bigint" for c in HEALTH_COLUMNS[1:]) + ", partition_dt string"
+    table = DayTable(spark, f"{root}/bronze_health", schema)
     counts = reports.bronze_health_counts(raw_event_stream(spark, source_dir))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.hint("rebalance", "partition_dt").write.mode("overwrite").partitionBy("partition_dt")
-         .parquet(path))
-
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        query = (counts.writeStream.outputMode("update").foreachBatch(on_batch)
-                 .option("checkpointLocation", f"{root}/_checkpoint")
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    schema = ", ".join(f"{c} bigint" for c in HEALTH_COLUMNS[1:]) + ", partition_dt string"
-    return spark.read.schema(schema).parquet(path).select(*HEALTH_COLUMNS)
+        rows = batch.persist()
+        # Arrival days of one batch: a bounded list.
+        table.replace(rows, {r[0] for r in rows.select("partition_dt").collect()})
+        rows.unpersist()
+
+    query = (counts.writeStream.outputMode("update").foreachBatch(on_batch)
+             .option("checkpointLocation", f"{root}/_checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return table.read().select(*HEALTH_COLUMNS)

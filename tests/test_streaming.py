@@ -3,10 +3,12 @@ corrections, and withdrawn flags."""
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import branches_df, children_df, event, events_df, honorees_df
-from shelfwatch.plans import anomalies, sessions
+from shelfwatch.functions import parsing
+from shelfwatch.plans import anomalies, build, sessions
 from shelfwatch.session import shared_dir
 from shelfwatch.sources.readers import read_inputs
 from shelfwatch.streaming import jobs as stream_jobs
@@ -95,3 +97,50 @@ def test_bronze_health_stream_counts_each_delivery_once(spark):
     _deliver(spark, folder, [_day(3)])
     rows = stream_jobs.stream_bronze_health(spark, folder, root).collect()
     assert [(r.partition_dt, r.raw_events) for r in rows] == [("2024-03-01", 3)]
+
+
+def test_fact_stream_reads_day_folders(spark):
+    folder = _source(spark)
+    # Made-up deliveries in one folder for each arrival day.
+    events_df(spark, [_day(1), _day(2, "2024-03-02")]).write.partitionBy("dt").parquet(
+        f"{folder}/bronze_checkouts_raw.parquet")
+    root = f"{shared_dir(spark)}/tests/stream_root/{uuid.uuid4().hex}"
+    rows = stream_jobs.stream_fact_sessions(spark, folder, root).collect()
+    assert sorted(r.partition_dt for r in rows) == ["2024-03-01", "2024-03-02"]
+
+
+def test_report_is_complete_after_a_stop_between_merge_and_refresh(spark, monkeypatch):
+    folder = _source(spark)
+    root = f"{shared_dir(spark)}/tests/stream_root/{uuid.uuid4().hex}"
+    _deliver(spark, folder, [_day(1), _day(3)])
+    stream_jobs.stream_branch_daily(spark, folder, root)
+    fix = event(event_id="e1b", session_id="s1", child_id="a", branch_id="b1",
+                checked_in_at="2024-03-01T10:00:01Z", checked_out_at="2024-03-01T11:00:00Z",
+                dt="2024-03-04")
+    _deliver(spark, folder, [fix])
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(stream_jobs.reports, "branch_daily_report", stop)
+        with pytest.raises(Exception, match="stopped for the test"):
+            stream_jobs.stream_branch_daily(spark, folder, root)
+    rows = {r.partition_dt: r.total_sessions
+            for r in stream_jobs.stream_branch_daily(spark, folder, root).collect()}
+    assert rows == {"2024-03-01": 1, "2024-03-04": 1}
+
+
+def test_upsert_applies_a_day_that_lands_late(spark):
+    folder = f"{shared_dir(spark)}/tests/upsert/{uuid.uuid4().hex}"
+    later, earlier = _day(2, "2024-03-02"), _day(1)
+    build.upsert_fact_sessions(spark, events_df(spark, [later]), folder)
+    rows = build.upsert_fact_sessions(spark, events_df(spark, [later, earlier]), folder).collect()
+    assert sorted(r.session_id for r in rows) == ["s1", "s2"]
+
+
+def test_values_with_a_final_newline_do_not_parse(spark):
+    row = spark.range(1).select(
+        parsing.parse_int_strict(F.lit("20\n")).alias("n"), parsing.parse_date_strict(F.lit("2015-01-01\n")).alias("d"),
+        parsing.parse_iso_wallclock(F.lit("2024-03-01T10:00:00Z\n")).alias("t")).first()
+    assert row.n is None and row.d is None and row.t is None

@@ -167,12 +167,12 @@ def test_upsert_resumes_after_a_stop(spark, data_dir):
     events = read_inputs(spark, source).events
     folder = _folder(spark, "upsert")
     first_half = events.filter(F.col("dt") <= "2025-09-30")
-    build.upsert_fact_sessions(spark, first_half, folder, days_per_merge=31)
-    done = build.upsert_fact_sessions(spark, events, folder, days_per_merge=31)
+    build.upsert_fact_sessions(spark, first_half, folder)
+    done = build.upsert_fact_sessions(spark, events, folder)
     expected = sessions.fact_sessions(events)
     assert done.count() == expected.count()
     assert done.exceptAll(expected).count() == 0 and expected.exceptAll(done).count() == 0
-    again = build.upsert_fact_sessions(spark, events, folder, days_per_merge=31)
+    again = build.upsert_fact_sessions(spark, events, folder)
     assert again.exceptAll(expected).count() == 0
 
 
@@ -182,7 +182,7 @@ def test_upsert_moves_a_replaced_session_out_of_an_emptied_day(spark):
             event(event_id="e2", checked_out_at="2024-03-01T11:00:00Z", dt="2024-03-03"),
             event(event_id="e3", session_id="s2", dt="2024-03-02")]
     raw = events_df(spark, rows)
-    out = build.upsert_fact_sessions(spark, raw, _folder(spark, "upsert_small"), days_per_merge=1)
+    out = build.upsert_fact_sessions(spark, raw, _folder(spark, "upsert_small"))
     got = sorted((r.session_id, r.partition_dt) for r in out.collect())
     assert got == [("s1", "2024-03-03"), ("s2", "2024-03-02")]
 
