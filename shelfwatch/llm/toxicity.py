@@ -155,8 +155,14 @@ class ToxicityModel:
     lexicon: ta.Lexicon | None = None
 
     def describe(self, fragments: list[bytes]) -> np.ndarray:
-        found = features_of(plain_words(fragments, self.characters))
-        return find(self.keys, self.weights, found.ravel(), 0.0).reshape(found.shape).max(axis=1, initial=0.0)
+        words, owner = plain_words(fragments, self.characters), np.arange(len(fragments))
+        # single letters may precede a spaced-out word, so it may start at any letter
+        spaced = [(w[n:], k) for k, w in enumerate(words) if b" " in fragments[k] for n in range(1, len(w) - 3)]
+        found = features_of(words + [w for w, _ in spaced])
+        weights = find(self.keys, self.weights, found.ravel(), 0.0).reshape(found.shape).max(axis=1, initial=0.0)
+        worst = np.zeros(len(fragments))
+        np.maximum.at(worst, np.concatenate([owner, np.array([k for _, k in spaced], int)]), weights)
+        return worst
 
     def score(self, column: pa.Array) -> np.ndarray:
         self.lexicon = self.lexicon or ta.Lexicon(self.describe)
