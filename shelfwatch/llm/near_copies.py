@@ -37,6 +37,8 @@ CHUNK = 256
 BINS = 64
 #: Buckets of the count sketch, as a power of two.
 SKETCH_BITS = 20
+#: Rows of (id, cluster, size) that are small enough to send to every task: about 24 MB.
+BROADCAST_ROWS = 1_000_000
 _PARTS = 16
 
 
@@ -305,6 +307,8 @@ def near_copy_groups(documents: DataFrame, words: int = 5, percent: int = 80, id
     possible = connected_groups(sorted_blocks(dealt).mapInArrow(possible_links(percent), "a long, b long"))
     sizes = possible.groupBy("root").agg(F.count(F.lit(1)).alias("rows"))
     places = possible.withColumnRenamed("node", "id").join(sizes, "root").select("id", "root", "rows")
+    if possible.count() <= BROADCAST_ROWS:  # else the texts are shuffled to them
+        places = F.broadcast(places)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
