@@ -156,11 +156,9 @@ def drop_repeated_lines(documents: DataFrame, least_words: int = 8, id_column: s
     # a line closed up over its gap proves something only against a whole line
     lower = F.when(F.col("kind") == LEFT_OUT, F.col("shorter")).otherwise(F.col("first"))
     near = keys.join(earliest, "key").filter(lower < place).select("id", "number").distinct()
-    near_lines = heads.join(near, ["id", "number"]).select("line", F.lit(True).alias("near"))
-    gone = (
-        lines.select("id", "number", "line").join(distinct.filter("uses > 1").select("line", "first"), "line", "left").join(near_lines, "line", "left")
-        .filter(F.col("near") | (F.col("first") < place)).groupBy("id").agg(F.collect_set("number").alias("numbers"))
-    )
+    # near-copies are found among first places alone: later places of a line go as its repeats
+    repeats = lines.select("id", "number", "line").join(distinct.filter("uses > 1").select("line", "first"), "line").filter(F.col("first") < place)
+    gone = repeats.select("id", "number").unionByName(near).groupBy("id").agg(F.collect_set("number").alias("numbers"))
     marked = rows.join(gone, "id", "left")
     cleaned = marked.mapInArrow(drop_numbered, marked.schema)
     columns = [F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in documents.columns if c != "removed_lines"]
