@@ -157,7 +157,9 @@ def drop_repeated_lines(documents: DataFrame, least_words: int = 8, id_column: s
     lower = F.when(F.col("kind") == LEFT_OUT, F.col("shorter")).otherwise(F.col("first"))
     near = keys.join(earliest, "key").filter(lower < place).select("id", "number").distinct()
     # near-copies are found among first places alone: later places of a line go as its repeats
-    repeats = lines.select("id", "number", "line").join(distinct.filter("uses > 1").select("line", "first"), "line").filter(F.col("first") < place)
+    # Joined by line and words, though words follow from the line: a join by the line alone would
+    # keep the aggregate's partitions, and adaptive execution could not split a very common line.
+    repeats = lines.select("id", "number", "line", "words").join(distinct.filter("uses > 1").select("line", "words", "first"), ["line", "words"]).filter(F.col("first") < place)
     gone = repeats.select("id", "number").unionByName(near).groupBy("id").agg(F.collect_set("number").alias("numbers"))
     marked = rows.join(gone, "id", "left")
     cleaned = marked.mapInArrow(drop_numbered, marked.schema)
