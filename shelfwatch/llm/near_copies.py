@@ -11,11 +11,13 @@ The grouped prefix join finds them in steps, each a Spark job over all documents
 4. The groups left are expanded into their members. A histogram of each set gives a
    lower bound on the difference of two sets. Members that could be similar by it form
    clusters; the others drop out.
-5. The clusters' whole texts are read again and their sets compared exactly.
+5. The clusters' whole texts are read again and their sets compared exactly: first in
+   chunks that each hold the cluster's first document too, then those not connected with
+   it against all others. So copies of one text are sent once, however many they are.
 
-Links are joined into connected components. A block or cluster larger than CHUNK
-members is dealt out over pairs of chunks, so no task holds more than two chunks at a
-time, and a task returns at most one link for each member rather than all pairs. The order of shingles comes from
+Links are joined into connected components. A block larger than CHUNK members is dealt
+out over pairs of chunks, so no task holds more than two chunks at a time, and a task
+returns at most one link for each member rather than all pairs. The order of shingles comes from
 a count sketch of fixed size over the whole corpus; it decides how much work there is,
 never the result.
 """
@@ -260,6 +262,55 @@ def in_chunks(key: str) -> list[Column]:
     return [met.alias("place")]
 
 
+def in_own_chunk() -> Column:
+    """``place`` of a cluster's member: its own chunk. The cluster's first document, ``root``, is in every chunk."""
+    chunks = F.ceil(F.col("rows") / CHUNK).cast("int")
+    own = F.pmod(F.xxhash64("id"), chunks).cast("int")
+    met = F.when(F.col("id") == F.col("root"), F.sequence(F.lit(0), chunks - 1)).otherwise(F.array(own))
+    return F.explode(F.transform(met, lambda c: F.struct(F.xxhash64("root", c).alias("block"), F.lit(2).alias("side")))).alias("place")
+
+
+def not_settled(places: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of clusters of several chunks in which some (``rest``) are not yet connected with the first document."""
+    found = links.select(F.col("node").alias("id"), F.col("root").alias("nearest"))
+    members = places.filter(F.col("rows") > CHUNK).join(found, "id", "left").withColumn("settled", F.coalesce("nearest", "id") == F.col("root"))
+    rest = members.groupBy("root").agg(F.count_if(~F.col("settled")).alias("rest")).filter("rest > 0")
+    return members.join(rest, "root").select("id", "root", "rows", "rest", "settled")
+
+
+def against_the_rest() -> Column:
+    """``place`` of a member where those not settled meet each other and the settled ones.
+    Settled members need not meet: they are connected already."""
+    loose, firm = (F.ceil(n / CHUNK).cast("int") for n in (F.col("rest"), F.col("rows") - F.col("rest")))
+    own = F.pmod(F.xxhash64("id"), F.when(F.col("settled"), firm).otherwise(loose)).cast("int")
+
+    def place(kind: int, a: Column, b: Column, side: Column) -> Column:
+        return F.struct(F.xxhash64("root", F.lit(kind), a, b).alias("block"), side.cast("int").alias("side"))
+
+    to_loose = F.transform(F.sequence(F.lit(0), loose - 1), lambda c: place(1, c, own, F.lit(1)))
+    to_firm = F.transform(F.sequence(F.lit(0), firm - 1), lambda c: place(1, own, c, F.lit(0)))
+    each_other = F.transform(F.sequence(F.lit(0), loose - 1), lambda c: place(
+        0, F.least(own, c), F.greatest(own, c), F.when(own == c, 2).when(own < c, 0).otherwise(1)
+    ))
+    return F.explode(F.when(F.col("settled"), to_loose).otherwise(F.concat(to_firm, each_other))).alias("place")
+
+
+def sets_at(texts: DataFrame, places: DataFrame, words: int) -> DataFrame:
+    """The rows of ``places`` with the shingle set of their text."""
+    columns = places.columns
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in ta.sliced(batch, "text"):
+                hashes, rows = sets_of(part.column("text"), words)
+                at = np.searchsorted(rows, np.arange(len(part) + 1))
+                own = pa.array([hashes[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), own], [*columns, "shingles"])
+
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in places.schema)
+    return texts.join(places, "id").select("text", *columns).mapInArrow(read, f"{kinds}, shingles binary")
+
+
 def sorted_blocks(rows: DataFrame) -> DataFrame:
     placed = rows.select("place.block", "place.side", *[c for c in rows.columns if c != "place"])
     return placed.repartition("block").sortWithinPartitions("block")
@@ -307,19 +358,14 @@ def near_copy_groups(documents: DataFrame, words: int = 5, percent: int = 80, id
     possible = connected_groups(sorted_blocks(dealt).mapInArrow(possible_links(percent), "a long, b long"))
     sizes = possible.groupBy("root").agg(F.count(F.lit(1)).alias("rows"))
     places = possible.withColumnRenamed("node", "id").join(sizes, "root").select("id", "root", "rows")
-    if possible.count() <= BROADCAST_ROWS:  # else the texts are shuffled to them
-        places = F.broadcast(places)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in ta.sliced(batch, "text"):
-                hashes, rows = sets_of(part.column("text"), words)
-                at = np.searchsorted(rows, np.arange(len(part) + 1))
-                own = pa.array([hashes[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("root"), part.column("rows"), own], ["id", "root", "rows", "shingles"])
-
-    sets = texts.join(places, "id").mapInArrow(read, "id long, root long, rows long, shingles binary").select(*in_chunks("root"), "id", "shingles")
-    links = sorted_blocks(sets).mapInArrow(exact_links(percent), "a long, b long")
-    roots = connected_groups(links)
-    found = profiles.select("id", "size", "key_a", "key_b").join(classes, ["size", "key_a", "key_b"], "left").join(roots, F.col("class_id") == F.col("node"), "left")
+    few = possible.count() <= BROADCAST_ROWS  # else the texts are shuffled to them
+    places = F.broadcast(places) if few else places
+    within = sets_at(texts, places, words).select(in_own_chunk(), "id", "shingles")
+    links = connected_groups(sorted_blocks(within).mapInArrow(exact_links(percent), "a long, b long"))
+    open_places = not_settled(places, links)
+    if not open_places.isEmpty():
+        across = sets_at(texts, F.broadcast(open_places) if few else open_places, words).select(against_the_rest(), "id", "shingles")
+        more = sorted_blocks(across).mapInArrow(exact_links(percent), "a long, b long")
+        links = connected_groups(links.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
+    found = profiles.select("id", "size", "key_a", "key_b").join(classes, ["size", "key_a", "key_b"], "left").join(links, F.col("class_id") == F.col("node"), "left")
     return found.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("root", "class_id", "id").alias("component_id"))
