@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from builders import event, events_df
 from shelfwatch.functions import plain_decimal, round_half_up
 from shelfwatch.operators import checks
-from shelfwatch.plans.quality import source_freshness
+from shelfwatch.plans.quality import (check_checkout_after_checkin, check_no_blank_titles,
+                                      source_freshness)
 
 
 # 23/40 scaled by 100 lands just below 57.5 in binary, so the rule rounds it
@@ -51,3 +52,20 @@ def test_checks_find_planted_defects_and_pass_clean_input(spark):
     assert [(r.f, r.rows) for r in bad] == [("spike", 2)]
     ranks = spark.createDataFrame([("p", 1), ("p", 1), ("q", 1), ("q", 2)], "g string, r int")
     assert [r.g for r in checks.check_single_winner(ranks, ["g"], "r").collect()] == ["p"]
+
+
+def test_checkout_before_checkin_is_found(spark):
+    sessions = spark.sql("""
+        select * from values
+            ('early', timestamp_ntz'2024-03-01 10:00:00', timestamp_ntz'2024-03-01 09:59:59'),
+            ('same', timestamp_ntz'2024-03-01 10:00:00', timestamp_ntz'2024-03-01 10:00:00'),
+            ('later', timestamp_ntz'2024-03-01 10:00:00', timestamp_ntz'2024-03-01 10:30:00'),
+            ('open', timestamp_ntz'2024-03-01 10:00:00', null)
+        as t(session_id, checked_in_at, checked_out_at)""")
+    assert [r.session_id for r in check_checkout_after_checkin(sessions).collect()] == ["early"]
+
+
+def test_blank_titles_are_found(spark):
+    books = spark.createDataFrame([("k1", ""), ("k2", " \t"), ("k3", "Matilda"), ("k4", None)],
+                                  "book_key string, book_title string")
+    assert sorted(r.book_key for r in check_no_blank_titles(books).collect()) == ["k1", "k2"]
