@@ -8,9 +8,9 @@ The grouped prefix join finds them in steps, each a Spark job over all documents
 3. Classes with the same prefix and size form one group, and groups that share a prefix
    shingle meet in a block. Blocks with equal members are merged; pairs of groups whose
    sizes differ too much drop out.
-4. The groups left are expanded into their members. A histogram of each set gives a
-   lower bound on the difference of two sets. Members that could be similar by it form
-   clusters; the others drop out.
+4. The groups left are expanded into their members. A histogram of each set, finer for
+   larger sets, gives a lower bound on the difference of two sets. Members that could be
+   similar by it form clusters; the others drop out.
 5. The clusters' whole texts are read again and their sets compared exactly.
 
 Links are joined into connected components. A block or cluster larger than CHUNK
@@ -34,7 +34,10 @@ from . import text_arrays as ta
 from .linked_groups import connected_groups
 
 CHUNK = 256
+#: Least bins of a histogram, and most shingles for each bin: with more, the histograms of
+#: unrelated long texts are too much alike to tell them apart.
 BINS = 64
+BIN_SIZE = 8
 #: Buckets of the count sketch, as a power of two.
 SKETCH_BITS = 20
 #: Rows of (id, cluster, size) that are small enough to send to every task: about 24 MB.
@@ -116,8 +119,7 @@ def profiles_of(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 hashes, rows = sets_of(part.column("text"), words)
                 size = np.bincount(rows, minlength=count)
                 key_a, key_b = row_sums(ta.mix(hashes + np.uint64(1)), size), row_sums(ta.mix(hashes ^ np.uint64(0x5555555555555555)), size)
-                bins = np.bincount(rows * BINS + (hashes % np.uint64(BINS)).astype(np.int64), minlength=count * BINS)
-                bins = np.minimum(bins, 65535).astype("<u2").reshape(count, BINS)
+                bins = histograms(hashes, rows, size)
                 common = order.value[(hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
                 turn = by_row(common)
                 turn = turn[by_row(rows[turn])]
@@ -128,13 +130,32 @@ def profiles_of(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 prefix_key = row_sums(ta.mix(prefix + np.uint64(9)), length)
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]).astype(np.int32)), pa.array(prefix.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(size), *(pa.array(x.view(np.int64)) for x in (key_a, key_b, prefix_key)), lists, pa.array([x.tobytes() for x in bins], pa.binary())],
+                    [part.column("id"), pa.array(size), *(pa.array(x.view(np.int64)) for x in (key_a, key_b, prefix_key)), lists, bins],
                     ["id", "size", "key_a", "key_b", "prefix_key", "prefix", "histogram"],
                 )
 
     return texts.mapInArrow(profile, "id long, size long, key_a long, key_b long, prefix_key long, prefix array<long>, histogram binary")
 
 
+def histograms(hashes: np.ndarray, rows: np.ndarray, size: np.ndarray) -> pa.Array:
+    """How many shingles of each set fall into each bin (255 at most). The number of bins is a
+    power of two, so a finer histogram folds into a coarser one."""
+    width = 1 << np.ceil(np.log2(np.maximum(size / BIN_SIZE, BINS))).astype(np.int64)
+    ends = np.cumsum(width)
+    bins = np.bincount((ends - width)[rows] + (hashes & (width[rows] - 1).astype(np.uint64)).astype(np.int64), minlength=int(width.sum()))
+    bins = np.minimum(bins, 255).astype(np.uint8)
+    return pa.array([bins[b - w:b].tobytes() for b, w in zip(ends, width, strict=True)], pa.binary())
+
+
+def folded(histograms: np.ndarray, width: np.ndarray, rows: np.ndarray, level: int) -> np.ndarray:
+    """The histograms of some rows, none coarser than ``level`` bins, brought to that many."""
+    bins = np.empty((len(rows), level), np.int32)
+    for own in np.unique(width[rows]):
+        at = np.flatnonzero(width[rows] == own)
+        bins[at] = np.frombuffer(b"".join(histograms[rows[at]]), np.uint8).reshape(len(at), own // level, level).sum(axis=1)
+    return bins
+
+
 def row_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Sums (modulo 2**64) of consecutive runs of the given sizes."""
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
@@ -164,7 +185,14 @@ def possible_links(percent: int):
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_blocks(batches):
             ids, block, size, side = (table.column(n).to_numpy() for n in ("id", "block", "size", "side"))
-            bins = np.frombuffer(b"".join(table.column("histogram").to_pylist()), "<u2").reshape(-1, BINS).astype(np.int32)
+            bins = np.array(table.column("histogram").to_pylist(), object)
+            width = np.array([len(x) for x in bins])
+            levels = []
+            for level in np.unique([BINS, *width]):
+                rows = np.flatnonzero(width >= level)
+                at = np.zeros(len(width), np.int64)
+                at[rows] = np.arange(len(rows))
+                levels.append((level, at, folded(bins, width, rows, level)))
             pairs, ahead = [np.zeros((2, 0), np.int64)], 1
             while ahead < len(block):
                 a = np.flatnonzero(block[ahead:] == block[:-ahead])
@@ -172,10 +200,16 @@ def possible_links(percent: int):
                     break
                 a = a[may_meet(side[a], side[a + ahead])]
                 b = a + ahead
-                # |A union B| >= (|A| + |B| + least difference) / 2, and the rest is shared
-                total, apart = size[a] + size[b], np.abs(bins[a] - bins[b]).sum(axis=1)
-                near = 100 * (total - apart) >= percent * (total + apart)
-                pairs.append(np.stack([a[near], b[near]]))
+                for level, at, folds in levels:
+                    finest = np.minimum(width[a], width[b])
+                    near = finest < level
+                    for own in np.array_split(np.flatnonzero(~near), (len(a) * level >> 22) + 1):
+                        # |A union B| >= (|A| + |B| + least difference) / 2, and the rest is shared
+                        total = size[a[own]] + size[b[own]]
+                        apart = np.abs(folds[at[a[own]]] - folds[at[b[own]]]).sum(axis=1)
+                        near[own] = 100 * (total - apart) >= percent * (total + apart)
+                    a, b = a[near], b[near]
+                pairs.append(np.stack([a, b]))
                 ahead += 1
             a, b = np.concatenate(pairs, axis=1)
             root, before = np.arange(len(ids)), None
