@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; the arrays derived from a slice take about 40 times as much.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 #: Distinct words a task remembers before it starts over.
 LEXICON_WORDS = 1_500_000
 
