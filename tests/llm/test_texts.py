@@ -5,6 +5,8 @@ All texts here are made up for the tests."""
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfwatch.llm import language_id, line_quality, near_copies, packing, repeated_lines, source_mixing, token_counts, toxicity
@@ -87,6 +89,23 @@ def test_near_copies_equal_brute_force(spark, prose, monkeypatch):
     assert near_copies.near_copy_groups(frame(spark, [])).count() == 0
 
 
+def test_histograms_part_long_texts_but_no_near_copies():
+    random_sets = np.random.default_rng(5)
+    sets, kin = [], []
+    for size in [40, 500, 520, 1000, 2050, 4100, 9000, 20_000]:
+        base = random_sets.integers(0, 2**64, size, dtype=np.uint64)
+        fewer = base[: -(-size * 8 // 10)]  # just 80 % alike; some such pairs differ in their number of bins
+        for own in (base, fewer):
+            sets.append(own)
+            kin.append(len(sets) - 1 - (own is fewer))
+    size = np.array([len(s) for s in sets])
+    bins = near_copies.histograms(np.concatenate(sets), np.repeat(np.arange(len(sets)), size), size)
+    same = np.zeros(len(sets), np.int64)
+    block = pa.RecordBatch.from_arrays([pa.array(x) for x in (same, same + 2, np.arange(len(sets)), size)] + [bins], ["block", "side", "id", "size", "histogram"])
+    links = [r for b in near_copies.possible_links(80)(iter([block])) for r in b.to_pylist()]
+    assert {r["a"]: r["b"] for r in links} == {a: b for a, b in enumerate(kin) if a != b}
+
+
 def test_repeated_lines_go_up_to_one_word(spark):
     line = "one two three four five six seven eight nine ten"
     texts = [line, f"new words here\n{line.upper()}", line.replace("five", "5"), line.replace("two ", ""), f"{line} more", line.replace("five", "5").replace("six", "6"), "short line\nshort line", None, ""]
