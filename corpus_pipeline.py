@@ -32,7 +32,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Texts without lines seen earlier; documents of which nothing else is left go."""
     ship_library(spark)
     cleaned = repeated_lines.drop_repeated_lines(docs)
-    left = cleaned.filter((F.col("removed_lines") == 0) | (F.trim("text") != ""))
+    left = cleaned.filter((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -11,9 +11,10 @@ or left out, by deletion neighbourhoods:
    equal another whole line differ by an added word. So equal keys prove the bound, and
    each group of equal keys needs only its earliest line.
 
-A line goes if an earlier line lies within the bound. Lines under ``least_words`` words
-say too little to be copies and stay. Groups of any size are handled by aggregates; no
-pairs are formed.
+A line goes if an earlier line lies within the bound. Exact repeats go at any length.
+Lines under ``least_words`` words say too little for one changed word to be a copy, so
+steps 2 and 3 leave them out. Blank lines part paragraphs and stay. Groups of any size
+are handled by aggregates; no pairs are formed.
 """
 
 from __future__ import annotations
@@ -63,19 +64,22 @@ def _whole(sums: np.ndarray, inverse: np.ndarray, a: np.ndarray, b: np.ndarray)
 
 
 def describe_lines(least_words: int):
-    """Each line's place, hash and the four keys of its halves."""
+    """Each line's place, hash and, from ``least_words`` words on, the four keys of its halves."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in ta.sliced(batch, "text"):
-                words, row, number, a, b = lines_in(part.column("text"), least_words)
+                words, row, number, a, b = lines_in(part.column("text"), 1)
                 sums, _, inverse = word_sums(ta.span_hashes(words.data, words.starts, words.ends, lower=True))
                 n, halves = b - a, []
-                for size in (n, n - 1):  # as the shorter line of a pair, and as the longer
+                long = n >= least_words
+                start, end = a[long], b[long]
+                for size in (n[long], n[long] - 1):  # as the shorter line of a pair, and as the longer
                     middle = size // 2
-                    halves.append(_hash(1, size, _whole(sums, inverse, a, a + middle)))
-                    halves.append(_hash(2, size, _whole(sums, inverse, b - (size - middle), b)))
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, 4 * len(a) + 1, 4, dtype=np.int32)), pa.array(np.stack(halves, axis=1).ravel().view(np.int64)))
+                    halves.append(_hash(1, size, _whole(sums, inverse, start, start + middle)))
+                    halves.append(_hash(2, size, _whole(sums, inverse, end - (size - middle), end)))
+                offsets = np.concatenate([[0], np.cumsum(4 * long)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.stack(halves, axis=1).ravel().view(np.int64)))
                 line = _hash(n, _whole(sums, inverse, a, b)).view(np.int64)
                 yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(row)), pa.array(number), pa.array(line), pa.array(n), lists], ["id", "number", "line", "words", "halves"])
 
@@ -132,8 +136,8 @@ def drop_repeated_lines(documents: DataFrame, least_words: int = 8, id_column: s
     """The documents without lines that repeat an earlier one, and ``removed_lines``.
 
     Earlier means a smaller id, or the same document further up. All rows and columns
-    stay; a text may end up empty. NULL texts, empty texts and short lines are left as
-    they are. A-Z count as a-z and runs of white space as one. Ids are whole numbers;
+    stay; a text may end up empty. NULL texts, empty texts and blank lines are left as
+    they are; lines under ``least_words`` words go only as exact repeats. A-Z count as a-z and runs of white space as one. Ids are whole numbers;
     rows with a repeated id are taken for one document and lose the same line numbers. A
     column named ``removed_lines`` is replaced.
     """

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from shelfwatch.llm import language_id, line_quality, near_copies, packing, repeated_lines, source_mixing, token_counts, toxicity
 
 SCHEMA = "doc_id long, text string, token_ids int, lang string"
@@ -110,11 +111,20 @@ def test_repeated_lines_go_up_to_one_word(spark):
     line = "one two three four five six seven eight nine ten"
     texts = [line, f"new words here\n{line.upper()}", line.replace("five", "5"), line.replace("two ", ""), f"{line} more", line.replace("five", "5").replace("six", "6"), "short line\nshort line", None, ""]
     rows = {r.doc_id: r for r in repeated_lines.drop_repeated_lines(frame(spark, texts)).collect()}
-    assert [rows[k].removed_lines for k in range(len(texts))] == [0, 1, 1, 1, 1, 1, 0, 0, 0]
-    assert rows[1].text == "new words here" and rows[6].text == texts[6] and rows[7].text is None
+    assert [rows[k].removed_lines for k in range(len(texts))] == [0, 1, 1, 1, 1, 1, 1, 0, 0]
+    assert rows[1].text == "new words here" and rows[6].text == "short line" and rows[7].text is None
     assert repeated_lines.drop_repeated_lines(frame(spark, [])).count() == 0
 
 
+def test_short_lines_go_as_exact_repeats_only(spark):
+    texts = ["one\n\ntwo words\n\n日本語の文", "One\n\ntwo  words\n\n日本語の文", "two other words\n\none", "\n\n"]
+    rows = {r.doc_id: r for r in repeated_lines.drop_repeated_lines(frame(spark, texts)).collect()}
+    assert [rows[k].text for k in range(4)] == [texts[0], "\n", "two other words\n", "\n\n"]
+    docs = frame(spark, texts).selectExpr("doc_id", "text", "length(text) n_chars")
+    left = corpus_pipeline.remove_repeated_lines(spark, docs, "").collect()
+    assert {r.doc_id for r in left} == {0, 2, 3}  # of the copy only blank lines were left
+
+
 def test_mixing_moves_a_shortage_to_siblings_first(spark):
     # leaves x/1 (small), x/2 and y/3: what x/1 can't use goes to x/2, not to y
     rows = [(k, "t" * 400, 0, "x1" if k < 2 else "x2" if k < 42 else "y3") for k in range(82)]
