@@ -1,12 +1,16 @@
 """Packing of tokenized documents into training windows of several sizes.
 
-Windows come in tiers: the longest (4096 tokens by default) and the powers of two
-below it. A document gives as many full windows as it fills. What is left of it is
-routed to the tier it needs. Long windows are opened with the longest remainders;
-their gaps are filled with the largest remainders of the shorter tiers that fit, and
-only where nothing fits is one cut to close the gap. The last window of a partition,
-which nothing can fill, is cut into windows of the shorter tiers, so no token is
-padding. Windows of similar attention cost are then dealt out over step groups.
+Windows come in tiers: the longest (4096 tokens by default) and its halves down to 256.
+A document gives as many full windows as it fills. What is left of it is routed to the
+shortest tier that holds it. Tiers are packed from the longest down: a window is opened
+with the longest remainder of its tier, its gap is filled with the largest remainders of
+this and the shorter tiers that fit, and only where nothing fits is one cut to close the
+gap. What is left at the end of a partition is cut into windows of powers of two, so no
+token is padding.
+
+Windows are then dealt out over step groups, so that groups have about equal numbers of
+tokens and equal attention costs. That takes the costs of all windows of a partition, so
+a task keeps its windows in a temporary file until the last one is packed.
 
 Packing works inside a partition, on a bounded run of texts at a time, and carries
 less than one window over to the next run. Nothing is shuffled and no task needs more
@@ -15,6 +19,7 @@ memory than one run; a hot source or a group of copies changes nothing.
 
 from __future__ import annotations
 
+import tempfile
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,7 +34,9 @@ from . import text_arrays as ta
 from .token_counts import load_tokenizer, read_definition
 
 WINDOW = 4096
-#: Full windows in one step group.
+#: Windows of the shortest tier have at least so many tokens.
+SHORTEST = 256
+#: Longest windows that have as many tokens as one step group.
 GROUP_WINDOWS = 32
 
 
@@ -48,7 +55,7 @@ class Piece:
 
 
 def fill_windows(pieces: list[Piece], window: int) -> tuple[list[list[Piece]], list[Piece]]:
-    """Windows filled to the last token, and the pieces (under one window) left over."""
+    """Windows of all tiers, filled to the last token, and the pieces (under one window in all) left over."""
     full: list[list[Piece]] = []
     rest: list[Piece] = []
     for piece in pieces:
@@ -60,9 +67,16 @@ def fill_windows(pieces: list[Piece], window: int) -> tuple[list[list[Piece]], l
     rest.sort(key=lambda p: len(p.ids))
     sizes = [len(p.ids) for p in rest]
     total = sum(sizes)
-    while total >= window:
-        total -= window
-        content, gap = [rest.pop()], window - sizes.pop()
+    tier = window
+    while sizes:
+        shorter = tier // 2 if tier // 2 >= SHORTEST else 0
+        if sizes[-1] <= shorter:
+            tier = shorter
+            continue
+        if total < tier:
+            break
+        total -= tier
+        content, gap = [rest.pop()], tier - sizes.pop()
         while gap:
             k = bisect_right(sizes, gap) - 1
             if k >= 0:
@@ -81,7 +95,7 @@ def fill_windows(pieces: list[Piece], window: int) -> tuple[list[list[Piece]], l
 
 
 def shorter_windows(pieces: list[Piece], window: int) -> list[list[Piece]]:
-    """Cut what is left into windows of the shorter tiers: one for each binary digit."""
+    """Cut what is left into windows of powers of two: one for each binary digit."""
     out, left = [], pieces[::-1]
     total = sum(len(p.ids) for p in left)
     while total:
@@ -98,14 +112,12 @@ def shorter_windows(pieces: list[Piece], window: int) -> list[list[Piece]]:
     return out
 
 
-def balanced_groups(windows: list[list[Piece]]) -> list[int]:
-    """A step group for each window: costs (squared piece lengths) dealt to and fro."""
-    groups = max(1, len(windows) // GROUP_WINDOWS)
-    out = [0] * len(windows)
-    by_cost = sorted(range(len(windows)), key=lambda k: -sum(len(p.ids) ** 2 for p in windows[k]))
-    for turn, k in enumerate(by_cost):
-        lap, place = divmod(turn, groups)
-        out[k] = place if lap % 2 == 0 else groups - 1 - place
+def balanced_groups(sizes: np.ndarray, costs: np.ndarray, window: int) -> np.ndarray:
+    """A step group for each window: windows by tier and cost, dealt to and fro."""
+    groups = max(1, int(sizes.sum()) // (GROUP_WINDOWS * window))
+    lap, place = np.divmod(np.arange(len(sizes)), groups)
+    out = np.empty(len(sizes), np.int64)
+    out[np.lexsort((-costs, -sizes))] = np.where(lap % 2 == 0, place, groups - 1 - place)
     return out
 
 
@@ -165,34 +177,46 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = WIND
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, left = _token_ids(definition.value), []
-        sequence = group = TaskContext.get().partitionId() << 33
-        kind = None
+        first = TaskContext.get().partitionId() << 33
+        sizes: list[int] = []
+        costs: list[int] = []
 
-        def rows(windows: list[list[Piece]]) -> pa.RecordBatch:
-            nonlocal sequence, group
-            groups, out = balanced_groups(windows), []
-            for content, own in zip(windows, groups, strict=True):
+        def rows(windows: list[list[Piece]], schema: pa.Schema) -> pa.RecordBatch:
+            out = []
+            for content in windows:
                 offset, size = 0, sum(len(p.ids) for p in content)
                 for p in content:
-                    out.append((p.document, p.start, len(p.ids), p.ids.astype("<u4").tobytes(), p.document_tokens, sequence, offset, size, group + own))
+                    out.append((p.document, p.start, len(p.ids), p.ids.astype("<u4").tobytes(), p.document_tokens, first + len(sizes), offset, size))
                     offset += len(p.ids)
-                sequence += 1
-            group += max(groups, default=-1) + 1
-            names = ["id", "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset", "window_tokens", "step_group"]
-            types = [kind, pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 5]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names)
-
-        for batch in batches:
-            kind = batch.schema.field("id").type
-            for part in ta.sliced(batch, "text"):
-                ids, at = lexicon.of(part.column("text"), end_id)
-                pieces = [Piece(d, 0, ids[a:b], int(b - a)) for d, a, b in zip(part.column("id").to_pylist(), at[:-1], at[1:], strict=True)]
-                windows, left = fill_windows(left + pieces, window)
-                left = [Piece(p.document, p.start, p.ids.copy(), p.document_tokens) for p in left]
-                if windows:
-                    yield rows(windows)
-        if left:
-            yield rows(shorter_windows(left, window))
+                sizes.append(size)
+                costs.append(sum(len(p.ids) ** 2 for p in content))
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), schema.types, strict=True)], schema=schema)
+
+        with tempfile.TemporaryFile() as file:
+            writer = None
+            for batch in batches:
+                if writer is None:
+                    names = ["id", "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset", "window_tokens"]
+                    types = [batch.schema.field("id").type, pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 4]
+                    schema = pa.schema(list(zip(names, types, strict=True)))
+                    writer = pa.ipc.new_stream(file, schema)
+                for part in ta.sliced(batch, "text"):
+                    ids, at = lexicon.of(part.column("text"), end_id)
+                    pieces = [Piece(d, 0, ids[a:b], int(b - a)) for d, a, b in zip(part.column("id").to_pylist(), at[:-1], at[1:], strict=True)]
+                    windows, left = fill_windows(left + pieces, window)
+                    left = [Piece(p.document, p.start, p.ids.copy(), p.document_tokens) for p in left]
+                    if windows:
+                        writer.write_batch(rows(windows, schema))
+            if writer is None:
+                return
+            if left:
+                writer.write_batch(rows(shorter_windows(left, window), schema))
+            writer.close()
+            groups = first + balanced_groups(np.array(sizes, np.int64), np.array(costs, np.int64), window)
+            file.seek(0)
+            for batch in pa.ipc.open_stream(file):
+                own = groups[batch.column("sequence_id").to_numpy() - first]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own)], [*batch.schema.names, "step_group"])
 
     packed = source.mapInArrow(
         pack,

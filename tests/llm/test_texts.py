@@ -64,6 +64,26 @@ def test_packed_pieces_give_back_every_document(spark):
         assert at == own[0][2] <= 4096 and at & (at - 1) == 0
 
 
+def test_short_documents_fill_windows_of_their_tier():
+    sizes = [3000] * 4 + [1500] * 40 + [300] * 40 + [9000]
+    pieces = [packing.Piece(k, 0, np.zeros(n, np.uint32), n) for k, n in enumerate(sizes)]
+    windows, left = packing.fill_windows(pieces, 4096)
+    found = [sum(len(p.ids) for p in w) for w in windows]
+    assert sum(found) + sum(len(p.ids) for p in left) == sum(sizes)
+    assert set(found) <= {4096, 2048, 1024, 512, 256} and found.count(2048) > 20
+    assert all(len(w[0].ids) > size // 2 for w, size in zip(windows, found, strict=True) if size > 256)
+
+
+def test_step_groups_cost_the_same_beside_a_very_long_text(spark):
+    texts = ["long " * 600_000] + ["some short words " * 100] * 3000
+    rows = packing.pack_documents(frame(spark, texts).coalesce(1), tokenizer("word_bpe_49k.json")).select("step_group", "length").collect()
+    costs, tokens = {}, {}
+    for r in rows:
+        costs[r.step_group] = costs.get(r.step_group, 0) + r.length**2
+        tokens[r.step_group] = tokens.get(r.step_group, 0) + r.length
+    assert len(costs) > 5 and max(costs.values()) < 1.3 * min(costs.values()) and max(tokens.values()) < 1.1 * min(tokens.values())
+
+
 def shingles(text, n):
     words = (text or "").lower().split()
     return {tuple(words[k : k + n]) for k in range(len(words) - n + 1)} or ({tuple(words)} if words else set())
