@@ -7,7 +7,8 @@ a small beam restores the most likely word under a character model of the whole
 corpus plus the cost of each disguise. Plain words are left alone.
 
 The restored words are scored by their beginnings of four to six characters and as a
-whole: features that labelled toxic documents share and others lack carry weight, with
+whole; in scripts written without spaces, every run of two to four characters is such a
+word. Features that labelled toxic documents share and others lack carry weight, with
 a margin for small counts. A text's score is a calibrated logistic curve over its worst
 word and the sum of its clearly toxic ones.
 """
@@ -38,21 +39,43 @@ LOOKS_LIKE, DROP_SIGN, DROP_REPEAT, DROP_DIGIT, KEEP_SIGN = 0.5, 0.3, 1.0, 8.0,
 _EDGES = re.compile(r"^[^\w@$!|+(*#]+|[^\w]+$|_+$")
 _DISGUISED = re.compile(r"[^\W\d_][\W\d_]+[^\W\d_]|^[\W\d_]+[^\W\d_]|(\w)\1\1")
 _PREFIXES, _KEPT = (4, 5, 6), 16
+#: Characters taken as one word where words are not parted by spaces.
+_RUNS = (2, 3, 4)
 
 
 def fragments_of(column: pa.Array) -> ta.Words:
-    """Words, with three or more single characters in a row taken as one spaced-out word."""
+    """Words, with three or more single characters in a row taken as one spaced-out word,
+    and the short runs of characters in scripts without spaces."""
     words = ta.words_of(column)
     if not len(words.starts):
         return words
-    single = words.ends - words.starts == 1
+    characters = np.concatenate([[0], np.cumsum(words.data & 0xC0 != 0x80)])
+    single = characters[words.ends] - characters[words.starts] == 1
     joins = np.concatenate([[False], single[1:] & single[:-1] & (words.rows[1:] == words.rows[:-1])])
     run = np.cumsum(~joins) - 1
     size = np.bincount(run)
     joins &= size[run] >= 3
     first = np.flatnonzero(~joins)
     last = np.append(first[1:], len(joins)) - 1
-    return ta.Words(words.data, words.offsets, words.starts[first], words.ends[last], words.rows[first])
+    starts, ends, rows = [words.starts[first]], [words.ends[last]], [words.rows[first]]
+    at = unspaced_characters(words.data)
+    for n in _RUNS:
+        begin = at[: max(len(at) - n + 1, 0)]
+        begin = begin[at[n - 1 :] - begin == 3 * (n - 1)]
+        starts.append(begin)
+        ends.append(begin + 3 * n)
+        rows.append(np.searchsorted(words.offsets, begin, side="right") - 1)
+    order = np.argsort(np.concatenate(starts), kind="stable")
+    return ta.Words(words.data, words.offsets, *(np.concatenate(x)[order] for x in (starts, ends, rows)))
+
+
+def unspaced_characters(data: np.ndarray) -> np.ndarray:
+    """Where Thai, Lao, Burmese, Khmer, Japanese and Chinese characters of three bytes start."""
+    at = np.flatnonzero((data >= 0xE0) & (data <= 0xE9))
+    lead, second = data[at], data[at + 1]
+    thai = (lead == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
+    khmer = (lead == 0xE1) & ((second <= 0x82) | (second == 0x9E) | (second == 0x9F))
+    return at[thai | khmer | (lead == 0xE3) & (second > 0x80) | (lead > 0xE3)]
 
 
 def restore(words: list[str], model: CharModel) -> list[str]:
@@ -136,7 +159,7 @@ def features_of(words: list[str]) -> np.ndarray:
         state = ta.mix(state * np.uint64(31) + points[:, n] + np.uint64(1))
         if n + 1 in _PREFIXES:
             out[:, _PREFIXES.index(n + 1)] = np.where(sizes > n, (state >> np.uint64(32)) | np.uint64(1), 0)
-    out[:, -1] = np.where(sizes > 3, (ta.mix(state + sizes.astype(np.uint64)) >> np.uint64(32)) | np.uint64(1), 0)
+    out[:, -1] = np.where(sizes > 0, (ta.mix(state + sizes.astype(np.uint64)) >> np.uint64(32)) | np.uint64(1), 0)
     return out
 
 
@@ -157,7 +180,7 @@ class ToxicityModel:
     def describe(self, fragments: list[bytes]) -> np.ndarray:
         words, owner = plain_words(fragments, self.characters), np.arange(len(fragments))
         # single letters may precede a spaced-out word, so it may start at any letter
-        spaced = [(w[n:], k) for k, w in enumerate(words) if b" " in fragments[k] for n in range(1, len(w) - 3)]
+        spaced = [(w[n:], k) for k, w in enumerate(words) if b" " in fragments[k] for n in range(1, len(w) - 2)]
         found = features_of(words + [w for w, _ in spaced])
         weights = find(self.keys, self.weights, found.ravel(), 0.0).reshape(found.shape).max(axis=1, initial=0.0)
         worst = np.zeros(len(fragments))
@@ -182,11 +205,12 @@ def evidence(weights: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     return np.stack([worst, np.log1p(clear), np.ones(count)], axis=1)
 
 
-def train_toxicity(texts: DataFrame, labels: DataFrame, id_column: str = "doc_id", toxic_rows: int = 1000, clean_rows: int = 2500) -> ToxicityModel:
+def train_toxicity(texts: DataFrame, labels: DataFrame, id_column: str = "doc_id", toxic_rows: int = 1500, clean_rows: int = 4500) -> ToxicityModel:
     """Learn from rows of (id, ``text``) and (id, ``label``; 1 is toxic).
 
     The character model counts every text. Of the labelled documents, at most
-    ``toxic_rows`` and ``clean_rows`` are used. Without toxic or clean labels no word
+    ``toxic_rows`` and ``clean_rows`` are used; Spark adds up their features, and only those
+    of toxic documents reach the driver. Without toxic or clean labels no word
     has weight and every text gets the same score.
     """
     spark = texts.sparkSession
@@ -208,29 +232,62 @@ def train_toxicity(texts: DataFrame, labels: DataFrame, id_column: str = "doc_id
                 yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(own, pa.binary())], ["label", "features"])
 
     sample = sample_labelled(texts, labels.filter("label = 1"), toxic_rows, id_column).unionByName(sample_labelled(texts, labels.filter("label = 0"), clean_rows, id_column))
-    rows = sample.mapInArrow(read, "label int, features binary").collect()
-    truth = np.array([r["label"] for r in rows], int)
-    if not len(truth) or truth.min() == truth.max():
+    read_sample = sample.mapInArrow(read, "label int, features binary").persist()
+    try:
+        return _learn(read_sample, labels, characters)
+    finally:
+        read_sample.unpersist()
+
+
+def _features_in(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Labels of the documents, and the document and features of each of their words."""
+    found = [np.frombuffer(x, "<u4").reshape(-1, len(_PREFIXES) + 1) for x in batch.column("features").to_pylist()]
+    features = np.concatenate([np.zeros((0, len(_PREFIXES) + 1), "<u4"), *found])
+    return batch.column("label").to_numpy(), np.repeat(np.arange(len(found)), [len(x) for x in found]), features
+
+
+def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Toxic and clean documents with each feature, batch by batch."""
+    for batch in batches:
+        truth, row, features = _features_in(batch)
+        pairs = np.unique(row[:, None].astype(np.int64) << 32 | features)  # a feature counts once in a document
+        keys, index = np.unique(pairs & 0xFFFFFFFF, return_inverse=True)
+        toxic = np.bincount(index, truth[pairs >> 32], len(keys)).astype(np.int64)
+        clean = np.bincount(index, minlength=len(keys)) - toxic
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(toxic), pa.array(clean)], ["feature", "toxic", "clean"])
+
+
+def _learn(sample: DataFrame, labels: DataFrame, characters: CharModel) -> ToxicityModel:
+    """Weights and curve from ``label, features`` of the sampled documents."""
+    size = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    if len(size) < 2:
         return ToxicityModel(characters, np.zeros(0, np.uint32), np.zeros(0), np.array([0.0, 0.0, -2.0]))
-    found = [np.frombuffer(bytes(r["features"]), "<u4").reshape(-1, len(_PREFIXES) + 1) for r in rows]
-    sizes = np.array([len(x) for x in found])
-    row, features = np.repeat(np.arange(len(rows)), sizes), np.concatenate(found)
-    keys, index = np.unique(features, return_inverse=True)
-    index = index.reshape(features.shape)
-    pairs = np.unique(row[:, None] * len(keys) + index)  # a feature counts once in a document
-    toxic_pair = truth[pairs // len(keys)]
-    toxic, clean = (np.bincount((pairs % len(keys))[toxic_pair == k], minlength=len(keys)) for k in (1, 0))
-    ratio = truth.sum() / (1 - truth).sum()
-    # each document is judged by the counts of the others
-    own = truth[row][:, None]
-    others = weight_of(toxic[index] - own, clean[index] - (1 - own), ratio)
-    others = np.where(features > 0, others, 0.0).max(axis=1, initial=0.0)
+    ratio = size[1] / size[0]
+    counts = sample.mapInArrow(count_features, "feature long, toxic long, clean long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    table = counts.filter("toxic > 0 and feature > 0").toPandas().sort_values("feature")
+    keys, toxic, clean = (table[c].to_numpy().astype(np.int64) for c in ("feature", "toxic", "clean"))
+    shared = sample.sparkSession.sparkContext.broadcast((keys, toxic, clean))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, toxic, clean = shared.value
+        for batch in batches:
+            truth, row, features = _features_in(batch)
+            # each document is judged by the counts of the others
+            own = truth[row][:, None]
+            a = find(keys, toxic, features.ravel(), 0).reshape(features.shape) - own
+            b = find(keys, clean, features.ravel(), 0).reshape(features.shape) - (1 - own)
+            others = np.where(a > 0, weight_of(a, b, ratio), 0.0).max(axis=1, initial=0.0)
+            found = evidence(others, row, len(truth))
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found[:, 0]), pa.array(found[:, 1])], ["label", "worst", "clear"])
+
+    judged = sample.mapInArrow(judge, "label int, worst double, clear double").toPandas()
+    truth = judged["label"].to_numpy()
     share = {r["label"]: r["count"] for r in labels.filter("label in (0, 1)").groupBy("label").count().collect()}
     prior = share[1] / share[0] / ratio
-    curve = calibrate(evidence(others, row, len(rows)), truth, np.where(truth == 1, prior, 1.0))
+    design = np.column_stack([judged["worst"], judged["clear"], np.ones(len(judged))])
+    curve = calibrate(design, truth, np.where(truth == 1, prior, 1.0))
     weights = weight_of(toxic, clean, ratio)
-    kept = (weights > 0) & (keys > 0)
-    return ToxicityModel(characters, keys[kept], weights[kept], curve)
+    return ToxicityModel(characters, keys[weights > 0].astype(np.uint32), weights[weights > 0], curve)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

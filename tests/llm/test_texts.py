@@ -189,3 +189,13 @@ def test_toxic_words_are_found_behind_disguises(spark, prose):
     asked = ["a zorgblat", "a z0rgbl4t", "a z o r g b l a t", "a zoooorgblat", "a zorg-blat", prose("aa", 4), None, ""]
     scores = [r.score for r in toxicity.score_toxicity(frame(spark, asked), model).orderBy("doc_id").collect()]
     assert min(scores[:5]) > 0.7 and max(scores[5:]) < 0.3
+
+
+def test_short_spaced_and_unspaced_toxic_words_are_found(spark, prose):
+    bad = ["zug", "blödwort", "злослово", "今日悪語彙です"]  # made up for the test
+    texts = [prose("aa", 4) + (f" {bad[k // 4 % 4]} and more" if k % 4 == 0 else " and more 今日良い天気です") for k in range(480)]
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(480)], "doc_id long, label int")
+    model = toxicity.train_toxicity(frame(spark, texts), labels)
+    asked = ["a zug", "it is b l ö d w o r t", "это з л о с л о в о", "彼は悪語彙だ", prose("aa", 4), "今日良い天気です"]
+    scores = [r.score for r in toxicity.score_toxicity(frame(spark, asked), model).orderBy("doc_id").collect()]
+    assert min(scores[:4]) > 0.7 and max(scores[4:]) < 0.3
