@@ -7,8 +7,9 @@ sorted arrays: keys and values.
 
 Counts come from all the text given: tasks count their own grams, Spark adds them up.
 What reaches the driver is one row per distinct four-character gram and class, which
-follows the variety of the script rather than the size of the text; grams seen once
-are left out there, as is usual for such models.
+follows the variety of the script rather than the size of the text. Discounts, totals and
+continuation counts come from all grams; only then are four-character grams seen once
+left out, in classes with very many grams, and their share goes to the shorter grams.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from . import text_arrays as ta
 
 ORDER = 4
+#: Classes with at most so many distinct grams keep those seen once.
+SMALL_CLASS = 100_000
 START, END = 9, 10  # tab and line feed never occur inside a word
 _BITS = np.uint64(16)
 
@@ -83,23 +86,25 @@ class CharModel:
     contexts: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
 
     @classmethod
-    def fit(cls, keys: np.ndarray, counts: np.ndarray, alphabet: int) -> CharModel:
-        """From the distinct four-character grams and their counts."""
+    def fit(cls, grams: tuple[np.ndarray, np.ndarray], totals: tuple[np.ndarray, np.ndarray], shorter: tuple[np.ndarray, np.ndarray], discount: float, alphabet: int) -> CharModel:
+        """From sorted keys and values: four-character grams with their counts, the totals of
+        their contexts, and how many different characters precede each three-character gram."""
         model = cls(1 / max(alphabet, 1))
-        order = np.argsort(keys)
-        levels = [(keys[order], counts[order].astype(float))]
-        for n in range(ORDER - 1, 0, -1):  # how many different characters precede each shorter gram
-            shorter = levels[0][0] & np.uint64(2 ** (16 * n) - 1)
-            levels.insert(0, tuple(np.unique(shorter, return_counts=True)))
+        levels = [shorter]
+        for n in range(ORDER - 2, 0, -1):
+            levels.insert(0, tuple(np.unique(levels[0][0] & np.uint64(2 ** (16 * n) - 1), return_counts=True)))
         for own, n in levels:
-            once, twice = (n == 1).sum(), (n == 2).sum()
-            discount = once / (once + 2 * twice) if once and twice else 0.5
             contexts, index = np.unique(own >> _BITS, return_inverse=True)
-            totals = np.bincount(index, n)
-            model.grams.append((own, np.maximum(n - discount, 0) / totals[index]))
-            model.contexts.append((contexts, np.bincount(index, np.minimum(n, discount)) / totals))
+            model._add(own, n, contexts, np.bincount(index, n), discount_of((n == 1).sum(), (n == 2).sum()))
+        model._add(*grams, *totals, discount)
         return model
 
+    def _add(self, own: np.ndarray, n: np.ndarray, contexts: np.ndarray, totals: np.ndarray, discount: float) -> None:
+        index = np.searchsorted(contexts, own >> _BITS)
+        share = (n - discount) / totals[index]
+        self.grams.append((own, share))
+        self.contexts.append((contexts, np.maximum(1 - np.bincount(index, share, len(contexts)), 1e-9)))
+
     def log_probability(self, keys: np.ndarray) -> np.ndarray:
         """Log probability of each gram's last character after the first three."""
         p = np.full(len(keys), self.uniform)
@@ -109,6 +114,11 @@ class CharModel:
         return np.log(p)
 
 
+def discount_of(once: int, twice: int) -> float:
+    """What each count gives to shorter grams, from how many grams were seen once and twice."""
+    return once / (once + 2 * twice) if once and twice else 0.5
+
+
 def find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
     """Look up in a sorted array."""
     if not len(keys):
@@ -117,16 +127,28 @@ def find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: floa
     return np.where(keys[at] == wanted, values[at], default)
 
 
-def fit_models(texts: DataFrame, least: int = 2) -> dict[str, CharModel]:
-    """One model per class of ``class, text``. Grams seen fewer than ``least`` times in
-    a class are left out, unless the class has nothing else."""
-    counts = count_grams(texts)
-    kept = counts.filter(F.col("n") >= least).toPandas()
-    classes = {r[0] for r in counts.select("class").distinct().collect()} - set(kept["class"]) if kept.empty else set()
-    if classes:
-        kept = counts.toPandas()
-    alphabet = len(np.unique(kept["gram"].to_numpy().astype(np.int64).view(np.uint64) & np.uint64(0xFFFF))) + 1
-    return {
-        str(name): CharModel.fit(own["gram"].to_numpy().astype(np.int64).view(np.uint64), own["n"].to_numpy(), alphabet)
-        for name, own in kept.groupby("class", sort=True)
-    }
+def fit_models(texts: DataFrame, small_class: int = SMALL_CLASS) -> dict[str, CharModel]:
+    """One model per class of ``class, text``. Classes with more than ``small_class``
+    distinct grams do without four-character grams seen once."""
+    counts = count_grams(texts).persist()
+    try:
+        seen = counts.groupBy("class").agg(F.count(F.lit(1)).alias("kinds"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).collect()
+        large = [r["class"] for r in seen if r["kinds"] > small_class]
+        kept = _by_class(counts.filter((F.col("n") > 1) | ~F.col("class").isin(large)))
+        totals = _by_class(counts.groupBy("class", F.shiftrightunsigned("gram", 16).alias("gram")).agg(F.sum("n").alias("n")))
+        shorter = _by_class(counts.groupBy("class", F.col("gram").bitwiseAND(F.lit(2**48 - 1)).alias("gram")).agg(F.count(F.lit(1)).alias("n")))
+    finally:
+        counts.unpersist()
+    alphabet = len(np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.unique(keys & np.uint64(0xFFFF)) for keys, _ in shorter.values())]))) + 1
+    none = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    return {r["class"]: CharModel.fit(kept.get(r["class"], none), totals[r["class"]], shorter[r["class"]], discount_of(r["once"], r["twice"]), alphabet) for r in sorted(seen)}
+
+
+def _by_class(table: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Sorted grams of each class of ``class, gram, n``, and their numbers."""
+    out = {}
+    for name, own in table.toPandas().groupby("class"):
+        keys, n = own["gram"].to_numpy().astype(np.int64).view(np.uint64), own["n"].to_numpy().astype(np.int64)
+        order = np.argsort(keys)
+        out[str(name)] = keys[order], n[order]
+    return out

@@ -4,7 +4,7 @@ Each language has an interpolated Kneser-Ney character model, trained on all tex
 whose language is known. A text goes to the language under which its characters have
 the lowest mean cross-entropy. Probabilities are sharpened by a temperature, and a
 text is rejected (``accepted`` false) when its cross-entropy lies beyond what texts of
-the chosen language show; both are calibrated on a bounded sample of the training rows.
+the chosen language show; both are calibrated on a sample of each language's training rows.
 """
 
 from __future__ import annotations
@@ -56,8 +56,9 @@ class LanguageModels:
 def train_language_models(texts: DataFrame, id_column: str = "doc_id", calibration_rows: int = 2000) -> LanguageModels:
     """Learn from rows of (id, ``lang``, ``text``); rows without a language or text are ignored.
 
-    Counts cover every row. ``calibration_rows`` bounds the sample for temperature and
-    rejection limits: the rows with the smallest hash of the id.
+    Counts cover every row. The sample for temperature and rejection limits has
+    about ``calibration_rows`` rows, equally many of each language, or all of a rare one;
+    the hash of the id decides.
     """
     known = texts.select(F.col(id_column).alias("id"), F.col("lang").cast("string").alias("class"), F.col("text").cast("string").alias("text")).filter("class is not null")
     fitted = LanguageModels(fit_models(known.select("class", "text")))
@@ -73,8 +74,10 @@ def train_language_models(texts: DataFrame, id_column: str = "doc_id", calibrati
                 rows = pa.array([[n, *x] for n, x in zip(letters.tolist(), surprise.tolist(), strict=True)], pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_arrays([part.column("class"), rows], ["class", "found"])
 
-    chosen = known.select("id").orderBy(F.xxhash64("id"), "id").limit(calibration_rows).distinct()
-    rows = known.join(F.broadcast(chosen), "id").select("class", "text").mapInArrow(measure, "class string, found array<double>").collect()
+    sizes = known.filter("text is not null").groupBy("class").agg(F.count(F.lit(1)).alias("size"))
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
+    chosen = known.filter("text is not null").join(F.broadcast(sizes), "class").filter(place * F.col("size") < max(calibration_rows / width, 20))
+    rows = chosen.select("class", "text").mapInArrow(measure, "class string, found array<double>").collect()
     names = list(fitted.models)
     rows = [r for r in rows if r["found"][0] > 0 and r["class"] in fitted.models]
     if rows:

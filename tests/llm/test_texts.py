@@ -199,3 +199,12 @@ def test_short_spaced_and_unspaced_toxic_words_are_found(spark, prose):
     asked = ["a zug", "it is b l ö d w o r t", "это з л о с л о в о", "彼は悪語彙だ", prose("aa", 4), "今日良い天気です"]
     scores = [r.score for r in toxicity.score_toxicity(frame(spark, asked), model).orderBy("doc_id").collect()]
     assert min(scores[:4]) > 0.7 and max(scores[4:]) < 0.3
+
+
+def test_a_language_with_one_short_text_is_learned(spark, prose):
+    langs = ["aa", "bb"] * 60 + ["cc"]
+    train = frame(spark, [prose(x, 3) for x in langs[:-1]] + ["qwyx vulp fjon"], langs)  # no gram of the last occurs twice
+    models = language_id.train_language_models(train, calibration_rows=6)
+    assert set(models.models) == set(models.limits) == {"aa", "bb", "cc"}
+    found = language_id.identify_languages(frame(spark, ["vulp qwyx", prose("aa", 2), prose("bb", 2)]), models)
+    assert [r.lang_pred for r in found.orderBy("doc_id").collect()] == ["cc", "aa", "bb"]
