@@ -11,7 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import inner_products, language_id, line_quality, near_copies, nearest_vectors, packing, repeated_lines, source_mixing, token_counts, toxicity
+from . import (
+    fill_in_middle,
+    inner_products,
+    language_id,
+    line_quality,
+    near_copies,
+    nearest_vectors,
+    packing,
+    repeated_lines,
+    repeated_passages,
+    source_mixing,
+    token_counts,
+    toxicity,
+)
 from .shipping import ship_library
 
 
@@ -97,3 +110,17 @@ def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents chosen, and how often, when large sources are toned down and small ones repeated."""
     documents = _table(spark, source_dir, "documents")
     return source_mixing.mix_sources(documents, source_levels(documents), temper=0.7).drop("text")
+
+
+def middle_last_samples(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of fill-in-the-middle samples of all documents, and of the texts rebuilt from them."""
+    samples = fill_in_middle.fill_in_middle(_table(spark, source_dir, "documents"))
+    return fill_in_middle.sample_digests(samples).withColumnRenamed("key", "doc_id")
+
+
+def documents_without_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere."""
+    cut = repeated_passages.remove_repeated_passages(_table(spark, source_dir, "documents"))
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
