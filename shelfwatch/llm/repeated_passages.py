@@ -326,8 +326,9 @@ def remove_repeated_passages(documents: DataFrame, length: int = 200, id_column:
     rows = texts.select("id", "mark", "text").mapInArrow(parse(length), f"trigger long, content long, copies int, {_PLACE}")
 
     by_trigger, by_content = Window.partitionBy("trigger"), Window.partitionBy("trigger", "content")
+    # Dealt out by trigger once, for all three windows.
     grouped = (
-        rows.withColumn("copies", F.sum("copies").over(by_content))
+        rows.repartition("trigger").withColumn("copies", F.sum("copies").over(by_content))
         .withColumn("first", F.row_number().over(by_content.orderBy("id", "mark", "start")) == 1)
         .withColumn("phrases", F.sum(F.col("first").cast("int")).over(by_trigger))
         .filter("copies > 1 or phrases > 1")
