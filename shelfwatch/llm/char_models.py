@@ -7,9 +7,7 @@ sorted arrays: keys and values.
 
 Counts come from all the text given: tasks count their own grams, Spark adds them up.
 What reaches the driver is one row per distinct four-character gram and class, which
-follows the variety of the script rather than the size of the text. Discounts, totals and
-continuation counts come from all grams; only then are four-character grams seen once
-left out, in classes with very many grams, and their share goes to the shorter grams.
+follows the variety of the script rather than the size of the text.
 """
 
 from __future__ import annotations
@@ -25,8 +23,6 @@ from pyspark.sql import functions as F
 from . import text_arrays as ta
 
 ORDER = 4
-#: Classes with at most so many distinct grams keep those seen once.
-SMALL_CLASS = 100_000
 START, END = 9, 10  # tab and line feed never occur inside a word
 _BITS = np.uint64(16)
 
@@ -127,14 +123,12 @@ def find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: floa
     return np.where(keys[at] == wanted, values[at], default)
 
 
-def fit_models(texts: DataFrame, small_class: int = SMALL_CLASS) -> dict[str, CharModel]:
-    """One model per class of ``class, text``. Classes with more than ``small_class``
-    distinct grams do without four-character grams seen once."""
+def fit_models(texts: DataFrame) -> dict[str, CharModel]:
+    """One model per class of ``class, text``."""
     counts = count_grams(texts).persist()
     try:
-        seen = counts.groupBy("class").agg(F.count(F.lit(1)).alias("kinds"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).collect()
-        large = [r["class"] for r in seen if r["kinds"] > small_class]
-        kept = _by_class(counts.filter((F.col("n") > 1) | ~F.col("class").isin(large)))
+        seen = counts.groupBy("class").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).collect()
+        kept = _by_class(counts)
         totals = _by_class(counts.groupBy("class", F.shiftrightunsigned("gram", 16).alias("gram")).agg(F.sum("n").alias("n")))
         shorter = _by_class(counts.groupBy("class", F.col("gram").bitwiseAND(F.lit(2**48 - 1)).alias("gram")).agg(F.count(F.lit(1)).alias("n")))
     finally:

@@ -109,7 +109,7 @@ def source_levels(documents: DataFrame) -> list[Column]:
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents chosen, and how often, when large sources are toned down and small ones repeated."""
     documents = _table(spark, source_dir, "documents")
-    return source_mixing.mix_sources(documents, source_levels(documents), temper=0.7).drop("text")
+    return source_mixing.mix_sources(documents, source_levels(documents), temper=0.7)
 
 
 def middle_last_samples(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -38,6 +38,8 @@ _STOP[[*b".!?:\""]] = True
 FEATURES = ["bias", "upper", "symbols", "digits", "repeat_1", "repeat_2_4", "word_length", "log_length", "ends_in_stop", "few_words"]
 NEIGHBOURS = slice(1, 6)
 WIDTH = len(FEATURES) + 2 * 5
+#: Lines of one chain while learning.
+CHAIN = 100
 
 
 @dataclass
@@ -148,19 +150,25 @@ def calibrate(design: np.ndarray, labels: np.ndarray, weights: np.ndarray | None
 
 
 def fit_field(lines: Lines, labels: np.ndarray, steps: int = 200, penalty: float = 1e-5) -> LineField:
-    """Maximise the labels' conditional likelihood by gradient ascent with momentum scaling."""
+    """Maximise the labels' conditional likelihood by gradient ascent with momentum scaling.
+
+    Long documents are learned from in chains of CHAIN lines; calibration sees them whole."""
     field = LineField(np.zeros(WIDTH), np.zeros((2, 2)))
     if not len(labels) or labels.min() == labels.max():
         field.offset = 0.0 if not len(labels) else 4.0 * (2 * float(labels[0]) - 1)
         field.slope = 0.0
         return field
     truth = np.repeat(labels, lines.counts).astype(float)
-    inner = np.maximum(lines.counts - 1, 0)
-    seen = np.diag([inner[labels == 0].sum(), inner[labels == 1].sum()]).astype(float)
+    chains = np.maximum(-(-lines.counts // CHAIN), 1)
+    lengths = np.full(int(chains.sum()), CHAIN)
+    lengths[np.cumsum(chains) - 1] = lines.counts - (chains - 1) * CHAIN
+    parted, kind = Lines(lines.features, lines.weights, lengths), np.repeat(labels, chains)
+    inner = np.maximum(lengths - 1, 0)
+    seen = np.diag([inner[kind == 0].sum(), inner[kind == 1].sum()]).astype(float)
     scale = 1 / len(truth)
     mean, spread = np.zeros(WIDTH + 4), np.zeros(WIDTH + 4)
     for n in range(1, steps + 1):
-        good, pairs = field.marginals(lines)
+        good, pairs = field.marginals(parted)
         slope = np.concatenate([lines.features.T @ (truth - good), (seen - pairs).ravel()]) * scale
         slope -= penalty * np.concatenate([field.weights, 10 * field.transitions.ravel()])
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
@@ -183,11 +191,10 @@ def sample_labelled(texts: DataFrame, labels: DataFrame, rows: int, id_column: s
     return texts.select(F.col(id_column).alias("id"), F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "id").select("label", "text")
 
 
-def train_quality(texts: DataFrame, labels: DataFrame, id_column: str = "doc_id", sample_rows: int = 4000, lines_each: int = 100) -> LineField:
+def train_quality(texts: DataFrame, labels: DataFrame, id_column: str = "doc_id", sample_rows: int = 4000) -> LineField:
     """Fit on rows of (id, ``text``) and (id, ``label``; 1 is good).
 
-    At most ``sample_rows`` documents, and of each the first ``lines_each`` lines, are
-    used. Without labels, or with labels of one kind only, every text gets one score.
+    At most ``sample_rows`` documents are used, with all their lines. Without labels, or with labels of one kind only, every text gets one score.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,8 +202,7 @@ def train_quality(texts: DataFrame, labels: DataFrame, id_column: str = "doc_id"
             for part in ta.sliced(batch, "text"):
                 lines = read_lines(part.column("text"))
                 ends = np.cumsum(lines.counts)
-                kept = np.minimum(lines.counts, lines_each)
-                own = [np.concatenate([lines.features[e - c : e - c + k], lines.weights[e - c : e - c + k, None]], axis=1).astype("<f4").tobytes() for e, c, k in zip(ends, lines.counts, kept, strict=True)]
+                own = [np.concatenate([lines.features[e - c : e], lines.weights[e - c : e, None]], axis=1).astype("<f4").tobytes() for e, c in zip(ends, lines.counts, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(own, pa.binary())], ["label", "lines"])
 
     rows = sample_labelled(texts, labels, sample_rows, id_column).mapInArrow(read, "label int, lines binary").collect()

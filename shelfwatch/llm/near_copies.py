@@ -40,8 +40,6 @@ BINS = 64
 BIN_SIZE = 8
 #: Buckets of the count sketch, as a power of two.
 SKETCH_BITS = 20
-#: Rows of (id, cluster, size) that are small enough to send to every task: about 24 MB.
-BROADCAST_ROWS = 1_000_000
 _PARTS = 16
 
 
@@ -299,6 +297,22 @@ def sorted_blocks(rows: DataFrame) -> DataFrame:
     return placed.repartition("block").sortWithinPartitions("block")
 
 
+def different_blocks(met: DataFrame, percent: int, bits: int = 64) -> DataFrame:
+    """One ``token, rows`` for all prefix shingles that the same groups share, from ``token, rows,
+    group, size``. Pairs of groups whose sizes differ too much are left out.
+
+    Equal members are told by two independent hashes of ``bits`` bits each, so not even
+    10^12 blocks of a corpus hold two different ones with equal marks.
+    """
+    marks = [F.bit_xor(F.shiftrightunsigned(F.xxhash64(F.lit(n), "group"), 64 - bits)).alias(f"mark_{n}") for n in (1, 2)]
+    return (
+        met.groupBy("token", "rows")
+        .agg(F.count(F.lit(1)).alias("groups"), *marks, F.min("size").alias("least"), F.max("size").alias("most"))
+        .filter(f"not (rows = 2 and groups = 2 and 100 * least < {percent} * most)")
+        .groupBy("rows", "groups", "mark_1", "mark_2").agg(F.min("token").alias("token"))
+    )
+
+
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a table to the shared folder and read it back."""
     path = run_folder(frame.sparkSession, purpose)
@@ -327,12 +341,7 @@ def near_copy_groups(documents: DataFrame, words: int = 5, percent: int = 80, id
     tokens = members.filter("id = group").select("group", "members", "size", F.explode("prefix").alias("token"))
     shared = tokens.groupBy("token").agg(F.sum("members").alias("rows")).filter("rows > 1")
     met = tokens.join(shared, "token")
-    blocks = (
-        met.groupBy("token", "rows")
-        .agg(F.count(F.lit(1)).alias("groups"), F.sum(F.shiftright(F.xxhash64("group"), 20)).alias("mark"), F.min("size").alias("least"), F.max("size").alias("most"))
-        .filter(f"not (rows = 2 and groups = 2 and 100 * least < {percent} * most)")
-        .groupBy("rows", "groups", "mark").agg(F.min("token").alias("token"))
-    )
+    blocks = different_blocks(met, percent)
     dealt = (
         met.select("token", "group").join(blocks.select("token", "rows"), "token")
         .join(members.select("group", "id", "size", "histogram"), "group")
@@ -341,8 +350,6 @@ def near_copy_groups(documents: DataFrame, words: int = 5, percent: int = 80, id
     possible = connected_groups(sorted_blocks(dealt).mapInArrow(possible_links(percent), "a long, b long"))
     sizes = possible.groupBy("root").agg(F.count(F.lit(1)).alias("rows"))
     places = possible.withColumnRenamed("node", "id").join(sizes, "root").select("id", "root", "rows")
-    if possible.count() <= BROADCAST_ROWS:  # else the texts are shuffled to them
-        places = F.broadcast(places)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

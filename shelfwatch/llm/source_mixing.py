@@ -69,6 +69,7 @@ def mix_sources(
     seed: int = 0,
     id_column: str = "doc_id",
     tokens: Column | None = None,
+    copies_column: str = "copies",
 ) -> DataFrame:
     """The documents chosen, with ``copies``: how often each belongs into the mixture.
 
@@ -76,9 +77,9 @@ def mix_sources(
     at each level; others weigh 1. ``temper`` multiplies each weight by the node's size to
     that power: 0 is none, 1 keeps the corpus's own proportions. NULL in a level counts as a value of its own. A
     document belongs to a prefix if it starts inside it, so a leaf exceeds its budget by
-    less than one document. ``tokens`` gives a document's length (default: an estimate
+    less than one document. ``copies_column`` names the new column. ``tokens`` gives a document's length (default: an estimate
     from its bytes). Repeated rows are chosen together; an empty table gives none. A
-    column named ``copies`` is replaced.
+    column of that name is replaced; other columns may have any name.
     """
     names = [f"level_{n}" for n in range(len(levels))]
     length = text_tokens(documents["text"]) if tokens is None else tokens
@@ -101,4 +102,5 @@ def mix_sources(
     ends = inner.select("id", "whole", "start", "part").unionByName(placed.filter(~edge).select("id", "whole", "start", "part"))
     copies = F.col("whole") + F.when(F.col("start") < F.col("part"), 1).otherwise(0)
     chosen = ends.groupBy("id").agg(F.max(copies).alias("times")).filter("times > 0")
-    return documents.join(chosen, documents[id_column] == F.col("id")).select(*[documents[c] for c in documents.columns if c != "copies"], F.col("times").alias("copies"))
+    joined = documents.join(chosen, documents[id_column] == chosen["id"])
+    return joined.select(*[documents[c] for c in documents.columns if c != copies_column], chosen["times"].alias(copies_column))

@@ -6,7 +6,7 @@ stands for itself, for the letters it resembles, or for nothing. A Viterbi searc
 a small beam restores the most likely word under a character model of the whole
 corpus plus the cost of each disguise. Plain words are left alone.
 
-The restored words are scored by their beginnings of four to six characters and as a
+The restored words are scored by their beginnings of four to eight characters and as a
 whole; in scripts written without spaces, every run of two to four characters is such a
 word. Features that labelled toxic documents share and others lack carry weight, with
 a margin for small counts. A text's score is a calibrated logistic curve over its worst
@@ -36,9 +36,10 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "*": "aeiou", "#": "aeiou",
 }
 LOOKS_LIKE, DROP_SIGN, DROP_REPEAT, DROP_DIGIT, KEEP_SIGN = 0.5, 0.3, 1.0, 8.0, 8.0
-_EDGES = re.compile(r"^[^\w@$!|+(*#]+|[^\w]+$|_+$")
-_DISGUISED = re.compile(r"[^\W\d_][\W\d_]+[^\W\d_]|^[\W\d_]+[^\W\d_]|(\w)\1\1")
-_PREFIXES, _KEPT = (4, 5, 6), 16
+#: Signs around a word that stand for no letter; "!", "(" and "*" after a word are punctuation.
+_EDGES = re.compile(r"^[^\w@$!|+(*#]+|[^\w@$|+#]+$|_+$")
+_DISGUISED = re.compile(r"[^\W\d_][\W\d_]+[^\W\d_]|^[\W\d_]+[^\W\d_]|[^\W\d_][\W\d_]+$|(\w)\1\1")
+_PREFIXES = (4, 5, 6, 7, 8)
 #: Characters taken as one word where words are not parted by spaces.
 _RUNS = (2, 3, 4)
 
@@ -151,15 +152,16 @@ def features_of(words: list[str]) -> np.ndarray:
     """Hashes of each word's beginnings and of the whole word; 0 where it is too short."""
     sizes = np.array([len(w) for w in words], int)
     text = np.frombuffer("".join(words).encode("utf-32-le", "replace"), np.uint32)
-    at = (np.cumsum(sizes) - sizes)[:, None] + np.arange(_KEPT)
-    inside = np.arange(_KEPT) < sizes[:, None]
+    at = (np.cumsum(sizes) - sizes)[:, None] + np.arange(_PREFIXES[-1])
+    inside = np.arange(_PREFIXES[-1]) < sizes[:, None]
     points = np.where(inside, text[np.minimum(at, max(len(text) - 1, 0))] if len(text) else 0, 0).astype(np.uint64)
     state, out = np.zeros(len(words), np.uint64), np.zeros((len(words), len(_PREFIXES) + 1), np.uint32)
-    for n in range(_KEPT):
+    for n in range(_PREFIXES[-1]):
         state = ta.mix(state * np.uint64(31) + points[:, n] + np.uint64(1))
         if n + 1 in _PREFIXES:
             out[:, _PREFIXES.index(n + 1)] = np.where(sizes > n, (state >> np.uint64(32)) | np.uint64(1), 0)
-    out[:, -1] = np.where(sizes > 0, (ta.mix(state + sizes.astype(np.uint64)) >> np.uint64(32)) | np.uint64(1), 0)
+    whole = ta.span_hashes(text.view(np.uint8), 4 * (np.cumsum(sizes) - sizes), 4 * np.cumsum(sizes))
+    out[:, -1] = np.where(sizes > 0, (whole >> np.uint64(32)) | np.uint64(1), 0)
     return out
 
 

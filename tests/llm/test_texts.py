@@ -208,3 +208,42 @@ def test_a_language_with_one_short_text_is_learned(spark, prose):
     assert set(models.models) == set(models.limits) == {"aa", "bb", "cc"}
     found = language_id.identify_languages(frame(spark, ["vulp qwyx", prose("aa", 2), prose("bb", 2)]), models)
     assert [r.lang_pred for r in found.orderBy("doc_id").collect()] == ["cc", "aa", "bb"]
+
+
+def test_different_blocks_are_told_apart_by_their_full_marks(spark):
+    """300 million pairs of blocks: marks of 2 x 12 bits take some for equal, full ones none."""
+    rows = spark.range(25_000).selectExpr("explode(array(id * 2, id * 2 + 1)) as group", "id as token", "2L as rows", "10L as size")
+    assert near_copies.different_blocks(rows, 80).count() == 25_000
+    assert near_copies.different_blocks(rows, 80, bits=12).count() < 25_000
+    twice = rows.unionByName(rows.withColumn("token", rows["token"] + 100_000))
+    assert near_copies.different_blocks(twice, 80).count() == 25_000
+
+
+def test_mixing_leaves_columns_of_any_name_alone(spark):
+    rows = [(k, "some words", "aa", "s1", k * 7, "t", 5, 6) for k in range(50)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, id long, times string, copies int, copy int")
+    mixed = corpus_pipeline.mix_to_weights(spark, documents, "")
+    assert mixed.columns == documents.columns
+    assert {tuple(r) for r in mixed.collect()} == set(rows)
+
+
+def test_disguised_last_letters_are_restored(spark):
+    texts = spark.createDataFrame([("any", " ".join(["idiots", "idiot", "pass", "grass", "seven", "that"] * 50))], "class string, text string")
+    model = toxicity.fit_models(texts)["any"]
+    assert toxicity.plain_words([b"idi0+", b"pa$$", b"idiot!", b"that"], model) == ["idiot", "pass", "idiot", "that"]
+
+
+def test_long_words_differ_in_their_last_letters():
+    long = "abcdefghijklmnopqrstuvwxyz"
+    one, other = toxicity.features_of([long + "a", long + "b"])
+    assert (one[:-1] == other[:-1]).all() and one[-1] != other[-1]
+
+
+def test_quality_learns_from_lines_far_down(spark):
+    """Junk that starts after 300 good lines marks a text as bad."""
+    good, junk = "A plain sentence with several ordinary words in it.", "$$$ >>> 0000 ### !!!"
+    texts = [("\n".join([good] * 330 if k % 2 else [good] * 300 + [junk] * 300)) for k in range(30)]
+    labels = spark.createDataFrame([(k, k % 2) for k in range(30)], "doc_id long, label int")
+    field = line_quality.train_quality(frame(spark, texts), labels)
+    scores = {r.doc_id: r.score for r in line_quality.score_quality(frame(spark, texts), field).collect()}
+    assert max(scores[k] for k in range(0, 30, 2)) < 0.3 < 0.7 < min(scores[k] for k in range(1, 30, 2))
