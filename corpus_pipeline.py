@@ -45,8 +45,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Large sources toned down, small ones repeated at most once."""
-    mixed = source_mixing.mix_sources(docs, source_levels(docs), temper=0.7)
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    mixed = source_mixing.mix_sources(docs, source_levels(docs), temper=0.7, copies_column="__copies")
+    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), "__copies")).alias("__copy")).drop("__copy")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
