@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analytics, anomalies, books, build, forecast, quality, reports, scoring
+from .plans import (analytics, anomalies, books, build, forecast, occupancy, quality, reports,
+                    scoring)
 from .plans.anomalies import DEFAULT_AS_OF
 from .plans.pipeline import Pipeline
 from .session import apply_job_settings, run_folder
@@ -220,6 +221,16 @@ def silver_health_daily(spark, source_dir):
     return reports.silver_health_daily(p.inputs.events, p.sessions, p.bridge)
 
 
+def overlapping_sessions(spark, source_dir):
+    """Sessions during which the same reader was also checked in elsewhere."""
+    return occupancy.overlapping_sessions(_stored(spark, source_dir, "overlapping_sessions").sessions)
+
+
+def branch_peak_occupancy(spark, source_dir):
+    """The most sessions open at once per branch and day."""
+    return occupancy.branch_peak_occupancy(_lazy(spark, source_dir).sessions)
+
+
 def source_version_mix_daily(spark, source_dir):
     """Events per arrival day, producing system and schema version."""
     return reports.source_version_mix_daily(_lazy(spark, source_dir).inputs.events)
