@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import (analytics, anomalies, books, build, forecast, occupancy, quality, reports,
-                    scoring)
+from .plans import (analytics, anomalies, books, build, forecast, occupancy, past_states,
+                    quality, reports, scoring)
 from .plans.anomalies import DEFAULT_AS_OF
 from .plans.pipeline import Pipeline
 from .session import apply_job_settings, run_folder
@@ -149,6 +149,13 @@ def score_change_month_over_month(spark, source_dir):
     return scoring.score_change_month_over_month(_lazy(spark, source_dir).scores)
 
 
+def late_score_changes(spark, source_dir):
+    """Readers whose score or shortlist place changed after their month had closed."""
+    p = _lazy(spark, source_dir)
+    return past_states.late_score_changes(p.checkouts, p.checkout_events, p.inputs.children,
+                                          p.inputs.honorees)
+
+
 # daily reports and anomaly signals
 def branch_daily_report(spark, source_dir):
     """Daily usage per branch, published as a view over the stored session fact."""
@@ -189,6 +196,12 @@ def anomaly_report(spark, source_dir):
     return publish_view(p.anomalies, "rpt_anomaly_detection")
 
 
+def anomaly_reviews(spark, source_dir):
+    """The anomaly report as it stood at each monthly approval."""
+    p = _lazy(spark, source_dir)
+    return past_states.anomaly_reviews(p.checkouts, p.inputs.branches)
+
+
 def spike_flags_calendar_days(spark, source_dir):
     """Spike flags against a 28-calendar-day baseline with closed days as zero."""
     return anomalies.detect_spikes_calendar_days(_lazy(spark, source_dir).daily)

@@ -24,10 +24,11 @@ def dedupe_latest(df: DataFrame, key: str | Sequence[str], order: Sequence[Colum
               .drop("__rn"))
 
 
-def trailing_rows(df: DataFrame, key: str, order: str, value: str, rows: int = 28):
+def trailing_rows(df: DataFrame, key: str | Sequence[str], order: str, value: str, rows: int = 28):
     """Mean and count of ``value`` over the ``rows`` rows before each row of a
     series (the current row excluded)."""
-    w = Window.partitionBy(key).orderBy(order).rowsBetween(-rows, -1)
+    keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(-rows, -1)
     return F.avg(value).over(w), F.count(F.lit(1)).over(w)
 
 

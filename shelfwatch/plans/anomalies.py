@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import date_text
 from ..functions.numeric import round_half_up
 from ..functions.text import plain_decimal
-from ..operators.joins import find_missing, keep_group_max, lookup_dimension, sized_broadcast
+from ..operators.joins import find_missing, keep_group_max, lookup_dimension
 from ..operators.windows import trailing_rows
 from ..session import ensure_checkpoint_dir
 from .reports import child_day_sessions
@@ -58,8 +58,9 @@ def branch_trailing_baseline(daily: DataFrame, rows: int = 28) -> DataFrame:
                         count.cast("long").alias("days_in_window"))
 
 
-def _spikes_from_baseline(baseline: DataFrame, min_count: int, min_history: int,
-                          factor: float) -> DataFrame:
+def spikes_from_baseline(baseline: DataFrame, min_count: int = 5, min_history: int = 7,
+                         factor: float = 3.0) -> DataFrame:
+    """Branch-days at or above ``factor`` times their baseline."""
     quotient = F.col("sessions_on_day") / F.col("rolling_avg_28d")
     flagged = baseline.filter(
         (F.col("sessions_on_day") >= min_count)
@@ -77,8 +78,8 @@ def _spikes_from_baseline(baseline: DataFrame, min_count: int, min_history: int,
 def detect_spikes(daily: DataFrame, min_count: int = 5, min_history: int = 7,
                   factor: float = 3.0, rows: int = 28) -> DataFrame:
     """Branch-days at or above ``factor`` times the trailing active-day mean."""
-    return _spikes_from_baseline(branch_trailing_baseline(daily, rows), min_count, min_history,
-                                 factor)
+    return spikes_from_baseline(branch_trailing_baseline(daily, rows), min_count, min_history,
+                                factor)
 
 
 def calendar_day_baseline(daily: DataFrame, days: int = 28) -> DataFrame:
@@ -106,8 +107,8 @@ def calendar_day_baseline(daily: DataFrame, days: int = 28) -> DataFrame:
 def detect_spikes_calendar_days(daily: DataFrame, min_count: int = 5, min_history: int = 7,
                                 factor: float = 3.0, days: int = 28) -> DataFrame:
     """Spike flags against a calendar-day baseline."""
-    return _spikes_from_baseline(calendar_day_baseline(daily, days), min_count, min_history,
-                                 factor)
+    return spikes_from_baseline(calendar_day_baseline(daily, days), min_count, min_history,
+                                factor)
 
 
 def _active_branches(daily: DataFrame, as_of: str, active_days: int) -> DataFrame:
@@ -116,7 +117,8 @@ def _active_branches(daily: DataFrame, as_of: str, active_days: int) -> DataFram
                  .select("branch_id", "branch_name", "parish").distinct())
 
 
-def _silence_rows(candidates: DataFrame, daily: DataFrame) -> DataFrame:
+def silences_among(candidates: DataFrame, daily: DataFrame) -> DataFrame:
+    """Candidate branch-days without a session."""
     missing = find_missing(candidates, daily, ["partition_dt", "branch_id"])
     notes = F.concat(F.lit("No sessions recorded at "), F.col("branch_name"), F.lit(" on "),
                      F.col("partition_dt"), F.lit(" despite activity in the past 28 days"))
@@ -129,22 +131,16 @@ def detect_silence(daily: DataFrame, as_of: str = DEFAULT_AS_OF, active_days: in
     """Recent observed dates on which a recently active branch logged nothing.
 
     Candidate dates are the dates on which some branch logged a session, on
-    or after ``as_of - recent_days``.  Each active branch lists the calendar
-    dates from that bound to the newest observed date (a scalar subquery);
-    a semi join keeps the observed ones and an anti join the missing ones.
+    or after ``as_of - recent_days``.  They form one list, one entry for each
+    observed date, which every active branch lists; an anti join keeps the missing ones.
     """
     since = (as_of_date(as_of) - _dt.timedelta(days=recent_days)).isoformat()
-    observed = daily.filter(F.col("partition_dt") >= since).select("partition_dt").distinct()
-    newest = daily.select(F.max(F.to_date("partition_dt"))).scalar()
-    start = F.lit(since).cast("date")
-    spine = F.when(newest >= start, F.sequence(start, newest))
+    observed = (daily.filter(F.col("partition_dt") >= since)
+                .select(F.collect_set("partition_dt")).scalar())
     candidates = (_active_branches(daily, as_of, active_days)
                   .select("branch_id", "branch_name", "parish",
-                          F.explode(spine).alias("__date"))
-                  .withColumn("partition_dt", date_text(F.col("__date")))
-                  .drop("__date")
-                  .join(sized_broadcast(observed), "partition_dt", "left_semi"))
-    return _silence_rows(candidates, daily)
+                          F.explode(observed).alias("partition_dt")))
+    return silences_among(candidates, daily)
 
 
 def detect_silence_calendar_dates(daily: DataFrame, as_of: str = DEFAULT_AS_OF,
@@ -157,7 +153,7 @@ def detect_silence_calendar_dates(daily: DataFrame, as_of: str = DEFAULT_AS_OF,
                   .select("branch_id", "branch_name", "parish", F.explode(spine).alias("__date"))
                   .withColumn("partition_dt", date_text(F.col("__date")))
                   .drop("__date"))
-    return _silence_rows(candidates, daily)
+    return silences_among(candidates, daily)
 
 
 def detect_concentration(sessions: DataFrame, daily: DataFrame, min_total: int = 4,

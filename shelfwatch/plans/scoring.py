@@ -9,13 +9,15 @@ programme describes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import completed_years, month_start
 from ..functions.numeric import round_half_up, safe_ratio
 from ..functions.parsing import parse_date_strict
-from ..operators.joins import enrich_with_fallback, sized_broadcast
+from ..operators.joins import enrich_with_fallback
 from ..operators.windows import dedupe_latest, rank_within_group
 from .sessions import latest_event_order
 
@@ -61,32 +63,36 @@ def rank_order():
             F.col("date_of_birth").asc_nulls_last()]
 
 
-def _book_stats_per_session(bridge: DataFrame, books: DataFrame) -> DataFrame:
+def book_stats(logged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Books and the sorted set of their genres for each of ``keys``."""
+    return logged.groupBy(*keys).agg(F.count(F.lit(1)).alias("__books"),
+                                     F.array_sort(F.collect_set("book_genre")).alias("__genres"))
+
+
+def book_stats_per_session(bridge: DataFrame, books: DataFrame) -> DataFrame:
     """Per non-NULL session id: bridge rows and the sorted set of their genres.
 
     Reducing the bridge to one row per session before the join keeps the
     monthly aggregate at session grain instead of book grain.
     """
     genres = books.select("book_key", "book_genre")
-    return (bridge.filter(F.col("session_id").isNotNull())
-                  .select("session_id", "book_key")
-                  .join(genres, "book_key", "left")
-                  .groupBy("session_id")
-                  .agg(F.count(F.lit(1)).alias("__books"),
-                       F.array_sort(F.collect_set("book_genre")).alias("__genres")))
+    return book_stats(bridge.filter(F.col("session_id").isNotNull())
+                      .select("session_id", "book_key")
+                      .join(genres, "book_key", "left"), ["session_id"])
 
 
-def period_activity(visits: DataFrame, book_stats: DataFrame) -> DataFrame:
+def period_activity(visits: DataFrame, book_stats: DataFrame,
+                    on: Sequence[str] = ("session_id",)) -> DataFrame:
     """Group staged visits (already carrying parish, birth date and month) with
-    their sessions' book statistics into monthly metrics."""
+    their book statistics, found by ``on``, into monthly metrics."""
     # A NULL session id never matches; those rows skip the join instead of
     # all landing in one shuffle partition.
     no_session = visits.filter(F.col("session_id").isNull())
     for c in book_stats.columns:
-        if c != "session_id":
+        if c not in on:
             no_session = no_session.withColumn(c, F.lit(None).cast(book_stats.schema[c].dataType))
     joined = (visits.filter(F.col("session_id").isNotNull())
-              .join(book_stats, "session_id", "left")
+              .join(book_stats, list(on), "left")
               .unionByName(no_session))
     has_books = F.col("__books").isNotNull()
     metrics = joined.groupBy(*METRIC_KEYS).agg(
@@ -103,15 +109,17 @@ def period_activity(visits: DataFrame, book_stats: DataFrame) -> DataFrame:
     ).select(*METRIC_COLUMNS)
 
 
-def _visits(checkouts: DataFrame, children: DataFrame) -> DataFrame:
+def visits(checkouts: DataFrame, children: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Staged check-outs with the reader's parish and birth date, score month and visit date;
+    ``keep`` names further columns to carry along."""
     staged = checkouts.select("session_id", "child_id", "parish", "date_of_birth",
-                              "checked_in_at")
+                              "checked_in_at", *keep)
     enriched = enrich_with_fallback(staged, children.select("child_id", "parish",
                                                             "date_of_birth"),
                                     "child_id", ["parish", "date_of_birth"])
     return enriched.select("session_id", "child_id", "parish", "date_of_birth",
                            month_start(F.col("checked_in_at")).alias("score_month"),
-                           F.col("checked_in_at").cast("date").alias("__visit_date"))
+                           F.col("checked_in_at").cast("date").alias("__visit_date"), *keep)
 
 
 def monthly_metrics_from(checkouts: DataFrame, children: DataFrame, bridge: DataFrame,
@@ -121,15 +129,15 @@ def monthly_metrics_from(checkouts: DataFrame, children: DataFrame, bridge: Data
     A session delivered k times with b books adds k*k*b to ``total_books``
     and a repeated registration doubles it again: the published definition.
     """
-    return period_activity(_visits(checkouts, children), _book_stats_per_session(bridge, books))
+    return period_activity(visits(checkouts, children), book_stats_per_session(bridge, books))
 
 
 def monthly_metrics_deduped_from(checkouts: DataFrame, children: DataFrame,
                                  bridge_deduped: DataFrame, books: DataFrame) -> DataFrame:
     """Monthly metrics counting each session and each (session, book) once."""
     latest = dedupe_latest(checkouts, "session_id", latest_event_order())
-    return period_activity(_visits(latest, children.distinct()),
-                           _book_stats_per_session(bridge_deduped, books))
+    return period_activity(visits(latest, children.distinct()),
+                           book_stats_per_session(bridge_deduped, books))
 
 
 def _capped(metric: str, cap: int, weight: int) -> Column:
@@ -236,7 +244,7 @@ def honoree_candidates_from(rankings: DataFrame) -> DataFrame:
 
     The group maxima are an aggregate (combined map-side, so a hot group
     costs nothing extra) with one row per parish, bracket and month, joined
-    back through a size-checked broadcast with NULL-safe keys.
+    back with NULL-safe keys.
     """
     eligible = rankings.filter(F.col("repeat_eligible"))
     top = (eligible.groupBy(*RANK_GROUP).agg(F.max("total_score").alias("__top"))
@@ -245,7 +253,7 @@ def honoree_candidates_from(rankings: DataFrame) -> DataFrame:
     for c in RANK_GROUP:
         part = F.col(c).eqNullSafe(F.col(f"__g_{c}"))
         cond = part if cond is None else cond & part
-    return (eligible.join(sized_broadcast(top), cond & (F.col("total_score") == F.col("__top")),
+    return (eligible.join(top, cond & (F.col("total_score") == F.col("__top")),
                           "inner")
                     .select("parish", "age_bracket", "score_month", "child_id", "date_of_birth",
                             "total_score"))
