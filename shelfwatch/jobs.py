@@ -3,8 +3,9 @@ raw input tables (``<source_dir>/<table>.parquet``) and returns the result
 as a DataFrame.
 
 Jobs whose result is a stored table write it below the cluster's shared
-folder (``spark.checkpoint.dir``) in a fresh run folder and return the table
-read back; the others return a lazy DataFrame.
+folder (``spark.checkpoint.dir``) and return the table read back; the others return a lazy
+DataFrame. A stored table goes to a fresh run folder, or below ``store_dir``, where the
+next run replaces it. ``as_of`` is the run time that a report judges by.
 """
 
 from __future__ import annotations
@@ -26,23 +27,28 @@ def _lazy(spark: SparkSession, source_dir: str) -> Pipeline:
     return Pipeline(read_inputs(spark, source_dir))
 
 
-def _stored(spark: SparkSession, source_dir: str, purpose: str) -> Pipeline:
+def _stored(spark: SparkSession, source_dir: str, purpose: str, store_dir: str | None = None,
+            as_of: str = DEFAULT_AS_OF) -> Pipeline:
     apply_job_settings(spark)
-    store = TableStore(spark, run_folder(spark, purpose))
-    return Pipeline(read_inputs(spark, source_dir), store)
+    store = TableStore(spark, store_dir or run_folder(spark, purpose))
+    return Pipeline(read_inputs(spark, source_dir), store, as_of, replace=True)
 
 
-def _written(spark: SparkSession, df: DataFrame, purpose: str, name: str,
-             layer: str, partition_by: str | None = None) -> DataFrame:
-    store = TableStore(spark, run_folder(spark, purpose))
+def _written(spark: SparkSession, df: DataFrame, purpose: str, name: str, layer: str,
+             partition_by: str | None = None, store_dir: str | None = None) -> DataFrame:
+    store = TableStore(spark, store_dir or run_folder(spark, purpose))
     store.publish(df, layer, name, partition_by)
     return store.read(layer, name)
 
 
 # staging
 def stage_checkouts(spark, source_dir):
-    """Typed check-out rows whose parsed check-out is at or after check-in."""
-    return _lazy(spark, source_dir).checkouts
+    """Typed check-out rows whose parsed check-out is at or after check-in.
+
+    Rows with unparseable values are in the view ``stage_checkouts_quarantine``."""
+    p = _lazy(spark, source_dir)
+    publish_view(p.quarantine, "stage_checkouts_quarantine")
+    return p.checkouts
 
 
 def stage_checkout_events(spark, source_dir):
@@ -50,26 +56,26 @@ def stage_checkout_events(spark, source_dir):
     return _lazy(spark, source_dir).checkout_events
 
 
-def quarantine_invalid_events(spark, source_dir):
+def quarantine_invalid_events(spark, source_dir, store_dir=None):
     """Stored table of check-out rows with unparseable values and the first failing field."""
     return _written(spark, _lazy(spark, source_dir).quarantine, "quarantine",
-                    "quarantine_invalid_events", "silver")
+                    "quarantine_invalid_events", "silver", store_dir=store_dir)
 
 
 # silver tables
-def fact_sessions(spark, source_dir):
+def fact_sessions(spark, source_dir, store_dir=None):
     """Stored session fact: the winning check-out of each session, partitioned by arrival day."""
-    return _stored(spark, source_dir, "fact_sessions").sessions
+    return _stored(spark, source_dir, "fact_sessions", store_dir).sessions
 
 
-def dim_books(spark, source_dir):
+def dim_books(spark, source_dir, store_dir=None):
     """Stored book dimension keyed by the MD5 of the normalised title."""
-    return _stored(spark, source_dir, "dim_books").books
+    return _stored(spark, source_dir, "dim_books", store_dir).books
 
 
-def fact_session_books(spark, source_dir):
+def fact_session_books(spark, source_dir, store_dir=None):
     """Stored session-book bridge, one row per logged book per kept event."""
-    return _stored(spark, source_dir, "fact_session_books").bridge
+    return _stored(spark, source_dir, "fact_session_books", store_dir).bridge
 
 
 def fact_session_books_deduped(spark, source_dir):
@@ -90,22 +96,22 @@ def genre_conflicts(spark, source_dir):
 # gold tables
 def monthly_metrics(spark, source_dir):
     """Visit days, sessions, books, genres and completeness per child, parish, birth date and month."""
-    return _lazy(spark, source_dir).metrics
+    return _stored(spark, source_dir, "monthly_metrics").staged().metrics
 
 
-def monthly_scores(spark, source_dir):
+def monthly_scores(spark, source_dir, store_dir=None):
     """Stored 0-100 monthly scores from four capped, weighted components."""
-    return _stored(spark, source_dir, "monthly_scores").scores
+    return _stored(spark, source_dir, "monthly_scores", store_dir).staged().scores
 
 
-def monthly_rankings(spark, source_dir):
+def monthly_rankings(spark, source_dir, store_dir=None):
     """Stored rankings within parish, age bracket and month, with cooldown eligibility."""
-    return _stored(spark, source_dir, "monthly_rankings").rankings
+    return _stored(spark, source_dir, "monthly_rankings", store_dir).staged().rankings
 
 
 def monthly_metrics_deduped(spark, source_dir):
     """Monthly metrics counting each session and each book once."""
-    return _lazy(spark, source_dir).metrics_deduped
+    return _stored(spark, source_dir, "monthly_metrics_deduped").staged().metrics_deduped
 
 
 def monthly_scores_deduped(spark, source_dir):
@@ -118,10 +124,10 @@ def monthly_rankings_per_month_cooldown(spark, source_dir):
     return _lazy(spark, source_dir).rankings_per_month
 
 
-def monthly_rankings_corrected(spark, source_dir):
+def monthly_rankings_corrected(spark, source_dir, store_dir=None):
     """Stored rankings from deduplicated scores with per-month eligibility."""
     return _written(spark, _lazy(spark, source_dir).rankings_corrected, "rankings_corrected",
-                    "monthly_rankings_corrected", "gold", "score_month")
+                    "monthly_rankings_corrected", "gold", "score_month", store_dir)
 
 
 def honoree_candidates(spark, source_dir):
@@ -138,7 +144,7 @@ def honoree_backfill(spark, source_dir):
 
 def honoree_backfill_vs_history(spark, source_dir):
     """The award replay's choices next to the recorded awards of each group and month."""
-    p = _lazy(spark, source_dir)
+    p = _stored(spark, source_dir, "honoree_backfill_scores").staged()
     chosen = build.honoree_backfill(spark, p.scores, p.inputs.honorees,
                                     run_folder(spark, "honoree_backfill_vs_history"))
     return scoring.backfill_against_history(chosen, p.scores, p.inputs.honorees)
@@ -146,7 +152,8 @@ def honoree_backfill_vs_history(spark, source_dir):
 
 def score_change_month_over_month(spark, source_dir):
     """Each reader's best monthly score next to the previous month's."""
-    return scoring.score_change_month_over_month(_lazy(spark, source_dir).scores)
+    return scoring.score_change_month_over_month(
+        _stored(spark, source_dir, "score_change").staged().scores)
 
 
 def late_score_changes(spark, source_dir):
@@ -157,9 +164,9 @@ def late_score_changes(spark, source_dir):
 
 
 # daily reports and anomaly signals
-def branch_daily_report(spark, source_dir):
+def branch_daily_report(spark, source_dir, store_dir=None):
     """Daily usage per branch, published as a view over the stored session fact."""
-    p = _stored(spark, source_dir, "branch_daily_report")
+    p = _stored(spark, source_dir, "branch_daily_report", store_dir)
     return publish_view(reports.branch_daily_report(p.sessions, p.inputs.branches),
                         "rpt_branch_daily")
 
@@ -179,9 +186,9 @@ def spike_flags(spark, source_dir):
     return anomalies.detect_spikes(_lazy(spark, source_dir).daily)
 
 
-def silence_flags(spark, source_dir):
+def silence_flags(spark, source_dir, as_of=DEFAULT_AS_OF):
     """Recent observed dates on which a recently active branch logged nothing."""
-    return anomalies.detect_silence(_lazy(spark, source_dir).daily)
+    return anomalies.detect_silence(_lazy(spark, source_dir).daily_once, as_of)
 
 
 def concentration_flags(spark, source_dir):
@@ -190,9 +197,9 @@ def concentration_flags(spark, source_dir):
     return anomalies.detect_concentration(p.sessions, p.daily)
 
 
-def anomaly_report(spark, source_dir):
+def anomaly_report(spark, source_dir, store_dir=None, as_of=DEFAULT_AS_OF):
     """Spike, silence and concentration flags in one report, published as a view."""
-    p = _stored(spark, source_dir, "anomaly_report")
+    p = _stored(spark, source_dir, "anomaly_report", store_dir, as_of)
     return publish_view(p.anomalies, "rpt_anomaly_detection")
 
 
@@ -207,14 +214,14 @@ def spike_flags_calendar_days(spark, source_dir):
     return anomalies.detect_spikes_calendar_days(_lazy(spark, source_dir).daily)
 
 
-def silence_flags_calendar_dates(spark, source_dir):
+def silence_flags_calendar_dates(spark, source_dir, as_of=DEFAULT_AS_OF):
     """Silence flags over every calendar date of the last week."""
-    return anomalies.detect_silence_calendar_dates(_lazy(spark, source_dir).daily)
+    return anomalies.detect_silence_calendar_dates(_lazy(spark, source_dir).daily_once, as_of)
 
 
-def anomaly_report_calendar(spark, source_dir):
+def anomaly_report_calendar(spark, source_dir, store_dir=None, as_of=DEFAULT_AS_OF):
     """The anomaly report with calendar-day baselines and a calendar date spine."""
-    p = _stored(spark, source_dir, "anomaly_report_calendar")
+    p = _stored(spark, source_dir, "anomaly_report_calendar", store_dir, as_of)
     return publish_view(p.anomalies_calendar, "rpt_anomaly_detection_calendar")
 
 
@@ -258,7 +265,8 @@ def librarian_daily_activity(spark, source_dir):
 
 def check_not_null_columns(spark, source_dir):
     """Null counts of every column declared not null."""
-    return quality.check_not_null_columns(_lazy(spark, source_dir).tables())
+    return quality.check_not_null_columns(
+        _stored(spark, source_dir, "check_not_null_columns").staged().tables())
 
 
 def check_unique_sessions(spark, source_dir):
@@ -307,17 +315,18 @@ def check_single_rank_one(spark, source_dir):
     return quality.check_single_rank_one(_lazy(spark, source_dir).rankings)
 
 
-def quality_report(spark, source_dir):
+def quality_report(spark, source_dir, store_dir=None, as_of=DEFAULT_AS_OF):
     """The 34 assertions over the tables of a nightly build."""
+    apply_job_settings(spark)
     inputs = read_inputs(spark, source_dir)
-    store = TableStore(spark, run_folder(spark, "quality_report"))
-    build.nightly_build(spark, inputs, store)
-    return quality.quality_report(Pipeline(inputs, store).tables())
+    store = TableStore(spark, store_dir or run_folder(spark, "quality_report"))
+    build.nightly_build(spark, inputs, store, as_of)
+    return quality.quality_report(Pipeline(inputs, store, as_of).tables())
 
 
-def source_freshness(spark, source_dir):
+def source_freshness(spark, source_dir, as_of=DEFAULT_AS_OF):
     """Age of the newest arrival day: pass, warn or error."""
-    return quality.source_freshness(_lazy(spark, source_dir).inputs.events)
+    return quality.source_freshness(_lazy(spark, source_dir).inputs.events, as_of)
 
 
 # analytics
@@ -353,9 +362,9 @@ def unmatched_checkins(spark, source_dir):
     return analytics.unmatched_checkins(_lazy(spark, source_dir).inputs.events)
 
 
-def branch_monthly_summary(spark, source_dir):
+def branch_monthly_summary(spark, source_dir, as_of=DEFAULT_AS_OF):
     """Monthly branch usage with its anomaly flag counts."""
-    p = _lazy(spark, source_dir)
+    p = _stored(spark, source_dir, "branch_monthly_summary", as_of=as_of)
     return analytics.branch_monthly_summary(p.sessions, p.inputs.branches, p.anomalies)
 
 
@@ -419,8 +428,7 @@ def session_length_consistency(spark, source_dir):
 
 def branch_session_forecast(spark, source_dir):
     """Per-branch daily session forecast for the next four weeks."""
-    p = _lazy(spark, source_dir)
-    return forecast.branch_session_forecast(p.daily)
+    return forecast.branch_session_forecast(_lazy(spark, source_dir).daily_once)
 
 
 # builds

@@ -238,21 +238,21 @@ def duplicate_delivery_report(events: DataFrame) -> DataFrame:
     """Per arrival day: check-out rows, byte-identical repeats, and sessions
     whose check-outs carry two or more distinct event ids anywhere."""
     checkouts = events.filter(F.col("event_type") == CHECKOUT)
-    rows = checkouts.groupBy("dt").agg(F.count(F.lit(1)).alias("checkout_rows"))
-    distinct_rows = checkouts.distinct().groupBy("dt").agg(F.count(F.lit(1)).alias("__distinct"))
-    multi = (checkouts.filter(F.col("payload.session_id").isNotNull())
-             .groupBy(F.col("payload.session_id").alias("session_id"))
-             .agg(F.count_distinct("envelope.event_id").alias("__ids"))
-             .filter(F.col("__ids") >= 2).select("session_id"))
-    day_sessions = (checkouts.select("dt", F.col("payload.session_id").alias("session_id"))
-                    .filter(F.col("session_id").isNotNull()).distinct())
-    multi_per_day = (day_sessions.join(multi, "session_id", "left_semi")
-                     .groupBy("dt").agg(F.count(F.lit(1)).alias("multi_event_sessions")))
-    zero = F.lit(0).cast("long")
-    return (rows.join(distinct_rows, "dt", "left").join(multi_per_day, "dt", "left")
-            .select(F.col("dt").alias("partition_dt"), "checkout_rows",
-                    (F.col("checkout_rows") - F.col("__distinct")).alias("exact_repeats"),
-                    F.coalesce("multi_event_sessions", zero).alias("multi_event_sessions")))
+    # Rows are compared by a digest of their JSON text, which leaves NULL fields out but names all
+    # others, so different rows have different texts.
+    digest = F.unhex(F.md5(F.to_json(F.struct(*events.columns))))
+    rows = (checkouts.select("dt", digest.alias("row")).groupBy("dt", "row")
+            .agg(F.count(F.lit(1)).alias("times"))
+            .groupBy("dt").agg(F.sum("times").alias("checkout_rows"),
+                               F.sum(F.col("times") - 1).alias("exact_repeats")))
+    session = F.col("payload.session_id")
+    multi = (checkouts.filter(session.isNotNull()).groupBy(session.alias("session_id"))
+             .agg(F.count_distinct("envelope.event_id").alias("ids"), F.collect_set("dt").alias("days"))
+             .filter("ids >= 2").select(F.explode("days").alias("dt"))
+             .groupBy("dt").agg(F.count(F.lit(1)).alias("multi_event_sessions")))
+    return (rows.join(multi, "dt", "left")
+            .select(F.col("dt").alias("partition_dt"), "checkout_rows", "exact_repeats",
+                    F.coalesce("multi_event_sessions", F.lit(0)).alias("multi_event_sessions")))
 
 
 # Score bands for engagement tiers: (lower bound inclusive, label).

@@ -205,16 +205,19 @@ def union_signals(spikes: DataFrame, silences: DataFrame, concentration: DataFra
 
 
 def anomaly_report(sessions: DataFrame, branches: DataFrame, as_of: str = DEFAULT_AS_OF,
-                   calendar: bool = False) -> DataFrame:
+                   calendar: bool = False, lazy: bool = False) -> DataFrame:
     """The daily anomaly report.  ``calendar=True`` uses calendar-day
     baselines and a calendar date spine, so closures and outages show.
 
     The daily counts feed six branches of the plan; they are checkpointed
     once (a reliable checkpoint in the cluster's checkpoint folder), so the
-    session fact is scanned once however large it is.
+    session fact is scanned once however large it is.  ``lazy=True`` leaves that out, for a view
+    that must follow its tables.
     """
-    ensure_checkpoint_dir(sessions.sparkSession)
-    daily = branch_day_counts(sessions, branches).checkpoint()
+    daily = branch_day_counts(sessions, branches)
+    if not lazy:
+        ensure_checkpoint_dir(sessions.sparkSession)
+        daily = daily.checkpoint()
     if calendar:
         spikes = detect_spikes_calendar_days(daily)
         silences = detect_silence_calendar_dates(daily, as_of)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,11 +11,15 @@ from ..operators.windows import dedupe_latest
 from ..sources.readers import Inputs
 from ..sources.day_tables import DayTable
 from ..sources.sinks import TableStore, publish_view
-from . import anomalies, books as book_plans, reports, scoring, sessions as session_plans, staging
+from . import anomalies, reports, scoring, sessions as session_plans, staging
 from .pipeline import PUBLISHED_TABLES, Pipeline
 
 LOG = logging.getLogger(__name__)
 
+# The pipeline's property that builds each published table.
+BUILT_BY = {"fact_sessions": "sessions", "dim_books": "books", "fact_session_books": "bridge",
+            "monthly_scores": "scores", "monthly_rankings": "rankings"}
+
 
 def nightly_build(spark: SparkSession, inputs: Inputs, store: TableStore,
                   as_of: str = anomalies.DEFAULT_AS_OF) -> DataFrame:
@@ -27,30 +30,11 @@ def nightly_build(spark: SparkSession, inputs: Inputs, store: TableStore,
     same input publishes equal tables.  Reports are published as views over
     the stored tables.  Returns one row per table with its row count.
     """
-    lazy = Pipeline(inputs)
-    builders = {
-        "fact_sessions": lambda p: session_plans.fact_sessions_from(p.checkouts),
-        "dim_books": lambda p: book_plans.dim_books_from(p.checkout_events),
-        "fact_session_books": lambda p: book_plans.fact_session_books_from(p.checkout_events),
-        "monthly_scores": lambda p: scoring.monthly_scores_from(
-            scoring.monthly_metrics_from(p.checkouts, inputs.children,
-                                         store.read("silver", "fact_session_books"),
-                                         store.read("silver", "dim_books"))),
-        "monthly_rankings": lambda p: scoring.monthly_rankings_from(
-            store.read("gold", "monthly_scores"), inputs.honorees),
-    }
-    # Both staging views feed two tables each: parse the raw events once per
-    # view.  A lost cached block is recomputed from the raw files.
-    lazy.checkouts.persist(StorageLevel.MEMORY_AND_DISK)
-    lazy.checkout_events.persist(StorageLevel.MEMORY_AND_DISK)
+    built = Pipeline(inputs, store, as_of, replace=True).staged()
     results = []
-    try:
-        for name, layer, partition_by in PUBLISHED_TABLES:
-            published = store.publish(builders[name](lazy), layer, name, partition_by)
-            results.append((name, layer, published.rows))
-    finally:
-        lazy.checkouts.unpersist()
-        lazy.checkout_events.unpersist()
+    for name, layer, _ in PUBLISHED_TABLES:
+        getattr(built, BUILT_BY[name])
+        results.append((name, layer, store.current(layer, name)["rows"]))
     stored = Pipeline(inputs, store, as_of)
     for name, view in [("fact_sessions", stored.sessions), ("dim_books", stored.books),
                        ("fact_session_books", stored.bridge),
@@ -58,7 +42,8 @@ def nightly_build(spark: SparkSession, inputs: Inputs, store: TableStore,
                        ("fct_monthly_rankings", stored.rankings),
                        ("rpt_branch_daily",
                         reports.branch_daily_report(stored.sessions, inputs.branches)),
-                       ("rpt_anomaly_detection", stored.anomalies),
+                       ("rpt_anomaly_detection",
+                        anomalies.anomaly_report(stored.sessions, inputs.branches, as_of, lazy=True)),
                        ("rpt_bronze_health_daily", reports.bronze_health_daily(inputs.events)),
                        ("rpt_silver_health_daily",
                         reports.silver_health_daily(inputs.events, stored.sessions,
@@ -81,8 +66,9 @@ def rebuild_after_stop(spark: SparkSession, inputs: Inputs, store: TableStore) -
     """
     for name, versions in stale_versions(store).items():
         if versions:
-            LOG.warning("%s: ignoring %d unpublished version(s) from a stopped run: %s",
+            LOG.warning("%s: discarding %d unpublished version(s) from a stopped run: %s",
                         name, len(versions), ", ".join(versions))
+            store.discard(layers[name], name, versions)
     return nightly_build(spark, inputs, store)
 
 

@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from ..session import ensure_checkpoint_dir
 from ..sources.readers import Inputs
 from ..sources.sinks import TableStore
 from . import anomalies, books, scoring, sessions, staging
@@ -28,11 +29,23 @@ PUBLISHED_TABLES = [
 
 
 class Pipeline:
+    """``replace`` builds the stored tables anew, each once; otherwise tables that the store
+    already holds are read."""
+
     def __init__(self, inputs: Inputs, store: TableStore | None = None,
-                 as_of: str = anomalies.DEFAULT_AS_OF):
+                 as_of: str = anomalies.DEFAULT_AS_OF, replace: bool = False):
         self.inputs = inputs
         self.store = store
         self.as_of = as_of
+        self.replace = replace
+
+    def staged(self) -> Pipeline:
+        """This pipeline with both staging views stored first, for runs that build several tables:
+        the raw events are then parsed once for each view, however many tables follow."""
+        for name in ("checkouts", "checkout_events"):
+            self.store.publish(getattr(self, name), "staging", name)
+            self.__dict__[name] = self.store.read("staging", name)
+        return self
 
     # staging
     @cached_property
@@ -51,7 +64,7 @@ class Pipeline:
         if self.store is None:
             return build()
         layer = next(layer for n, layer, _ in PUBLISHED_TABLES if n == name)
-        if self.store.current(layer, name) is None:
+        if self.replace or self.store.current(layer, name) is None:
             partition = next(p for n, _, p in PUBLISHED_TABLES if n == name)
             self.store.publish(build(), layer, name, partition)
         return self.store.read(layer, name)
@@ -112,6 +125,12 @@ class Pipeline:
     def daily(self) -> DataFrame:
         return anomalies.branch_day_counts(self.sessions, self.inputs.branches)
 
+    @cached_property
+    def daily_once(self) -> DataFrame:
+        """``daily`` computed now, for reports that read it several times."""
+        ensure_checkpoint_dir(self.inputs.events.sparkSession)
+        return self.daily.checkpoint()
+
     @cached_property
     def anomalies(self) -> DataFrame:
         return anomalies.anomaly_report(self.sessions, self.inputs.branches, self.as_of)

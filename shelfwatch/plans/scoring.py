@@ -85,15 +85,14 @@ def period_activity(visits: DataFrame, book_stats: DataFrame,
                     on: Sequence[str] = ("session_id",)) -> DataFrame:
     """Group staged visits (already carrying parish, birth date and month) with
     their book statistics, found by ``on``, into monthly metrics."""
-    # A NULL session id never matches; those rows skip the join instead of
-    # all landing in one shuffle partition.
-    no_session = visits.filter(F.col("session_id").isNull())
-    for c in book_stats.columns:
-        if c not in on:
-            no_session = no_session.withColumn(c, F.lit(None).cast(book_stats.schema[c].dataType))
-    joined = (visits.filter(F.col("session_id").isNotNull())
-              .join(book_stats, list(on), "left")
-              .unionByName(no_session))
+    # A NULL session id never matches.  Those rows get keys of their own, which books never
+    # have, so they don't all land in one shuffle partition.
+    spread = F.when(F.col("session_id").isNull(), F.xxhash64(*METRIC_KEYS, "__visit_date"))
+    keyed = visits.withColumn("__session", F.coalesce("session_id", F.lit(""))).withColumn(
+        "__spread", F.coalesce(F.nullif(spread, F.lit(0)), F.when(spread.isNull(), 0).otherwise(1)))
+    books = (book_stats.withColumnRenamed("session_id", "__session")
+             .withColumn("__spread", F.lit(0).cast("long")))
+    joined = keyed.join(books, ["__session", "__spread", *[c for c in on if c != "session_id"]], "left")
     has_books = F.col("__books").isNotNull()
     metrics = joined.groupBy(*METRIC_KEYS).agg(
         F.count_distinct("__visit_date").alias("visit_days"),

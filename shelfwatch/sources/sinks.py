@@ -158,4 +158,13 @@ class TableStore:
             text = read_text(self.spark, f"{self.table_dir(layer, name)}/_commits/{c}")
             committed.add(json.loads(text)["version"])
         found = list_names(self.spark, f"{self.table_dir(layer, name)}/versions")
-        return [v for v in found if v not in committed]
+        return [v for v in found if v not in committed | self.discarded(layer, name)]
+
+    def discarded(self, layer: str, name: str) -> set[str]:
+        """Versions given up after a stopped run; their files may be removed."""
+        return set(list_names(self.spark, f"{self.table_dir(layer, name)}/_discarded"))
+
+    def discard(self, layer: str, name: str, versions: list[str]) -> None:
+        """Record that unpublished versions will never be published.  No file is deleted."""
+        for version in versions:
+            write_text_atomically(self.spark, f"{self.table_dir(layer, name)}/_discarded/{version}", "")
