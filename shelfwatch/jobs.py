@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import (analytics, anomalies, books, build, forecast, occupancy, past_states,
-                    quality, reports, scoring)
+                    quality, recommendations, reports, scoring, side_tables)
 from .plans.anomalies import DEFAULT_AS_OF
 from .plans.pipeline import Pipeline
 from .session import apply_job_settings, run_folder
-from .sources.readers import read_inputs
+from .sources.readers import read_inputs, read_side_tables
 from .sources.sinks import TableStore, publish_view
 from .streaming import jobs as stream_jobs
 
@@ -156,6 +156,22 @@ def score_change_month_over_month(spark, source_dir):
         _stored(spark, source_dir, "score_change").staged().scores)
 
 
+def award_approval_review(spark, source_dir):
+    """Shortlisted readers with the signs of unusual activity in their sessions."""
+    p = _stored(spark, source_dir, "award_approval_review").staged()
+    daily = p.daily_once
+    return scoring.award_approval_review(
+        scoring.honoree_candidates_from(p.rankings_per_month), p.sessions,
+        anomalies.detect_spikes(daily), anomalies.detect_concentration(p.sessions, daily), p.scores_deduped)
+
+
+def reader_recommendations(spark, source_dir):
+    """The ten unread titles that fit each reader best, ties kept."""
+    p = _lazy(spark, source_dir)
+    return recommendations.reader_recommendations(p.bridge_deduped.select("child_id", "book_key").distinct()
+                                                  .checkpoint(), p.books)
+
+
 def late_score_changes(spark, source_dir):
     """Readers whose score or shortlist place changed after their month had closed."""
     p = _lazy(spark, source_dir)
@@ -442,6 +458,20 @@ def nightly_build(spark, source_dir, store_dir=None, as_of=DEFAULT_AS_OF):
     return build.nightly_build(spark, read_inputs(spark, source_dir), store, as_of)
 
 
+def nightly_changes(spark, source_dir, store_dir=None, day=None):
+    """Rows that one night's arrivals add to and remove from each stored table."""
+    apply_job_settings(spark)
+    store = TableStore(spark, store_dir or run_folder(spark, "nightly_changes"))
+    return build.nightly_changes(spark, read_inputs(spark, source_dir), store, day)
+
+
+def load_source_files(spark, source_dir, store_dir=None):
+    """Side tables loaded from their JSON and CSV files, replacing the stored ones."""
+    apply_job_settings(spark)
+    store = TableStore(spark, store_dir or run_folder(spark, "load_source_files"))
+    return side_tables.load_side_tables(read_side_tables(spark, source_dir), store)
+
+
 def upsert_fact_sessions(spark, source_dir, store_dir=None):
     """Merge arrival days into a stored session fact in order; returns the fact.
     With the same ``store_dir`` the next run applies only the days not applied yet."""

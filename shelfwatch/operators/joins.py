@@ -57,6 +57,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
         cond = c if cond is None else cond & c
+    if how == "left_semi":
+        return left.join(r, cond, how)
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 

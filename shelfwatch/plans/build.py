@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,6 +53,45 @@ def nightly_build(spark: SparkSession, inputs: Inputs, store: TableStore,
     return spark.createDataFrame(results, "table_name string, layer string, row_count bigint")
 
 
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``rows_before, rows_after, rows_added, rows_removed`` of two tables as collections of rows.
+
+    Rows are equal when their JSON texts are; their digests are counted, repeats included, so no
+    row is compared with another.
+    """
+    signed = None
+    for table, sign in ((before, -1), (after, 1)):
+        digest = F.unhex(F.md5(F.to_json(F.struct(*before.columns))))
+        rows = table.select(digest.alias("row"), F.lit(sign).alias("sign"))
+        signed = rows if signed is None else signed.unionByName(rows)
+    counts = signed.groupBy("row").agg(F.count_if(F.col("sign") < 0).alias("before"),
+                                       F.count_if(F.col("sign") > 0).alias("after"))
+    more = F.col("after") - F.col("before")
+    sums = {"rows_before": F.col("before"), "rows_after": F.col("after"),
+            "rows_added": F.greatest(more, F.lit(0)), "rows_removed": F.greatest(-more, F.lit(0))}
+    return counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(n) for n, c in sums.items()])
+
+
+def nightly_changes(spark: SparkSession, inputs: Inputs, store: TableStore,
+                    day: str | None = None) -> DataFrame:
+    """How the arrivals of ``day`` (default: the newest) change each stored table.
+
+    The build without that day comes first, then the build with it replaces its tables.  The
+    rank in a month is left out, since one new reader moves everybody below.
+    """
+    day = day or inputs.events.agg(F.max("dt")).first()[0] or ""
+    states = []
+    for arrived in (F.col("dt") < day, F.col("dt") <= day):
+        nightly_build(spark, replace(inputs, events=inputs.events.filter(arrived)), store)
+        states.append({name: store.current(layer, name) for name, layer, _ in PUBLISHED_TABLES})
+    changes = None
+    for name, layer, _ in PUBLISHED_TABLES:
+        before, after = (store.read(layer, name, s[name]).drop("parish_rank") for s in states)
+        found = row_changes(before, after).select(F.lit(name).alias("table_name"), "*")
+        changes = found if changes is None else changes.unionByName(found)
+    return changes
+
+
 def stale_versions(store: TableStore) -> dict[str, list[str]]:
     """Version folders left by stopped runs, per table; readers never see them."""
     return {name: store.unpublished_versions(layer, name) for name, layer, _ in PUBLISHED_TABLES}

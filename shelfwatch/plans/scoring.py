@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import completed_years, month_start
 from ..functions.numeric import round_half_up, safe_ratio
 from ..functions.parsing import parse_date_strict
-from ..operators.joins import enrich_with_fallback
+from ..operators.joins import enrich_with_fallback, join_null_safe
 from ..operators.windows import dedupe_latest, rank_within_group
 from .sessions import latest_event_order
 
@@ -258,6 +258,27 @@ def honoree_candidates_from(rankings: DataFrame) -> DataFrame:
                             "total_score"))
 
 
+def award_approval_review(candidates: DataFrame, sessions: DataFrame, spikes: DataFrame,
+                          concentration: DataFrame, deduped: DataFrame) -> DataFrame:
+    """Shortlisted readers with their sessions of the month, how many of them fell on flagged
+    branch-days, and the score without repeated deliveries."""
+    day = ["partition_dt", "branch_id"]
+    read = sessions.select("child_id", month_start(F.col("checked_in_at")).alias("score_month"), *day)
+    read = join_null_safe(read, candidates.select("child_id", "score_month").distinct(),
+                          ["child_id", "score_month"], "left_semi")
+    marked = join_null_safe(read, spikes.select(*day, F.lit(1).alias("spike")), day)
+    marked = join_null_safe(marked, concentration.select(
+        *day, F.col("top_child_id").alias("child_id"), F.lit(1).alias("concentration")), [*day, "child_id"])
+    counts = marked.groupBy("child_id", "score_month").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count("spike").alias("spike_sessions"),
+        F.count("concentration").alias("concentration_sessions"))
+    reviewed = join_null_safe(candidates, counts, ["child_id", "score_month"])
+    honest = deduped.select(*METRIC_KEYS, F.col("total_score").alias("repeat_free_score"))
+    zero = F.lit(0).cast("long")
+    return join_null_safe(reviewed, honest, METRIC_KEYS).select(
+        *candidates.columns, *[F.coalesce(c, zero).alias(c) for c in counts.columns[2:]], "repeat_free_score")
+
+
 def score_change_month_over_month(scores: DataFrame) -> DataFrame:
     """Each reader's best monthly score next to the previous calendar month's."""
     best = (scores.filter(F.col("child_id").isNotNull())

@@ -10,9 +10,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .schemas import BRANCHES, CHILDREN, HONOREES, INPUT_SCHEMAS, RAW_EVENTS
+from .sinks import list_names
+
+# Largest file of JSON objects that is read whole.
+WHOLE_FILE_BYTES = 4_000_000
+# Stands for a missing value while reading, and never occurs as text.
+_NO_VALUE = "\x00"
 
 
 def scan_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -21,15 +28,34 @@ def scan_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
 
 
 def scan_json_records(spark: SparkSession, path: str, schema: T.StructType,
-                      multiline: bool = False) -> DataFrame:
-    """One-record-per-file (or per-line) JSON side tables such as registrations."""
-    return spark.read.schema(schema).option("multiLine", multiline).json(path)
+                      whole_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """JSON objects from many small files, such as registrations.
+
+    A file holds one object, on one line or several, or any number of objects on lines of their
+    own.  Files of up to ``whole_bytes`` are read whole to tell which; larger ones are
+    read by line.  All values come back as written; absent and null fields are NULL.  A
+    damaged object fails the query.
+    """
+    size = F.col("_metadata.file_size")
+    small = spark.read.text(path, wholetext=True).filter(size <= whole_bytes)
+    large = spark.read.text(path).filter(size > whole_bytes)
+    lines = F.filter(F.transform(F.split("value", "\n"), lambda x: F.btrim(x, F.lit(" \t\r"))), lambda x: x != "")
+    own_lines = F.forall(lines, lambda x: x.startswith("{") & x.endswith("}"))
+    records = small.select(F.explode(F.when(own_lines, lines).otherwise(F.array("value"))).alias("value"))
+    text = records.unionByName(large.filter(F.btrim("value", F.lit(" \t\r")) != ""))
+    return text.select(F.from_json("value", schema, {"mode": "FAILFAST"}).alias("record")).select("record.*")
 
 
 def scan_csv_dimension(spark: SparkSession, path: str,
                        schema: T.StructType = BRANCHES) -> DataFrame:
-    """A small dimension shipped as CSV with a header row."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+    """A small dimension shipped as comma-separated text with a header, columns in any order.
+
+    Quoted values may hold commas, line breaks and doubled quotes.  ``""`` is an empty text and
+    nothing between two commas is NULL.
+    """
+    read = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"',
+                          nullValue=_NO_VALUE, emptyValue="")
+    return read.select(*[F.col(f.name).cast(f.dataType) for f in schema])
 
 
 def scan_table(spark: SparkSession, path: str, schema: T.StructType,
@@ -42,17 +68,28 @@ def scan_table(spark: SparkSession, path: str, schema: T.StructType,
 class Inputs:
     """The four raw inputs of the programme."""
 
-    events: DataFrame
+    events: DataFrame | None
     children: DataFrame
     honorees: DataFrame
     branches: DataFrame
 
 
-def read_inputs(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Inputs:
-    """Read ``<source_dir>/<table>.parquet`` for each of the four inputs."""
+def read_inputs(spark: SparkSession, source_dir: str) -> Inputs:
+    """The four inputs below ``source_dir``.
+
+    Each is a file or folder ``<table>.parquet``, or, for the side tables, ``<table>.json`` with JSON
+    objects or ``<table>.csv`` with a header.
+    """
+    folder = source_dir.rstrip("/")
+    present = set(list_names(spark, folder))
+
     def load(name: str) -> DataFrame:
-        return scan_table(spark, f"{source_dir.rstrip('/')}/{name}.{fmt}",
-                          INPUT_SCHEMAS[name], fmt)
+        schema = INPUT_SCHEMAS[name]
+        if f"{name}.parquet" not in present and f"{name}.json" in present:
+            return scan_json_records(spark, f"{folder}/{name}.json", schema)
+        if f"{name}.parquet" not in present and f"{name}.csv" in present:
+            return scan_csv_dimension(spark, f"{folder}/{name}.csv", schema)
+        return scan_table(spark, f"{folder}/{name}.parquet", schema)
 
     return Inputs(
         events=load("bronze_checkouts_raw"),
@@ -62,5 +99,14 @@ def read_inputs(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> I
     )
 
 
-__all__ = ["Inputs", "read_inputs", "scan_csv_dimension", "scan_events",
+def read_side_tables(spark: SparkSession, source_dir: str) -> Inputs:
+    """The side tables alone, from their JSON and CSV files."""
+    folder = source_dir.rstrip("/")
+    return Inputs(events=None,
+                  children=scan_json_records(spark, f"{folder}/children_dim.json", CHILDREN),
+                  honorees=scan_json_records(spark, f"{folder}/monthly_honorees.json", HONOREES),
+                  branches=scan_csv_dimension(spark, f"{folder}/dim_branches.csv"))
+
+
+__all__ = ["Inputs", "read_inputs", "read_side_tables", "scan_csv_dimension", "scan_events",
            "scan_json_records", "scan_table", "CHILDREN", "HONOREES"]

@@ -142,9 +142,9 @@ class TableStore:
                 break
         return Published(name, layer, version, path, rows)
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        """The current version of a table, with its declared schema."""
-        commit = self.current(layer, name)
+    def read(self, layer: str, name: str, commit: dict | None = None) -> DataFrame:
+        """The current version of a table, or that of an earlier commit, with its declared schema."""
+        commit = commit or self.current(layer, name)
         if commit is None:
             raise FileNotFoundError(f"{layer}.{name} has never been published")
         schema = T.StructType.fromJson(json.loads(commit["schema"]))

@@ -16,7 +16,7 @@ def test_json_records_keep_text_leaves(spark, tmp_path):
     # Made-up registrations, one record per file, one pretty-printed.
     (tmp_path / "a.json").write_text('{"child_id": "c1", "parish": "North", "date_of_birth": "2015-01-02"}')
     (tmp_path / "b.json").write_text('{\n  "child_id": "c2",\n  "parish": null\n}')
-    rows = scan_json_records(spark, str(tmp_path), CHILDREN, multiline=True).orderBy("child_id").collect()
+    rows = scan_json_records(spark, str(tmp_path), CHILDREN).orderBy("child_id").collect()
     assert [tuple(r) for r in rows] == [("c1", "North", "2015-01-02"), ("c2", None, None)]
 
 
