@@ -168,8 +168,7 @@ def award_approval_review(spark, source_dir):
 def reader_recommendations(spark, source_dir):
     """The ten unread titles that fit each reader best, ties kept."""
     p = _lazy(spark, source_dir)
-    return recommendations.reader_recommendations(p.bridge_deduped.select("child_id", "book_key").distinct()
-                                                  .checkpoint(), p.books)
+    return recommendations.reader_recommendations(p.bridge_deduped, p.books)
 
 
 def late_score_changes(spark, source_dir):
