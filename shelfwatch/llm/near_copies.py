@@ -41,6 +41,8 @@ BIN_SIZE = 8
 #: Buckets of the count sketch, as a power of two.
 SKETCH_BITS = 20
 _PARTS = 16
+#: Hash slots of ids by which texts are left out before the shuffle; the most rows ever broadcast.
+SLOTS = 1 << 20
 
 
 def shingles_of(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -359,7 +361,12 @@ def near_copy_groups(documents: DataFrame, words: int = 5, percent: int = 80, id
                 own = pa.array([hashes[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("id"), part.column("root"), part.column("rows"), own], ["id", "root", "rows", "shingles"])
 
-    sets = texts.join(places, "id").mapInArrow(read, "id long, root long, rows long, shingles binary").select(*in_chunks("root"), "id", "shingles")
+    # Texts whose slot holds no possible copy stay where they are. On very large corpora more slots
+    # are taken and more texts move; the join decides in any case.
+    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS))
+    taken = places.select(slot.alias("slot")).distinct()
+    moved = texts.withColumn("slot", slot).join(F.broadcast(taken), "slot", "left_semi").drop("slot")
+    sets = moved.join(places, "id").mapInArrow(read, "id long, root long, rows long, shingles binary").select(*in_chunks("root"), "id", "shingles")
     links = sorted_blocks(sets).mapInArrow(exact_links(percent), "a long, b long")
     roots = connected_groups(links)
     found = profiles.select("id", "size", "key_a", "key_b").join(classes, ["size", "key_a", "key_b"], "left").join(roots, F.col("class_id") == F.col("node"), "left")
