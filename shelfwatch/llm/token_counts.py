@@ -1,4 +1,4 @@
-"""Exact token counts of whole texts by a compiled two-level transducer.
+"""Exact token counts of whole texts by a two-level transducer.
 
 The upper level is a small deterministic machine over bytes that finds where a text
 can be cut without changing its tokens: at a run of white space that follows
@@ -8,8 +8,8 @@ the maps are composed by a parallel prefix scan, and a second pass with the know
 start states emits the cuts. So a text of any length costs the same per byte.
 
 The lower level has one transition for each fragment between cuts, annotated with the
-number of tokens it emits. Annotations are compiled from the tokenizer's own file the
-first time a fragment is met and kept for the life of the worker.
+number of tokens it emits. The merges inside a fragment are not compiled: the tokenizer's own
+library counts each fragment the first time it is met, and the worker remembers the count.
 
 Byte-level BPE tokenizers whose split pattern never joins a non-space with the white
 space after it are covered; special strings inside a text count as the tokenizer
