@@ -101,14 +101,15 @@ def rebuild_after_stop(spark: SparkSession, inputs: Inputs, store: TableStore) -
     """Rerun the nightly build over a store a stopped run may have left behind.
 
     Partial output of the stopped run sits in version folders no commit
-    points to; they are detected and left unpublished, and the fresh run
-    commits complete versions of all five tables.
+    points to; they are detected and recorded as discarded, so they are never
+    published, and the fresh run commits complete versions of all five tables.
     """
-    for name, versions in stale_versions(store).items():
-        if versions:
+    stale = stale_versions(store)
+    for name, layer, _ in PUBLISHED_TABLES:
+        if stale[name]:
             LOG.warning("%s: discarding %d unpublished version(s) from a stopped run: %s",
-                        name, len(versions), ", ".join(versions))
-            store.discard(layers[name], name, versions)
+                        name, len(stale[name]), ", ".join(stale[name]))
+            store.discard(layer, name, stale[name])
     return nightly_build(spark, inputs, store)
 
 
