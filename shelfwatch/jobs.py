@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import (analytics, anomalies, books, build, forecast, occupancy, past_states,
-                    quality, recommendations, reports, scoring, side_tables)
+                    quality, recommendations, reports, scoring, side_tables,
+                    withdrawals)
 from .plans.anomalies import DEFAULT_AS_OF
 from .plans.pipeline import Pipeline
 from .session import apply_job_settings, run_folder
@@ -464,6 +465,16 @@ def nightly_changes(spark, source_dir, store_dir=None, day=None):
     return build.nightly_changes(spark, read_inputs(spark, source_dir), store, day)
 
 
+def erase_readers(spark, source_dir, store_dir=None, child_ids=None):
+    """Erase readers from the inputs' copies and every stored table; row counts before and after.
+
+    ``child_ids`` is a list of ids; by default every reader who isn't registered goes."""
+    apply_job_settings(spark)
+    store = TableStore(spark, store_dir or run_folder(spark, "erase_readers"))
+    ids = None if child_ids is None else spark.createDataFrame([(c,) for c in child_ids], "child_id string")
+    return withdrawals.erase_readers(spark, read_inputs(spark, source_dir), store, ids)
+
+
 def load_source_files(spark, source_dir, store_dir=None):
     """Side tables loaded from their JSON and CSV files, replacing the stored ones."""
     apply_job_settings(spark)

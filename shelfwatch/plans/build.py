@@ -31,7 +31,13 @@ def nightly_build(spark: SparkSession, inputs: Inputs, store: TableStore,
     same input publishes equal tables.  Reports are published as views over
     the stored tables.  Returns one row per table with its row count.
     """
-    built = Pipeline(inputs, store, as_of, replace=True).staged()
+    return publish_tables(Pipeline(inputs, store, as_of, replace=True).staged())
+
+
+def publish_tables(built: Pipeline) -> DataFrame:
+    """Build the stored tables of a replacing pipeline, and the report views over them."""
+    inputs, store, as_of = built.inputs, built.store, built.as_of
+    spark = store.spark
     results = []
     for name, layer, _ in PUBLISHED_TABLES:
         getattr(built, BUILT_BY[name])

@@ -147,6 +147,8 @@ class TableStore:
         commit = commit or self.current(layer, name)
         if commit is None:
             raise FileNotFoundError(f"{layer}.{name} has never been published")
+        if commit["version"] in self.discarded(layer, name):
+            raise FileNotFoundError(f"version {commit['version']} of {layer}.{name} was given up")
         schema = T.StructType.fromJson(json.loads(commit["schema"]))
         return self.spark.read.schema(schema).parquet(commit["path"])
 
@@ -161,10 +163,16 @@ class TableStore:
         return [v for v in found if v not in committed | self.discarded(layer, name)]
 
     def discarded(self, layer: str, name: str) -> set[str]:
-        """Versions given up after a stopped run; their files may be removed."""
+        """Versions given up, which can't be read; their files may be removed."""
         return set(list_names(self.spark, f"{self.table_dir(layer, name)}/_discarded"))
 
     def discard(self, layer: str, name: str, versions: list[str]) -> None:
-        """Record that unpublished versions will never be published.  No file is deleted."""
-        for version in versions:
+        """Record that versions are given up.  No file is deleted."""
+        for version in sorted(set(versions) - self.discarded(layer, name)):
             write_text_atomically(self.spark, f"{self.table_dir(layer, name)}/_discarded/{version}", "")
+
+    def keep_only_current(self, layer: str, name: str) -> None:
+        """Give up all versions but the current one, those of stopped runs included."""
+        kept = self.current(layer, name)["version"]
+        found = list_names(self.spark, f"{self.table_dir(layer, name)}/versions")
+        self.discard(layer, name, [v for v in found if v != kept])
