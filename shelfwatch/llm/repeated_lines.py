@@ -12,8 +12,9 @@ or left out, by deletion neighbourhoods:
    each group of equal keys needs only its earliest line.
 
 A line goes if an earlier line lies within the bound. Exact repeats go at any length.
-Lines under ``least_words`` words say too little for one changed word to be a copy, so
-steps 2 and 3 leave them out. Blank lines part paragraphs and stay. Groups of any size
+In scripts written without spaces, each character counts as a word. Lines under
+``least_words`` words say too little for one changed word to be a copy, so steps 2 and 3
+leave them out. Blank lines part paragraphs and stay. Groups of any size
 are handled by aggregates; no pairs are formed.
 """
 
@@ -39,9 +40,22 @@ def word_sums(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * power[: len(hashes)], dtype=np.uint64)]), power, inverse
 
 
+def words_or_characters(column: pa.Array) -> ta.Words:
+    """Words of the texts; in scripts written without spaces each character is one."""
+    words = ta.words_of(column)
+    alone = ta.unspaced_characters(words.data)
+    if not len(alone):
+        return words
+    cuts = np.concatenate([alone, alone + 3])
+    inside = np.searchsorted(words.starts, cuts, side="right") - 1
+    starts = np.union1d(words.starts, cuts[cuts < words.ends[inside]])
+    ends = np.minimum(words.ends[np.searchsorted(words.starts, starts, side="right") - 1], np.append(starts[1:], len(words.data)))
+    return ta.Words(words.data, words.offsets, starts, ends, np.searchsorted(words.offsets, starts, side="right") - 1)
+
+
 def lines_in(column: pa.Array, least_words: int) -> tuple[ta.Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words with lower-cased hashes, and of each line of enough words: row, number, first and last word."""
-    words = ta.words_of(column)
+    words = words_or_characters(column)
     stops = np.flatnonzero(words.data == 10)
     line = np.searchsorted(stops, words.starts)
     first = np.searchsorted(line, np.arange(len(stops)))
@@ -137,8 +151,9 @@ def drop_repeated_lines(documents: DataFrame, least_words: int = 8, id_column: s
 
     Earlier means a smaller id, or the same document further up. All rows and columns
     stay; a text may end up empty. NULL texts, empty texts and blank lines are left as
-    they are; lines under ``least_words`` words go only as exact repeats. A-Z count as a-z and runs of white space as one. Ids are whole numbers;
-    rows with a repeated id are taken for one document and lose the same line numbers. A
+    they are; lines under ``least_words`` words go only as exact repeats. A-Z count as a-z and
+    runs of white space as one. Very long texts are read whole; an empty table gives an empty
+    result. Ids are whole numbers; rows with a repeated id are taken for one document and lose the same line numbers. A
     column named ``removed_lines`` is replaced.
     """
     texts = documents.select(documents[id_column].cast("long").alias("id"), documents[text_column].cast("string").alias("text")).filter("text is not null")

@@ -59,7 +59,7 @@ def fragments_of(column: pa.Array) -> ta.Words:
     first = np.flatnonzero(~joins)
     last = np.append(first[1:], len(joins)) - 1
     starts, ends, rows = [words.starts[first]], [words.ends[last]], [words.rows[first]]
-    at = unspaced_characters(words.data)
+    at = ta.unspaced_characters(words.data)
     for n in _RUNS:
         begin = at[: max(len(at) - n + 1, 0)]
         begin = begin[at[n - 1 :] - begin == 3 * (n - 1)]
@@ -70,15 +70,6 @@ def fragments_of(column: pa.Array) -> ta.Words:
     return ta.Words(words.data, words.offsets, *(np.concatenate(x)[order] for x in (starts, ends, rows)))
 
 
-def unspaced_characters(data: np.ndarray) -> np.ndarray:
-    """Where Thai, Lao, Burmese, Khmer, Japanese and Chinese characters of three bytes start."""
-    at = np.flatnonzero((data >= 0xE0) & (data <= 0xE9))
-    lead, second = data[at], data[at + 1]
-    thai = (lead == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
-    khmer = (lead == 0xE1) & ((second <= 0x82) | (second == 0x9E) | (second == 0x9F))
-    return at[thai | khmer | (lead == 0xE3) & (second > 0x80) | (lead > 0xE3)]
-
-
 def restore(words: list[str], model: CharModel) -> list[str]:
     """The most likely plain spelling of each disguised word."""
     if not words:

@@ -145,6 +145,16 @@ def test_short_lines_go_as_exact_repeats_only(spark):
     assert {r.doc_id for r in left} == {0, 2, 3}  # of the copy only blank lines were left
 
 
+def test_lines_without_spaces_are_compared_by_character(spark):
+    line = "春の図書館で子供が本を読む"
+    texts = [line, line.replace("春", "秋"), line.replace("本", ""), f"{line}。", line.replace("春", "秋").replace("本", "絵"), "短い文", "短い絵"]
+    rows = {r.doc_id: r for r in repeated_lines.drop_repeated_lines(frame(spark, texts)).collect()}
+    assert [rows[k].removed_lines for k in range(len(texts))] == [0, 1, 1, 1, 1, 0, 0]
+    words = repeated_lines.words_or_characters(pa.array(["日本 ab語c,\nไทย", None, "x"]))
+    assert [words.text(i) for i in range(len(words.starts))] == ["日", "本", "ab", "語", "c,", "ไ", "ท", "ย", "x"]
+    assert words.rows.tolist() == [0] * 8 + [2]
+
+
 def test_mixing_moves_a_shortage_to_siblings_first(spark):
     # leaves x/1 (small), x/2 and y/3: what x/1 can't use goes to x/2, not to y
     rows = [(k, "t" * 400, 0, "x1" if k < 2 else "x2" if k < 42 else "y3") for k in range(82)]
