@@ -136,10 +136,13 @@ def upsert_fact_sessions(spark: SparkSession, events: DataFrame, table_dir: str)
     """Merge arrival days' check-outs into a stored session fact by session id.
 
     Every day not yet applied is applied by itself, in ascending order, also one that
-    lands after later days.  The pending days are parsed once, into each day's winning
-    rows.  A merge and the record that its day is applied are one commit, so a stopped
-    run resumes after the last day it finished.  Unparseable rows go to the
+    lands after later days.  A merge and the record that its day is applied are one commit, so
+    a stopped run resumes after the last day it finished.  Unparseable rows go to the
     ``quarantine`` table of their arrival day.
+
+    The rows of all pending days are written once, those that a later day replaces in folders of
+    their own.  Merging a day adds its folders and drops those that it replaces, so no row is
+    written again however many days follow.
     """
     fact = fact_table(spark, table_dir)
     applied = set(fact.notes().get("applied_days", []))
@@ -150,56 +153,56 @@ def upsert_fact_sessions(spark: SparkSession, events: DataFrame, table_dir: str)
         new_events = events.filter(F.col("dt").isin(pending))
         rejected = staging.quarantine_invalid_events(new_events)
         DayTable(spark, f"{table_dir}/quarantine", rejected.schema.simpleString()[7:-1]).replace(rejected, pending)
-        winners = dedupe_latest(staging.stage_checkouts(new_events), ["partition_dt", "session_id"],
-                                session_plans.latest_event_order())
-        arrivals = DayTable(spark, f"{table_dir}/arrivals", FACT_SCHEMA)
-        arrivals.replace(winners.select(*FACT_COLUMNS), pending)
-        held = held_days(fact.read(), arrivals.read(pending))
-    for day in pending:
-        applied.add(day)
-        merge_days(fact, arrivals.read([day]), {day} | held.get(day, set()),
-                   applied_days=sorted(applied))
+        arrivals = dedupe_latest(staging.stage_checkouts(new_events), ["partition_dt", "session_id"],
+                                 session_plans.latest_event_order()).select(*FACT_COLUMNS)
+        held = days_holding(fact, arrivals)
+        folders = fact.write(with_replacement_day(fact.read(held), arrivals), "replaced_on")
+        shown = {d: folders.get(d, {}) for d in held}
+        for day in pending:
+            applied.add(day)
+            shown[day] = {**shown.get(day, {}), **folders.get(day, {})}
+            for of_day in shown.values():
+                of_day.pop(day, None)
+            fact.commit({d: list(f.values()) for d, f in shown.items()}, applied_days=sorted(applied))
     return fact.read().select(*session_plans.FACT_SESSION_COLUMNS)
 
 
-def merge_into_fact(fact: DayTable, incoming: DataFrame, days: set[str], **notes) -> list[str]:
-    """Merge session rows that arrived on ``days``; returns the days rewritten.
-
-    Only the session ids of the stored fact are read to find the days that hold a
-    session of the incoming rows.
-    """
+def days_holding(fact: DayTable, incoming: DataFrame) -> set[str]:
+    """The stored days that hold a session of the incoming rows; only session ids are read."""
+    if not fact.state()[1]["days"]:
+        return set()
     stored = fact.read().select("session_id", "partition_dt")
     keys = incoming.select(F.col("session_id").alias("__key"))
     held = stored.join(keys, stored.session_id.eqNullSafe(keys.__key), "left_semi")
     # Partitions are arrival days: a bounded list.
-    return merge_days(fact, incoming, days | {r[0] for r in held.select("partition_dt").distinct().collect()}, **notes)
+    return {r[0] for r in held.select("partition_dt").distinct().collect()}
 
 
-def held_days(stored: DataFrame, arrivals: DataFrame) -> dict[str, set[str]]:
-    """For each arriving day, the days that will hold sessions of it when its turn comes.
+def with_replacement_day(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Every row that the fact holds at some time, with the arriving day that replaces it (``replaced_on``).
 
-    A session is held by the day of its best row so far, in the order stored rows
-    first, then the arriving days one after another.
+    The stored rows come first, then the arriving days one after another; a row enters
+    the fact when it beats its session's best row so far.
     """
-    columns = ["session_id", "checked_out_at", "event_id", "partition_dt"]
-    rows = (stored.select(*columns, F.lit(False).alias("arrives"))
-            .unionByName(arrivals.select(*columns, F.lit(True).alias("arrives"))))
-    so_far = (Window.partitionBy("session_id").orderBy("arrives", "partition_dt")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    best = F.max(F.struct("checked_out_at", "event_id", "partition_dt")).over(so_far)
-    pairs = rows.withColumn("held", best["partition_dt"]).filter("arrives and held is not null")
-    held: dict[str, set[str]] = {}
-    # Pairs of arrival days a few weeks apart at most: a bounded list.
-    for day, other in pairs.select("partition_dt", "held").distinct().collect():
-        held.setdefault(day, set()).add(other)
-    return held
-
-
-def merge_days(fact: DayTable, incoming: DataFrame, days: set[str], **notes) -> list[str]:
-    """Rewrite the days that the incoming rows arrived on or replace rows of."""
-    touched = sorted(days)
-    merged = dedupe_latest(fact.read(touched).unionByName(incoming), "session_id",
-                           [*session_plans.latest_event_order(), F.col("partition_dt").desc()])
+    rows = (stored.select(*FACT_COLUMNS, F.lit(False).alias("__arrives"))
+            .unionByName(arrivals.select(*FACT_COLUMNS, F.lit(True).alias("__arrives"))))
+    in_turn = Window.partitionBy("session_id").orderBy("__arrives", "partition_dt")
+    order = F.struct("checked_out_at", "event_id", "partition_dt")
+    best = F.max(order).over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    entered = rows.withColumn("__best", best).filter(F.col("__best").isNull() | (order > F.col("__best")))
+    return entered.withColumn("replaced_on", F.lead("partition_dt").over(in_turn)).select(*FACT_COLUMNS, "replaced_on")
+
+
+def merge_into_fact(fact: DayTable, incoming: DataFrame, days: set[str], **notes) -> list[str]:
+    """Merge session rows, one per session, that arrived on ``days``; returns the days rewritten:
+    those and the days that hold rows of the same sessions."""
+    held = days_holding(fact, incoming)
+    touched = sorted(days | held)
+    stored = fact.read(touched)
+    merged = incoming
+    if fact.state()[1]["days"].keys() & set(touched):
+        merged = dedupe_latest(stored.unionByName(incoming), "session_id",
+                               [*session_plans.latest_event_order(), F.col("partition_dt").desc()])
     fact.replace(merged, touched, touched=touched, **notes)
     return touched
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .sinks import list_names, read_text, write_text_atomically
 
-_FOLDER = "__day"
+_FOLDER, _UNTIL = "__day", "__until"
 
 
 class DayTable:
@@ -43,22 +43,42 @@ class DayTable:
         """The rows of some days, or of all."""
         folders = self.state()[1]["days"]
         chosen = folders if days is None else set(days) & set(folders)
-        if not chosen:
+        paths = [p for d in sorted(chosen) for p in _paths(folders[d])]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[folders[d] for d in sorted(chosen)])
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def replace(self, rows: DataFrame, days: Iterable[str], **notes) -> None:
         """Make ``rows`` the content of ``days`` (a day without rows ends up empty)
         and add to the notes, in one step."""
+        written = self.write(rows)
+        self.commit({d: list(written.get(d, {}).values()) for d in {*days, *written}}, **notes)
+
+    def write(self, rows: DataFrame, until: str | None = None) -> dict[str, dict[str, str]]:
+        """Write rows to new folders, which readers don't see before a commit names them.
+
+        Returns the folders of each day by their value of the column ``until``, which isn't
+        stored; rows without such a value share one folder.
+        """
         version = f"{self.root}/versions/{uuid.uuid4().hex}"
-        (rows.withColumn(_FOLDER, F.col("partition_dt")).hint("rebalance", _FOLDER)
-         .write.mode("errorifexists").partitionBy(_FOLDER).parquet(version))
-        written = {n.split("=", 1)[1] for n in list_names(self.spark, version)
-                   if n.startswith(f"{_FOLDER}=")}
+        placed = rows.withColumn(_FOLDER, F.col("partition_dt")).withColumn(_UNTIL, F.col(until) if until else F.lit(None).cast("string"))
+        (placed.drop(*[until] if until else []).hint("rebalance", _FOLDER, _UNTIL)
+         .write.mode("errorifexists").partitionBy(_FOLDER, _UNTIL).parquet(version))
+        days = [n for n in list_names(self.spark, version) if n.startswith(f"{_FOLDER}=")]
+        return {d.split("=", 1)[1]: {n.split("=", 1)[1]: f"{version}/{d}/{n}"
+                                     for n in list_names(self.spark, f"{version}/{d}")}
+                for d in days}
+
+    def commit(self, folders: dict[str, list[str]], **notes) -> None:
+        """Make written folders the content of their days and add to the notes, in one step."""
         number, state = self.state()
-        kept = {d: p for d, p in state["days"].items() if d not in set(days)}
-        state = {"days": {**kept, **{d: f"{version}/{_FOLDER}={d}" for d in written}},
+        state = {"days": {d: p for d, p in {**state["days"], **folders}.items() if p},
                  "notes": {**state["notes"], **notes}}
         if not write_text_atomically(self.spark, f"{self.root}/_commits/{number:010d}.json",
                                      json.dumps(state)):
             raise RuntimeError(f"{self.root} was changed by another writer")
+
+
+def _paths(folders: str | list[str]) -> list[str]:
+    """Folders of a day; commits of earlier versions name a single one."""
+    return [folders] if isinstance(folders, str) else folders

@@ -10,6 +10,7 @@ from builders import branches_df, children_df, event, events_df, honorees_df
 from shelfwatch.functions import parsing
 from shelfwatch.plans import anomalies, build, sessions
 from shelfwatch.session import shared_dir
+from shelfwatch.sources.day_tables import DayTable
 from shelfwatch.sources.readers import read_inputs
 from shelfwatch.streaming import jobs as stream_jobs
 
@@ -139,6 +140,37 @@ def test_upsert_applies_a_day_that_lands_late(spark):
     assert sorted(r.session_id for r in rows) == ["s1", "s2"]
 
 
+def _corrected(n, day):
+    """A later check-out of session s1, made up for the test."""
+    return event(event_id=f"f{n}", session_id="s1", child_id="a", branch_id="b1", checked_in_at="2024-03-01T10:00:01Z",
+                 checked_out_at=f"2024-03-01T1{n}:00:00Z", dt=day)
+
+
+def test_upsert_writes_each_row_once_and_resumes_after_a_stop(spark, monkeypatch):
+    folder = f"{shared_dir(spark)}/tests/upsert/{uuid.uuid4().hex}"
+    days = [[_day(1), _day(2)], [_corrected(2, "2024-03-02"), _day(3, "2024-03-02")],
+            [_corrected(1, "2024-03-03"), _corrected(3, "2024-03-03")], [_day(4, "2024-03-04")]]
+    events = events_df(spark, [e for day in days for e in day])
+    commit, seen = DayTable.commit, []
+
+    def stop_after_two(table, *args, **notes):
+        if len(notes.get("applied_days", [])) > 2:
+            raise RuntimeError("stopped for the test")
+        commit(table, *args, **notes)
+        if "applied_days" in notes:
+            seen.append(sorted((r.session_id, r.event_id) for r in table.read().collect()))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DayTable, "commit", stop_after_two)
+        with pytest.raises(RuntimeError, match="stopped for the test"):
+            build.upsert_fact_sessions(spark, events, folder)
+    assert seen == [[("s1", "e1"), ("s2", "e2")], [("s1", "f2"), ("s2", "e2"), ("s3", "e3")]]
+    written = spark.read.option("recursiveFileLookup", True).parquet(f"{folder}/fact/versions")
+    assert sorted(r.event_id for r in written.collect()) == ["e1", "e2", "e3", "e4", "f2", "f3"]
+    got, expected = build.upsert_fact_sessions(spark, events, folder), sessions.fact_sessions(events)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_values_with_a_final_newline_do_not_parse(spark):
     row = spark.range(1).select(
         parsing.parse_int_strict(F.lit("20\n")).alias("n"), parsing.parse_date_strict(F.lit("2015-01-01\n")).alias("d"),
