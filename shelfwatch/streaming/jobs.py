@@ -33,15 +33,16 @@ DAILY_SCHEMA = ("branch_name string, parish string, county string, total_session
                 "unique_readers bigint, auto_checkout_sessions bigint, partition_dt string")
 
 
-def raw_event_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def raw_event_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw event table as a stream of files, in any order.
 
+    All files that wait form one batch.  A batch rewrites the days it touches, so the same rows cost
+    as much in many files as in one.
     The table may be a folder of files, flat or in ``dt=`` folders, or a single file;
     a single file is streamed from its folder through a file-name filter.
     """
     path = f"{source_dir.rstrip('/')}/bronze_checkouts_raw.parquet"
-    reader = (spark.readStream.schema(RAW_EVENTS)
-              .option("maxFilesPerTrigger", files_per_batch))
+    reader = spark.readStream.schema(RAW_EVENTS)
     if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", "bronze_checkouts_raw.parquet").parquet(source_dir)

@@ -140,6 +140,15 @@ def test_upsert_applies_a_day_that_lands_late(spark):
     assert sorted(r.session_id for r in rows) == ["s1", "s2"]
 
 
+def test_files_that_wait_are_merged_at_once(spark):
+    folder = _source(spark)
+    root = f"{shared_dir(spark)}/tests/stream_root/{uuid.uuid4().hex}"
+    for n in (1, 2, 3):
+        _deliver(spark, folder, [_day(n)])
+    assert stream_jobs.stream_fact_sessions(spark, folder, root).count() == 3
+    assert build.fact_table(spark, root).state()[0] == 1
+
+
 def _corrected(n, day):
     """A later check-out of session s1, made up for the test."""
     return event(event_id=f"f{n}", session_id="s1", child_id="a", branch_id="b1", checked_in_at="2024-03-01T10:00:01Z",
