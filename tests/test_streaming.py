@@ -12,6 +12,7 @@ from shelfwatch.plans import anomalies, build, sessions
 from shelfwatch.session import shared_dir
 from shelfwatch.sources.day_tables import DayTable
 from shelfwatch.sources.readers import read_inputs
+from shelfwatch.sources.sinks import list_names
 from shelfwatch.streaming import jobs as stream_jobs
 
 
@@ -149,6 +150,15 @@ def test_files_that_wait_are_merged_at_once(spark):
     assert build.fact_table(spark, root).state()[0] == 1
 
 
+def test_health_counts_of_waiting_files_are_written_at_once(spark):
+    folder = _source(spark)
+    root = f"{shared_dir(spark)}/tests/stream_root/{uuid.uuid4().hex}"
+    for n in (1, 2, 3):
+        _deliver(spark, folder, [_day(n)])
+    assert stream_jobs.stream_bronze_health(spark, folder, root).first().raw_events == 3
+    assert len(list_names(spark, f"{root}/bronze_health/versions")) == 1
+
+
 def _corrected(n, day):
     """A later check-out of session s1, made up for the test."""
     return event(event_id=f"f{n}", session_id="s1", child_id="a", branch_id="b1", checked_in_at="2024-03-01T10:00:01Z",
