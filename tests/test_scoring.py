@@ -138,3 +138,20 @@ def test_distributed_rank_equals_window_rank_on_a_hot_group(spark):
         Window.partitionBy("parish").orderBy(*order)).cast("long"))
     assert got.count() == 2000
     assert got.select(*expected.columns).exceptAll(expected).count() == 0
+
+
+def test_sessions_are_counted_without_repeating_their_rows(spark, capsys):
+    checkouts = spark.createDataFrame(
+        [("s1", "a", None, None, "2024-03-01 10:00:00"), ("s1", "a", None, None, "2024-03-31 10:00:00"),
+         ("s2", "a", None, None, "2024-03-31 11:00:00"), (None, "a", None, None, "2024-03-02 10:00:00"),
+         (None, "a", None, None, "2024-03-02 11:00:00"), ("", "a", None, None, "2024-03-03 10:00:00")],
+        "session_id string, child_id string, parish string, date_of_birth string, checked_in_at string"
+    ).withColumn("checked_in_at", F.col("checked_in_at").cast("timestamp_ntz"))
+    children = spark.createDataFrame([("a", "North", "2015-01-01")], "child_id string, parish string, date_of_birth string")
+    bridge = spark.createDataFrame([("s1", "x"), ("s1", "y"), (None, "x")], "session_id string, book_key string")
+    books = spark.createDataFrame([("x", "Fantasy"), ("y", "Science")], "book_key string, book_genre string")
+    metrics = scoring.monthly_metrics_from(checkouts, children, bridge, books)
+    row = metrics.first()
+    assert (row.visit_days, row.total_sessions, row.sessions_with_books, row.total_books, row.genre_count) == (4, 3, 1, 4, 2)
+    metrics.explain()
+    assert "Expand" not in capsys.readouterr().out
