@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+from shelfwatch import jobs
+from shelfwatch.plans import occupancy
 from shelfwatch.plans.occupancy import branch_peak_occupancy, overlapping_sessions
 
 SCHEMA = ("session_id string, child_id string, branch_id string, checked_in_at timestamp_ntz, "
@@ -56,3 +58,8 @@ def test_peaks_equal_a_count_at_every_start(spark):
     found = {(r.branch_id, r.visit_date): (r.peak_sessions, r.peak_at)
              for r in branch_peak_occupancy(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == expected
+
+
+def test_overlaps_are_found_from_stored_times_alone(spark, data_dir):
+    files = jobs.overlapping_sessions(spark, f"{data_dir}/sf0.001").inputFiles()
+    assert files and spark.read.parquet(*files).columns == occupancy.SESSION_TIMES
