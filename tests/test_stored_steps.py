@@ -8,7 +8,7 @@ from shelfwatch.session import shared_dir
 from shelfwatch.sources.sinks import list_names
 
 
-@pytest.mark.parametrize("job, rows", [("award_approval_review", 1)])
+@pytest.mark.parametrize("job, rows", [("award_approval_review", 1), ("check_not_null_columns", 24)])
 def test_reports_store_their_steps_only(spark, tmp_path, job, rows):
     inputs = {
         "bronze_checkouts_raw": events_df(spark, [event(books=[book("Heidi", "Classic")]), event(event_id="e2")]),
