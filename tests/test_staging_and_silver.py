@@ -117,3 +117,8 @@ def test_flag_text_in_any_case_and_null_flag_rules(spark):
     staged = {r.event_id: r.is_auto_checkout
               for r in staging.stage_checkout_events(raw).collect()}
     assert staged == {"a": True, "b": False, "c": False}
+
+
+def test_each_sent_time_is_parsed_once(spark):
+    plan = staging.stage_checkouts(events_df(spark, [event()]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("as timestamp_ntz") == 2
