@@ -31,7 +31,7 @@ def nightly_build(spark: SparkSession, inputs: Inputs, store: TableStore,
     same input publishes equal tables.  Reports are published as views over
     the stored tables.  Returns one row per table with its row count.
     """
-    return publish_tables(Pipeline(inputs, store, as_of, replace=True).staged())
+    return publish_tables(Pipeline(inputs, store, as_of, replace=True).staged_for_tables())
 
 
 def publish_tables(built: Pipeline) -> DataFrame:

@@ -58,7 +58,7 @@ def erase_readers(spark: SparkSession, inputs: Inputs, store: TableStore,
     gone = sized_broadcast(ids.checkpoint())
     counts = {name: [getattr(inputs, field).count()] for name, field, _ in READER_INPUTS}
 
-    before = Pipeline(inputs, store, as_of, replace=True).staged()
+    before = Pipeline(inputs, store, as_of, replace=True).staged_for_tables()
     for row in publish_tables(before).collect():
         counts[row["table_name"]] = [row["row_count"]]
     counts[QUARANTINE] = [before.quarantine.count()]

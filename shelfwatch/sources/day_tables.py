@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .sinks import COMPRESSION, list_names, read_text, write_text_atomically
+from .sinks import COMPRESSION, clustered_by, list_names, read_text, write_text_atomically
 
 _FOLDER, _UNTIL = "__day", "__until"
 
@@ -62,7 +62,7 @@ class DayTable:
         """
         version = f"{self.root}/versions/{uuid.uuid4().hex}"
         placed = rows.withColumn(_FOLDER, F.col("partition_dt")).withColumn(_UNTIL, F.col(until) if until else F.lit(None).cast("string"))
-        (placed.drop(*[until] if until else []).hint("rebalance", _FOLDER, _UNTIL)
+        (clustered_by(placed.drop(*[until] if until else []), _FOLDER, _UNTIL)
          .write.mode("errorifexists").option("compression", COMPRESSION)
          .partitionBy(_FOLDER, _UNTIL).parquet(version))
         days = [n for n in list_names(self.spark, version) if n.startswith(f"{_FOLDER}=")]
