@@ -87,8 +87,15 @@ def nightly_changes(spark: SparkSession, inputs: Inputs, store: TableStore,
     """
     day = day or inputs.events.agg(F.max("dt")).first()[0] or ""
     states = []
-    for arrived in (F.col("dt") < day, F.col("dt") <= day):
-        nightly_build(spark, replace(inputs, events=inputs.events.filter(arrived)), store)
+    after = Pipeline(replace(inputs, events=inputs.events.filter(F.col("dt") <= day)), store,
+                     replace=True).staged_for_tables()
+    before = Pipeline(replace(inputs, events=inputs.events.filter(F.col("dt") < day)), store, replace=True)
+    # Staging works row by row, so the events of both builds are parsed and stored once.
+    earlier = F.col("partition_dt") < day
+    before.checkouts, before.checkout_events = after.checkouts.filter(earlier), after.checkout_events.filter(earlier)
+    before.checkouts_stored = True
+    for built in (before, after):
+        publish_tables(built)
         states.append({name: store.current(layer, name) for name, layer, _ in PUBLISHED_TABLES})
     changes = None
     for name, layer, _ in PUBLISHED_TABLES:

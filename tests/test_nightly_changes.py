@@ -10,7 +10,7 @@ from shelfwatch.plans import build
 from shelfwatch.plans.pipeline import PUBLISHED_TABLES, Pipeline
 from shelfwatch.session import shared_dir
 from shelfwatch.sources.readers import Inputs, read_inputs
-from shelfwatch.sources.sinks import TableStore
+from shelfwatch.sources.sinks import TableStore, list_names
 
 
 def folder(spark):
@@ -67,3 +67,13 @@ def test_staging_publishes_its_quarantine(spark, data_dir):
     jobs.stage_checkouts(spark, f"{data_dir}/sf0.01")
     expected = jobs.quarantine_invalid_events(spark, f"{data_dir}/sf0.01").count()
     assert spark.table("stage_checkouts_quarantine").count() == expected > 0
+
+
+def test_both_builds_share_their_staged_events(spark):
+    inputs = Inputs(events_df(spark, [event(), event(event_id="e2", session_id="s2", dt="2024-03-02")]),
+                    children_df(spark, [("c1", "North", "2015-05-05")]), honorees_df(spark, []),
+                    branches_df(spark, [("b1", "Main", "North", "County")]))
+    store = TableStore(spark, folder(spark))
+    changes = {r.table_name: (r.rows_before, r.rows_after) for r in build.nightly_changes(spark, inputs, store).collect()}
+    assert changes["fact_sessions"] == (1, 2)
+    assert len(list_names(spark, f"{store.table_dir('staging', 'checkouts')}/versions")) == 1
