@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import date_text
 from ..functions.numeric import round_half_up
+from ..functions.text import packed_id
 from ..operators.joins import lookup_dimension
 from ..operators.windows import dedupe_latest, trailing_rows
 from ..session import ensure_checkpoint_dir
@@ -142,7 +143,8 @@ def late_score_changes(checkouts: DataFrame, checkout_events: DataFrame, childre
     ensure_checkpoint_dir(checkouts.sparkSession)
     visits = scoring.visits(checkouts, children, keep=["partition_dt"]).checkpoint()
     logged = (book_elements(checkout_events, carry=("session_id", "partition_dt"))
-              .select("session_id", "book_key", "book_genre", month_of("partition_dt").alias("arrived"))
+              .select(packed_id("session_id").alias("session_id"), F.unhex("book_key").alias("book_key"), "book_genre",
+                      month_of("partition_dt").alias("arrived"))
               .checkpoint())
     in_time = visits.filter(month_of("partition_dt") <= F.col("score_month"))
     closed = scoring.period_activity(in_time, _books_at_close(in_time, logged),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from builders import event, events_df
 from shelfwatch.functions import plain_decimal, round_half_up
+from shelfwatch.functions.text import packed_id, unpacked_id
 from shelfwatch.operators import checks
 from shelfwatch.plans.quality import (check_checkout_after_checkin, check_no_blank_titles,
                                       source_freshness)
@@ -69,3 +70,12 @@ def test_blank_titles_are_found(spark):
     books = spark.createDataFrame([("k1", ""), ("k2", " \t"), ("k3", "Matilda"), ("k4", None)],
                                   "book_key string, book_title string")
     assert sorted(r.book_key for r in check_no_blank_titles(books).collect()) == ["k1", "k2"]
+
+
+def test_packed_ids_stay_different_and_come_back(spark):
+    # Made-up ids; the second has as many bytes as a packed UUID.
+    ids = ["00000000-0000-4000-8000-00000000002a", "\0" * 16, "", "UPPER-1", "0000", None, "é"]
+    rows = spark.createDataFrame([(i,) for i in ids], "id string").select("id", packed_id("id").alias("packed"))
+    got = rows.select("id", "packed", unpacked_id("packed").alias("back")).collect()
+    assert [r.back for r in got] == ids
+    assert len({r.packed and bytes(r.packed) for r in got}) == len(ids) and len(got[0].packed) == 16
