@@ -13,7 +13,7 @@ from ..sources.readers import Inputs
 from ..sources.sinks import TableStore
 from . import staging
 from .anomalies import DEFAULT_AS_OF
-from .build import publish_tables
+from .build import BUILT_BY, publish_tables
 from .pipeline import PUBLISHED_TABLES, Pipeline
 
 # Inputs that name readers: table, its field in ``Inputs``, and where it holds the reader's id.
@@ -48,7 +48,8 @@ def erase_readers(spark: SparkSession, inputs: Inputs, store: TableStore,
     ``child_ids`` has one column ``child_id``; by default all unregistered readers go. The store
     receives copies of the inputs without these readers, then the nightly tables and the
     quarantine as built from the copies: another reader's event may now win a shared session, and
-    scores and ranks move. Staging works row by row, so the staged events are filtered and not
+    scores and ranks move. The tables with these readers are built to be counted and aren't
+    stored. Staging works row by row, so the staged events are filtered and not
     parsed again. Last, every version but the new one is given up. It can't be read any more, and
     its files may be removed. A stopped run is repeated with the same inputs; erasing the same
     ids again leads to equal tables.
@@ -58,9 +59,10 @@ def erase_readers(spark: SparkSession, inputs: Inputs, store: TableStore,
     gone = sized_broadcast(ids.checkpoint())
     counts = {name: [getattr(inputs, field).count()] for name, field, _ in READER_INPUTS}
 
-    before = Pipeline(inputs, store, as_of, replace=True).staged_for_tables()
-    for row in publish_tables(before).collect():
-        counts[row["table_name"]] = [row["row_count"]]
+    before = Pipeline(inputs, as_of=as_of).staged_for_tables(store)
+    before.scores = before.scores.checkpoint()
+    for name, _, _ in PUBLISHED_TABLES:
+        counts[name] = [getattr(before, BUILT_BY[name]).count()]
     counts[QUARANTINE] = [before.quarantine.count()]
 
     for name, field, column in READER_INPUTS:

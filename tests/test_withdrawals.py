@@ -9,7 +9,7 @@ from shelfwatch.plans import build, withdrawals
 from shelfwatch.plans.pipeline import PUBLISHED_TABLES, Pipeline
 from shelfwatch.session import shared_dir
 from shelfwatch.sources.readers import Inputs, read_inputs
-from shelfwatch.sources.sinks import TableStore
+from shelfwatch.sources.sinks import TableStore, list_names
 
 
 def new_store(spark):
@@ -38,6 +38,8 @@ def test_unregistered_readers_leave_every_table(spark):
     assert rows["quarantine_invalid_events"] == (1, 0) and len(rows) == 9
     winners = {r.session_id: r.child_id for r in store.read("silver", "fact_sessions").collect()}
     assert winners == {"shared": "kept", "nobody": None}
+    for name, layer, _ in PUBLISHED_TABLES:  # no table was ever stored with the readers
+        assert len(list_names(spark, f"{store.table_dir(layer, name)}/versions")) == 1
 
 
 def test_tables_equal_a_build_without_the_readers(spark, data_dir):
