@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.windows import dedupe_latest
 from ..plans import anomalies, build, reports, sessions as session_plans, staging
 from ..session import apply_job_settings, run_folder
 from ..sources.day_tables import DayTable
@@ -24,6 +25,8 @@ from ..sources.readers import read_inputs
 from ..sources.schemas import RAW_EVENTS
 from ..sources.sinks import is_folder
 
+QUARANTINE_COLUMNS = ["event_id", "session_id", "partition_dt", "reason", "raw_value"]
+
 FLAG_SCHEMA = ("partition_dt string, branch_id string, branch_name string, parish string, "
                "sessions_on_day bigint, top_child_id string, top_child_sessions bigint, "
                "top_child_pct double, notes string")
@@ -55,6 +58,15 @@ def _run(spark: SparkSession, stream: DataFrame, on_batch, checkpoint: str) -> N
     query.awaitTermination()
 
 
+def latest_or_rejected(batch: DataFrame) -> DataFrame:
+    """The winning check-out of each session and every rejected row, which has a ``reason``, so a
+    batch is parsed once.  Each rejected row is a group of its own."""
+    own_group = F.when(F.col("reason").isNotNull(), F.monotonically_increasing_id())
+    rows = staging.staged_or_rejected(batch).withColumn("__rejected", own_group)
+    latest = dedupe_latest(rows, ["session_id", "__rejected"], session_plans.latest_event_order())
+    return latest.select(*build.FACT_COLUMNS, "reason", "raw_value")
+
+
 def maintain_fact(spark: SparkSession, source_dir: str, root: str, after_merge=None) -> None:
     """Run the stream until all available raw rows are merged into the fact.
 
@@ -70,16 +82,16 @@ def maintain_fact(spark: SparkSession, source_dir: str, root: str, after_merge=N
         if notes.get("batch", -1) >= batch_id:
             touched = notes["touched"]
         else:
-            (staging.quarantine_invalid_events(batch).write.mode("overwrite")
-             .parquet(f"{root}/quarantine/batch={batch_id}"))
-            incoming = (session_plans.latest_per_session(staging.stage_checkouts(batch))
-                        .select(*build.FACT_COLUMNS).persist())
+            rows = latest_or_rejected(batch).persist()
             try:
+                rejected = rows.filter("reason is not null").select(*QUARANTINE_COLUMNS)
+                rejected.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
+                incoming = rows.filter("reason is null").select(*build.FACT_COLUMNS)
                 # Arrival days of one batch: a bounded list.
                 days = {r[0] for r in incoming.select("partition_dt").distinct().collect()}
                 touched = build.merge_into_fact(fact, incoming, days, batch=batch_id)
             finally:
-                incoming.unpersist()
+                rows.unpersist()
         if after_merge is not None:
             after_merge(touched, batch_id)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from builders import branches_df, children_df, event, events_df, honorees_df
 from shelfwatch.functions import parsing
-from shelfwatch.plans import anomalies, build, sessions
+from shelfwatch.plans import anomalies, build, sessions, staging
 from shelfwatch.session import shared_dir
 from shelfwatch.sources.day_tables import DayTable
 from shelfwatch.sources.readers import read_inputs
@@ -195,3 +195,18 @@ def test_values_with_a_final_newline_do_not_parse(spark):
         parsing.parse_int_strict(F.lit("20\n")).alias("n"), parsing.parse_date_strict(F.lit("2015-01-01\n")).alias("d"),
         parsing.parse_iso_wallclock(F.lit("2024-03-01T10:00:00Z\n")).alias("t")).first()
     assert row.n is None and row.d is None and row.t is None
+
+
+def test_a_batch_is_parsed_once_and_keeps_every_rejected_row(spark, monkeypatch):
+    folder = _source(spark)
+    root = f"{shared_dir(spark)}/tests/stream_root/{uuid.uuid4().hex}"
+    # Made-up rows: one rejected twice, byte for byte, for a session that also has a valid row.
+    bad = event(event_id="bad", session_id="s1", minutes_read="many")
+    _deliver(spark, folder, [_day(1), bad, bad, event(event_id="worse", session_id=None, auto_checkout="perhaps")])
+    parse, calls = staging.parsed_checkouts, []
+    monkeypatch.setattr(staging, "parsed_checkouts", lambda *a: calls.append(1) or parse(*a))
+    assert stream_jobs.stream_fact_sessions(spark, folder, root).count() == 1
+    assert len(calls) == 1
+    rejected = spark.read.parquet(f"{root}/quarantine").drop("batch")
+    expected = staging.quarantine_invalid_events(read_inputs(spark, folder).events)
+    assert sorted(map(str, rejected.collect())) == sorted(map(str, expected.collect())) and rejected.count() == 3
